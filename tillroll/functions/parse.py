@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def _text(c: Column) -> Column:
@@ -35,8 +34,7 @@ def is_whole_number(c: Column) -> Column:
 def parse_whole(c: Column) -> Column:
     """The integer value of readable whole text as BIGINT; NULL otherwise (or on overflow)."""
     t = _text(c)
-    integer_part = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(WHOLE_PATTERN), integer_part.try_cast("bigint"))
+    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_decimal(c: Column, scale: int = 4) -> Column:
@@ -46,15 +44,13 @@ def parse_decimal(c: Column, scale: int = 4) -> Column:
 
 
 def parse_date(c: Column) -> Column:
-    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` (after trimming) as a DATE; NULL otherwise."""
+    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` (after trimming) as a DATE; NULL otherwise.
+
+    The pattern fixes the shape; the cast to a zone-less timestamp then rejects impossible
+    dates and times (such as a 30th of February) without a per-row formatter.
+    """
     t = _text(c)
-    return (
-        F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(
-            t.rlike(DATE_TIME_PATTERN),
-            F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
-        )
-    )
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("timestamp_ntz").cast("date"))
 
 
 def utc_date(ts: Column) -> Column:

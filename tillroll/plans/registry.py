@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans import bronze, gold
+from tillroll.plans import approx, bronze, customers, gold, history, quality, sales
 
 JOBS = {
     "bronze_products": bronze.bronze_products,
@@ -22,4 +22,47 @@ JOBS = {
     "gold_store_performance": gold.gold_store_performance,
     "gold_citywise_customers": gold.gold_citywise_customers,
     "star_join_transactions": gold.star_join_transactions,
+    "sales_by_product": sales.sales_by_product,
+    "sales_by_store": sales.sales_by_store,
+    "sales_by_category": sales.sales_by_category,
+    "daily_sales_trend": sales.daily_sales_trend,
+    "monthly_category_sales_pivot": sales.monthly_category_sales_pivot,
+    "sales_rollup_location_category": sales.sales_rollup_location_category,
+    "top_products_per_category": sales.top_products_per_category,
+    "store_sales_rank_in_location": sales.store_sales_rank_in_location,
+    "running_sales_per_store": sales.running_sales_per_store,
+    "product_moving_average_7d": sales.product_moving_average_7d,
+    "store_week_over_week_growth": sales.store_week_over_week_growth,
+    "store_daily_anomalies": sales.store_daily_anomalies,
+    "store_sales_share": sales.store_sales_share,
+    "city_sales_vs_customers": customers.city_sales_vs_customers,
+    "customer_lifetime_value": customers.customer_lifetime_value,
+    "customer_rfm": customers.customer_rfm,
+    "revenue_pareto_customers": customers.revenue_pareto_customers,
+    "customer_cohort_retention": customers.customer_cohort_retention,
+    "new_vs_returning_customers": customers.new_vs_returning_customers,
+    "customer_purchase_gaps": customers.customer_purchase_gaps,
+    "customer_duplicate_remap": customers.customer_duplicate_remap,
+    "sales_with_remapped_customers": customers.sales_with_remapped_customers,
+    "product_price_history": history.product_price_history,
+    "store_history": history.store_history,
+    "customer_history": history.customer_history,
+    "price_change_frequency": history.price_change_frequency,
+    "sales_at_time_of_sale_price": history.sales_at_time_of_sale_price,
+    "dimension_change_report": history.dimension_change_report,
+    "missing_dimension_keys": history.missing_dimension_keys,
+    "store_data_freshness": history.store_data_freshness,
+    "category_price_statistics": history.category_price_statistics,
+    "transaction_corrections": history.transaction_corrections,
+    "batch_quality_counts": quality.batch_quality_counts,
+    "reject_quarantine": quality.reject_quarantine,
+    "column_profile": quality.column_profile,
+    "schema_conformance_check": quality.schema_conformance_check,
+    "orphan_transactions": quality.orphan_transactions,
+    "late_arrivals_report": quality.late_arrivals_report,
+    "layer_reconciliation": quality.layer_reconciliation,
+    "approx_distinct_customers_per_store": approx.approx_distinct_customers_per_store,
+    "approx_quantity_quantiles_by_category": approx.approx_quantity_quantiles_by_category,
+    "approx_top_products": approx.approx_top_products,
+    "stratified_sample_transactions": approx.stratified_sample_transactions,
 }

@@ -54,3 +54,9 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     root = shared_root(spark)
     path = os.path.join(root, "tillroll", f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
