@@ -1,0 +1,290 @@
+"""The batch pipeline: one delivery through bronze, silver and gold against stored tables.
+
+``Pipeline.run_batch`` performs, for one delivery, the thirteen table writes of the medallion
+model: four bronze partitions (plus a quarantine of rejected rows), three silver dimension
+snapshots upserted from the previous snapshot, one silver fact partition holding only sale ids
+never promoted before, and five gold snapshots.  All writes follow ``sources.tables``: a
+retried batch replaces only its own partitions and snapshots, the previous snapshot stays
+readable until the new one is committed, and a batch older than the last applied one is
+refused.  The per-batch result equals the closed-form rebuild in ``plans.bronze``.
+"""
+
+from __future__ import annotations
+
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillroll.entities import CUSTOMERS, DEFAULT_CUTOFF, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, Entity
+from tillroll.operators import marts
+from tillroll.operators.cleanse import deduplicate, rejected_rows, valid_rows
+from tillroll.operators.upsert import upsert
+from tillroll.operators.versions import compared_columns, pick_per_batch
+from tillroll.plans.quality import require_declared_schema
+from tillroll.session import new_run_folder
+from tillroll.sources.extracts import extract_path, read_extract
+from tillroll.sources.tables import LayerStore
+
+BRONZE = {"bronze_products": PRODUCTS, "bronze_stores": STORES, "bronze_customers": CUSTOMERS,
+          "bronze_transactions": TRANSACTIONS}
+SILVER_DIMENSIONS = {"silver_products": PRODUCTS, "silver_stores": STORES, "silver_customers": CUSTOMERS}
+GOLD = ("gold_sales_summary", "gold_category_summary", "gold_product_sales", "gold_store_performance",
+        "gold_citywise_customers")
+LAYER_TABLES = (*BRONZE, *SILVER_DIMENSIONS, "silver_transactions", *GOLD)
+
+# A dimension is broadcast to the star join only when the commit log proves it this small.
+BROADCAST_ROWS = 2_000_000
+
+SIZES_SCHEMA = "table_name string, row_count bigint"
+
+
+class RunInterrupted(RuntimeError):
+    """Raised by a recovery drill that stops a run after a given number of writes."""
+
+
+def bronze_schema(spark: SparkSession, entity: Entity) -> T.StructType:
+    empty = spark.createDataFrame([], entity.raw_schema)
+    return deduplicate(valid_rows(empty, entity), entity).schema
+
+
+def silver_schema(spark: SparkSession, entity: Entity) -> T.StructType:
+    return T.StructType([f for f in bronze_schema(spark, entity).fields if f.name != "batch_id"])
+
+
+def _bounded_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
+    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
+
+
+class Pipeline:
+    """Loads deliveries from ``source_dir`` into the layer tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF):
+        self.spark = spark
+        self.source_dir = source_dir
+        self.store = LayerStore(spark, root)
+        self.cutoff = cutoff
+        self._writes = 0
+        self._stop_after = None
+        self._lock = threading.Lock()
+
+    def _wrote(self) -> None:
+        with self._lock:
+            self._writes += 1
+            stop = self._stop_after is not None and self._writes >= self._stop_after
+        if stop:
+            raise RunInterrupted(f"stopped after {self._writes} writes")
+
+    @staticmethod
+    def _together(tasks) -> None:
+        """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            futures = [pool.submit(t) for t in tasks]
+        for f in futures:
+            f.result()
+
+    def last_complete_batch(self) -> int | None:
+        return self.store.last_complete_batch(list(LAYER_TABLES))
+
+    # -- bronze ------------------------------------------------------------------------
+    def load_bronze(self, entity: Entity, name: str, batch_id: int) -> None:
+        actual = self.spark.read.parquet(extract_path(self.source_dir, entity))
+        require_declared_schema(actual, entity)
+        raw = read_extract(self.spark, self.source_dir, entity, batch_id)
+        self.store.write_partition(rejected_rows(raw, entity, self.cutoff), f"quarantine_{entity.name}", batch_id)
+        bronze = deduplicate(valid_rows(raw, entity, self.cutoff), entity)
+        self.store.write_partition(bronze, name, batch_id)
+        self._wrote()
+
+    def bronze_batch(self, name: str, entity: Entity, batch_id: int) -> DataFrame:
+        """The stored bronze rows of one delivery."""
+        schema = silver_schema(self.spark, entity)
+        path = self.store.partition_path(name, batch_id)
+        return self.spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch_id))
+
+    # -- silver ------------------------------------------------------------------------
+    def upsert_dimension(self, name: str, entity: Entity, bronze_name: str, batch_id: int) -> None:
+        schema = silver_schema(self.spark, entity)
+        target = self.store.read_snapshot(name, schema, below=batch_id)
+        source = pick_per_batch(self.bronze_batch(bronze_name, entity, batch_id), entity).drop("batch_id")
+        merged = upsert(target, source, entity.key, [*entity.attributes, "last_modified_on"],
+                        compared_columns(entity))
+        self.store.write_snapshot(merged, name, batch_id)
+        self._wrote()
+
+    def promote_facts(self, batch_id: int) -> None:
+        schema = bronze_schema(self.spark, TRANSACTIONS)
+        earlier = self.store.read_partitions("silver_transactions", schema, below=batch_id).select("transaction_id")
+        new = self.bronze_batch("bronze_transactions", TRANSACTIONS, batch_id).join(
+            earlier.distinct(), "transaction_id", "left_anti"
+        )
+        self.store.write_partition(new.select(*schema.fieldNames()), "silver_transactions", batch_id)
+        self._wrote()
+
+    # -- gold --------------------------------------------------------------------------
+    def build_gold(self, batch_id: int) -> None:
+        s = self.spark
+        products = self.store.read_snapshot("silver_products", silver_schema(s, PRODUCTS), below=batch_id + 1)
+        stores = self.store.read_snapshot("silver_stores", silver_schema(s, STORES), below=batch_id + 1)
+        customers = self.store.read_snapshot("silver_customers", silver_schema(s, CUSTOMERS), below=batch_id + 1)
+        facts = self.store.read_partitions("silver_transactions", bronze_schema(s, TRANSACTIONS), below=batch_id + 1)
+        stores_b = _bounded_broadcast(stores, self.store.size("silver_stores", batch_id))
+        products_b = _bounded_broadcast(products, self.store.size("silver_products", batch_id))
+        customers_b = _bounded_broadcast(customers, self.store.size("silver_customers", batch_id))
+        jobs = {
+            "gold_sales_summary": marts.sales_summary(facts, products_b, customers_b, stores_b),
+            "gold_category_summary": marts.category_summary(products),
+            "gold_product_sales": marts.product_listing(products),
+            "gold_store_performance": marts.store_listing(stores),
+            "gold_citywise_customers": marts.citywise_customers(customers),
+        }
+
+        def write(name: str, df: DataFrame):
+            def task():
+                self.store.write_snapshot(df, name, batch_id)
+                self._wrote()
+
+            return task
+
+        self._together([write(n, df) for n, df in jobs.items()])
+
+    # -- one delivery ------------------------------------------------------------------
+    def run_batch(self, batch_id: int, stop_after: int | None = None) -> dict[str, int | None]:
+        """Load one delivery through all layers; return each layer table's row count after it."""
+        for name in LAYER_TABLES:
+            self.store.check_order(name, batch_id)
+        self._writes, self._stop_after = 0, stop_after
+        self._together([lambda n=n, e=e: self.load_bronze(e, n, batch_id) for n, e in BRONZE.items()])
+        silver = [
+            lambda n=n, e=e: self.upsert_dimension(n, e, f"bronze_{e.name}s", batch_id)
+            for n, e in SILVER_DIMENSIONS.items()
+        ]
+        self._together([*silver, lambda: self.promote_facts(batch_id)])
+        self.build_gold(batch_id)
+        self.store.commit(batch_id)
+        return self.sizes(batch_id)
+
+    def sizes(self, batch_id: int) -> dict[str, int | None]:
+        return {name: self.store.size(name, batch_id) for name in LAYER_TABLES}
+
+
+def delivered_batches(spark: SparkSession, source_dir: str) -> list[int]:
+    """Delivery numbers present in any extract (a handful of integers)."""
+    ids = None
+    for e in (PRODUCTS, STORES, CUSTOMERS, TRANSACTIONS):
+        b = read_extract(spark, source_dir, e).select("batch_id")
+        ids = b if ids is None else ids.unionByName(b)
+    return sorted(r[0] for r in ids.distinct().collect() if r[0] is not None)
+
+
+def _sizes_frame(spark: SparkSession, sizes: dict[str, int | None]) -> DataFrame:
+    return spark.createDataFrame([(k, v) for k, v in sizes.items()], SIZES_SCHEMA)
+
+
+def replay(spark: SparkSession, source_dir: str, root: str) -> list[tuple[int, str, int | None]]:
+    """Apply every delivered batch in order to empty tables under ``root``."""
+    p = Pipeline(spark, source_dir, root)
+    out = []
+    for b in delivered_batches(spark, source_dir):
+        out.extend((b, name, n) for name, n in p.run_batch(b).items())
+    return out
+
+
+def load_batch_all_layers(spark: SparkSession, source_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Run one delivery (by default the last) through all layers after the earlier ones."""
+    batches = delivered_batches(spark, source_dir)
+    target = batches[-1] if batch_id is None else batch_id
+    p = Pipeline(spark, source_dir, new_run_folder(spark, "layers"))
+    sizes = {}
+    for b in [x for x in batches if x <= target]:
+        sizes = p.run_batch(b)
+    return _sizes_frame(spark, sizes)
+
+
+def replay_all_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every layer from empty, batch by batch, with table sizes after each batch."""
+    rows = replay(spark, source_dir, new_run_folder(spark, "replay"))
+    return spark.createDataFrame(rows, "batch_id int, table_name string, row_count bigint")
+
+
+def resume_after_failure(spark: SparkSession, source_dir: str, stop_after: int = 6) -> DataFrame:
+    """Stop the last batch after ``stop_after`` writes, rerun it, and report the table sizes."""
+    batches = delivered_batches(spark, source_dir)
+    root = new_run_folder(spark, "resume")
+    first_run = Pipeline(spark, source_dir, root)
+    for b in batches[:-1]:
+        first_run.run_batch(b)
+    try:
+        first_run.run_batch(batches[-1], stop_after=stop_after)
+    except RunInterrupted:
+        pass
+    return _sizes_frame(spark, resume(spark, source_dir, root))
+
+
+def resume(spark: SparkSession, source_dir: str, root: str) -> dict[str, int | None]:
+    """Restart from the commit log: rerun every delivery after the last complete batch."""
+    restarted = Pipeline(spark, source_dir, root)
+    resume_from = (restarted.last_complete_batch() or 0) + 1
+    sizes = restarted.sizes(resume_from - 1)
+    for b in [x for x in delivered_batches(spark, source_dir) if x >= resume_from]:
+        sizes = restarted.run_batch(b)
+    return sizes
+
+
+def read_layer_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current contents of one layer table under ``root``."""
+    store = LayerStore(spark, root)
+    entity = {**BRONZE, **SILVER_DIMENSIONS, "silver_transactions": TRANSACTIONS}.get(name)
+    if name in BRONZE or name == "silver_transactions":
+        return store.read_partitions(name, bronze_schema(spark, entity))
+    if name in SILVER_DIMENSIONS:
+        return store.read_snapshot(name, silver_schema(spark, entity))
+    return spark.read.parquet(store.location(name))
+
+
+def seed_silver_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Create the three silver dimensions once from the first delivery; refuse to overwrite."""
+    batches = delivered_batches(spark, source_dir)
+    first = batches[0]
+    root = root or new_run_folder(spark, "seed")
+    store = LayerStore(spark, root)
+    out = None
+    for name, entity in SILVER_DIMENSIONS.items():
+        raw = read_extract(spark, source_dir, entity, first)
+        bronze = deduplicate(valid_rows(raw, entity), entity)
+        seeded = pick_per_batch(bronze, entity).drop("batch_id")
+        seeded.write.mode("errorifexists").parquet(store.snapshot_path(name, first))
+        store.stage(name, "snapshot", first, spark.read.parquet(store.snapshot_path(name, first)).count())
+        rows = spark.read.parquet(store.snapshot_path(name, first)).select(
+            F.lit(entity.name).alias("entity"), F.col(entity.key).cast("bigint").alias("key"), "last_modified_on"
+        )
+        out = rows if out is None else out.unionByName(rows)
+    store.commit(first)
+    return out
+
+
+def register_tables(spark: SparkSession, store: LayerStore, database: str) -> dict[str, str]:
+    """Name every layer table in the session catalog, pointing at its current files."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/_catalog'")
+    names = {}
+    for name in LAYER_TABLES:
+        qualified = f"{database}.{name}"
+        location = store.location(name)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        if location == store.table_path(name):
+            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        spark.sql(f"REFRESH TABLE {qualified}")
+        names[name] = qualified
+    return names
+
+
+def register_layer_tables(spark: SparkSession, source_dir: str, database: str = "retail_layers") -> DataFrame:
+    """Replay all deliveries, register the thirteen tables by name and count them by name."""
+    root = new_run_folder(spark, "catalog")
+    replay(spark, source_dir, root)
+    names = register_tables(spark, LayerStore(spark, root), database)
+    rows = [(name, spark.table(q).count()) for name, q in names.items()]
+    return spark.createDataFrame(rows, SIZES_SCHEMA)
