@@ -92,3 +92,47 @@ def store_listing(stores: DataFrame) -> DataFrame:
 
 def citywise_customers(customers: DataFrame) -> DataFrame:
     return customers.groupBy("city").agg(F.count("email").alias("customers"))
+
+
+def _changed_keys(before: DataFrame, after: DataFrame, key: str, compare: list[str]) -> DataFrame:
+    """Keys that are new in ``after`` or whose compared columns differ null-safely."""
+    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c in compare], F.lit(True).alias("_was"))
+    j = after.select(key, *compare).join(b, key, "left")
+    differ = None
+    for c in compare:
+        term = ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+        differ = term if differ is None else differ | term
+    return j.filter(F.col("_was").isNull() | differ).select(key)
+
+
+def refresh_sales_summary(
+    summary_before: DataFrame,
+    facts: DataFrame,
+    new_batch: int,
+    products_before: DataFrame,
+    products: DataFrame,
+    customers_before: DataFrame,
+    customers: DataFrame,
+    stores_before: DataFrame,
+    stores: DataFrame,
+) -> DataFrame:
+    """The sales summary after ``new_batch``, recomputing only the groups it can affect.
+
+    A group (sale date, product, store) changes only if the batch added facts to it, changed
+    its product or store, or added a customer that makes earlier facts match.  Those groups are
+    recomputed from their facts; every other row of the previous summary is kept as it was.
+    """
+    keys = ["transaction_date", "product_id", "store_id"]
+    changed_products = _changed_keys(products_before, products, "product_id", ["product_name", "category", "price"])
+    changed_stores = _changed_keys(stores_before, stores, "store_id", ["store_name", "location"])
+    new_customers = customers.select("customer_id").join(customers_before.select("customer_id"), "customer_id", "left_anti")
+    touched = (
+        facts.filter(F.col("batch_id") == F.lit(int(new_batch))).select(*keys)
+        .unionByName(facts.join(changed_products, "product_id", "left_semi").select(*keys))
+        .unionByName(facts.join(changed_stores, "store_id", "left_semi").select(*keys))
+        .unionByName(facts.join(new_customers, "customer_id", "left_semi").select(*keys))
+        .distinct()
+    )
+    kept = summary_before.join(touched, keys, "left_anti").select(*SALES_SUMMARY_COLUMNS)
+    recomputed = sales_summary(facts.join(touched, keys, "left_semi"), products, customers, stores)
+    return kept.unionByName(recomputed.select(*SALES_SUMMARY_COLUMNS))

@@ -37,3 +37,30 @@ def gold_citywise_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_join_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fully matched silver sale as one wide row with its amount."""
     return Layers(spark, source_dir).matched_sales()
+
+
+def gold_sales_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the summary as of the previous delivery with the last delivery only.
+
+    Equal to a full rebuild after the last delivery, while recomputing only the groups that the
+    delivery touched.
+    """
+    from tillroll.plans.pipeline import delivered_batches
+
+    last = delivered_batches(spark, source_dir)[-1]
+    before = Layers(spark, source_dir, through_batch=last - 1)
+    after = Layers(spark, source_dir, through_batch=last)
+    summary_before = marts.sales_summary(
+        before.silver_transactions, before.silver_products, before.silver_customers, before.silver_stores
+    )
+    return marts.refresh_sales_summary(
+        summary_before,
+        after.silver_transactions,
+        last,
+        before.silver_products,
+        after.silver_products,
+        before.silver_customers,
+        after.silver_customers,
+        before.silver_stores,
+        after.silver_stores,
+    )

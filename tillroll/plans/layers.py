@@ -29,13 +29,24 @@ from tillroll.sources.extracts import read_extract
 class Layers:
     """Bronze, silver and star-join plans for the extracts in ``source_dir``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        cutoff: str = DEFAULT_CUTOFF,
+        through_batch: int | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.cutoff = cutoff
+        self.through_batch = through_batch
 
     def raw(self, entity: Entity) -> DataFrame:
-        return read_extract(self.spark, self.source_dir, entity)
+        """Raw rows of every delivery (up to ``through_batch`` when set)."""
+        df = read_extract(self.spark, self.source_dir, entity)
+        if self.through_batch is not None:
+            df = df.filter(F.col("batch_id") <= F.lit(int(self.through_batch)))
+        return df
 
     def valid(self, entity: Entity) -> DataFrame:
         return valid_rows(self.raw(entity), entity, self.cutoff)

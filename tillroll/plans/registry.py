@@ -21,6 +21,7 @@ JOBS = {
     "gold_product_sales": gold.gold_product_sales,
     "gold_store_performance": gold.gold_store_performance,
     "gold_citywise_customers": gold.gold_citywise_customers,
+    "gold_sales_summary_incremental": gold.gold_sales_summary_incremental,
     "star_join_transactions": gold.star_join_transactions,
     "sales_by_product": sales.sales_by_product,
     "sales_by_store": sales.sales_by_store,
