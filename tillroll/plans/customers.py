@@ -211,3 +211,39 @@ def sales_with_remapped_customers(spark: SparkSession, source_dir: str) -> DataF
         "transaction_id", "batch_id", F.col("customer_id").alias("original_customer_id"), "survivor_id",
         F.coalesce(F.col("survivor_known"), F.lit(False)).alias("survivor_known"),
     )
+
+
+def normalised_email(c: Column) -> Column:
+    """Lower case with outer white space removed; empty text counts as missing."""
+    e = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.when(e != "", e)
+
+
+def normalised_phone(c: Column) -> Column:
+    """The digits only, keeping the last ten; no digits counts as missing."""
+    digits = F.regexp_replace(c, r"[^0-9]", "")
+    return F.when(digits != "", F.substring(digits, -10, 10))
+
+
+def identity_clusters(customers: DataFrame) -> DataFrame:
+    """Cluster id (smallest member id) and size for every customer."""
+    from tillroll.operators.components import connected_components
+
+    links = customers.select(
+        "customer_id",
+        F.explode(F.array(
+            F.concat(F.lit("e:"), normalised_email(F.col("email"))),
+            F.concat(F.lit("p:"), normalised_phone(F.col("phone"))),
+        )).alias("identifier"),
+    )
+    comps = connected_components(links, "customer_id", "identifier")
+    everyone = customers.select("customer_id").join(comps, "customer_id", "left").select(
+        "customer_id", F.coalesce(F.col("component"), F.col("customer_id")).alias("cluster_id")
+    )
+    sizes = everyone.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return everyone.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group current customers into people linked by a shared e-mail or phone, transitively."""
+    return identity_clusters(Layers(spark, source_dir).silver_customers)

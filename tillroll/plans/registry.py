@@ -45,6 +45,7 @@ JOBS = {
     "customer_purchase_gaps": customers.customer_purchase_gaps,
     "customer_duplicate_remap": customers.customer_duplicate_remap,
     "sales_with_remapped_customers": customers.sales_with_remapped_customers,
+    "customer_identity_clusters": customers.customer_identity_clusters,
     "product_price_history": history.product_price_history,
     "store_history": history.store_history,
     "customer_history": history.customer_history,
