@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tests.compare import rows_equal
-from tillroll.plans import pipeline
+from tillroll.plans import loader
 from tillroll.plans.registry import JOBS
 from tillroll.sources.tables import OutOfOrderBatch
 
@@ -22,59 +22,59 @@ def _same(df_a, df_b):
 @pytest.fixture(scope="module")
 def replayed(spark, small_dir):
     root = tempfile.mkdtemp(prefix="replay-")
-    rows = pipeline.replay(spark, small_dir, root)
+    rows = loader.replay(spark, small_dir, root)
     return root, rows
 
 
 def test_replay_tables_equal_closed_form(spark, small_dir, replayed):
     root, _ = replayed
-    for name in pipeline.LAYER_TABLES:
-        _same(pipeline.read_layer_table(spark, root, name), JOBS[name](spark, small_dir))
+    for name in loader.LAYER_TABLES:
+        _same(loader.read_layer_table(spark, root, name), JOBS[name](spark, small_dir))
 
 
 def test_replay_reports_sizes_after_every_batch(spark, small_dir, replayed):
     _, rows = replayed
-    batches = pipeline.delivered_batches(spark, small_dir)
+    batches = loader.delivered_batches(spark, small_dir)
     assert {b for b, _, _ in rows} == set(batches)
     last = {name: n for b, name, n in rows if b == batches[-1]}
-    for name in pipeline.LAYER_TABLES:
+    for name in loader.LAYER_TABLES:
         assert last[name] == JOBS[name](spark, small_dir).count()
 
 
 def test_older_batch_is_refused(spark, small_dir, replayed):
     root, _ = replayed
     with pytest.raises(OutOfOrderBatch):
-        pipeline.Pipeline(spark, small_dir, root).run_batch(3)
+        loader.BatchLoader(spark, small_dir, root).run_batch(3)
 
 
 @pytest.mark.parametrize("stop_after", [1, 5, 9])
 def test_resume_after_interrupted_batch(spark, small_dir, replayed, stop_after):
     root, _ = replayed
-    batches = pipeline.delivered_batches(spark, small_dir)
+    batches = loader.delivered_batches(spark, small_dir)
     fresh = tempfile.mkdtemp(prefix="resume-")
-    p = pipeline.Pipeline(spark, small_dir, fresh)
+    p = loader.BatchLoader(spark, small_dir, fresh)
     for b in batches[:-2]:
         p.run_batch(b)
-    with pytest.raises(pipeline.RunInterrupted):
+    with pytest.raises(loader.RunInterrupted):
         p.run_batch(batches[-2], stop_after=stop_after)
-    pipeline.resume(spark, small_dir, fresh)
-    for name in pipeline.LAYER_TABLES:
-        _same(pipeline.read_layer_table(spark, fresh, name), pipeline.read_layer_table(spark, root, name))
+    loader.resume(spark, small_dir, fresh)
+    for name in loader.LAYER_TABLES:
+        _same(loader.read_layer_table(spark, fresh, name), loader.read_layer_table(spark, root, name))
 
 
 def test_rerunning_the_last_batch_changes_nothing(spark, small_dir, replayed):
     root, _ = replayed
-    batches = pipeline.delivered_batches(spark, small_dir)
-    before = {n: pipeline.read_layer_table(spark, root, n).collect() for n in ("silver_products", "silver_transactions")}
-    pipeline.Pipeline(spark, small_dir, root).run_batch(batches[-1])
+    batches = loader.delivered_batches(spark, small_dir)
+    before = {n: loader.read_layer_table(spark, root, n).collect() for n in ("silver_products", "silver_transactions")}
+    loader.BatchLoader(spark, small_dir, root).run_batch(batches[-1])
     for n, rows in before.items():
-        ok, msg = rows_equal([tuple(r) for r in pipeline.read_layer_table(spark, root, n).collect()], [tuple(r) for r in rows])
+        ok, msg = rows_equal([tuple(r) for r in loader.read_layer_table(spark, root, n).collect()], [tuple(r) for r in rows])
         assert ok, msg
 
 
 def test_seed_refuses_existing_tables(spark, small_dir):
     root = os.path.join(tempfile.mkdtemp(prefix="seed-"), "layers")
-    seeded = pipeline.seed_silver_tables(spark, small_dir, root)
+    seeded = loader.seed_silver_tables(spark, small_dir, root)
     assert seeded.count() > 0
     with pytest.raises(Exception):
-        pipeline.seed_silver_tables(spark, small_dir, root)
+        loader.seed_silver_tables(spark, small_dir, root)

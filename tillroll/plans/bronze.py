@@ -2,7 +2,7 @@
 
 Each bronze job is the cleansing of every delivery in one pass (equal to loading the
 deliveries one by one, since cleansing never looks across batches).  Each silver job is the
-closed form of upserting the deliveries in order; ``tillroll.plans.pipeline`` runs the same
+closed form of upserting the deliveries in order; ``tillroll.plans.loader`` runs the same
 rules one batch at a time against stored tables.
 """
 

@@ -45,7 +45,7 @@ def gold_sales_summary_incremental(spark: SparkSession, source_dir: str) -> Data
     Equal to a full rebuild after the last delivery, while recomputing only the groups that the
     delivery touched.
     """
-    from tillroll.plans.pipeline import delivered_batches
+    from tillroll.plans.loader import delivered_batches
 
     last = delivered_batches(spark, source_dir)[-1]
     before = Layers(spark, source_dir, through_batch=last - 1)

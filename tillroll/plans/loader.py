@@ -1,6 +1,6 @@
 """The batch pipeline: one delivery through bronze, silver and gold against stored tables.
 
-``Pipeline.run_batch`` performs, for one delivery, the thirteen table writes of the medallion
+``BatchLoader.run_batch`` performs, for one delivery, the thirteen table writes of the medallion
 model: four bronze partitions (plus a quarantine of rejected rows), three silver dimension
 snapshots upserted from the previous snapshot, one silver fact partition holding only sale ids
 never promoted before, and five gold snapshots.  All writes follow ``sources.tables``: a
@@ -58,7 +58,7 @@ def _bounded_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
 
-class Pipeline:
+class BatchLoader:
     """Loads deliveries from ``source_dir`` into the layer tables under ``root``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF):
@@ -185,7 +185,7 @@ def _sizes_frame(spark: SparkSession, sizes: dict[str, int | None]) -> DataFrame
 
 def replay(spark: SparkSession, source_dir: str, root: str) -> list[tuple[int, str, int | None]]:
     """Apply every delivered batch in order to empty tables under ``root``."""
-    p = Pipeline(spark, source_dir, root)
+    p = BatchLoader(spark, source_dir, root)
     out = []
     for b in delivered_batches(spark, source_dir):
         out.extend((b, name, n) for name, n in p.run_batch(b).items())
@@ -196,7 +196,7 @@ def load_batch_all_layers(spark: SparkSession, source_dir: str, batch_id: int |
     """Run one delivery (by default the last) through all layers after the earlier ones."""
     batches = delivered_batches(spark, source_dir)
     target = batches[-1] if batch_id is None else batch_id
-    p = Pipeline(spark, source_dir, new_run_folder(spark, "layers"))
+    p = BatchLoader(spark, source_dir, new_run_folder(spark, "layers"))
     sizes = {}
     for b in [x for x in batches if x <= target]:
         sizes = p.run_batch(b)
@@ -213,7 +213,7 @@ def resume_after_failure(spark: SparkSession, source_dir: str, stop_after: int =
     """Stop the last batch after ``stop_after`` writes, rerun it, and report the table sizes."""
     batches = delivered_batches(spark, source_dir)
     root = new_run_folder(spark, "resume")
-    first_run = Pipeline(spark, source_dir, root)
+    first_run = BatchLoader(spark, source_dir, root)
     for b in batches[:-1]:
         first_run.run_batch(b)
     try:
@@ -225,7 +225,7 @@ def resume_after_failure(spark: SparkSession, source_dir: str, stop_after: int =
 
 def resume(spark: SparkSession, source_dir: str, root: str) -> dict[str, int | None]:
     """Restart from the commit log: rerun every delivery after the last complete batch."""
-    restarted = Pipeline(spark, source_dir, root)
+    restarted = BatchLoader(spark, source_dir, root)
     resume_from = (restarted.last_complete_batch() or 0) + 1
     sizes = restarted.sizes(resume_from - 1)
     for b in [x for x in delivered_batches(spark, source_dir) if x >= resume_from]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans import approx, bronze, customers, gold, history, pipeline, quality, sales
+from tillroll.plans import approx, bronze, customers, gold, history, loader, quality, sales
 
 JOBS = {
     "bronze_products": bronze.bronze_products,
@@ -67,9 +67,9 @@ JOBS = {
     "approx_quantity_quantiles_by_category": approx.approx_quantity_quantiles_by_category,
     "approx_top_products": approx.approx_top_products,
     "stratified_sample_transactions": approx.stratified_sample_transactions,
-    "load_batch_all_layers": pipeline.load_batch_all_layers,
-    "replay_all_batches": pipeline.replay_all_batches,
-    "resume_after_failure": pipeline.resume_after_failure,
-    "seed_silver_tables": pipeline.seed_silver_tables,
-    "register_layer_tables": pipeline.register_layer_tables,
+    "load_batch_all_layers": loader.load_batch_all_layers,
+    "replay_all_batches": loader.replay_all_batches,
+    "resume_after_failure": loader.resume_after_failure,
+    "seed_silver_tables": loader.seed_silver_tables,
+    "register_layer_tables": loader.register_layer_tables,
 }
