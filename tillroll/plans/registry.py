@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans import approx, bronze, customers, gold, history, loader, quality, sales
+from tillroll.plans import approx, bronze, customers, gold, history, loader, quality, sales, steps
 
 JOBS = {
     "bronze_products": bronze.bronze_products,
@@ -72,4 +72,39 @@ JOBS = {
     "resume_after_failure": loader.resume_after_failure,
     "seed_silver_tables": loader.seed_silver_tables,
     "register_layer_tables": loader.register_layer_tables,
+    "scan_source": steps.scan_source,
+    "scan_layer": steps.scan_layer,
+    "scan_table": steps.scan_table,
+    "append_batch": steps.append_batch,
+    "replace_table": steps.replace_table,
+    "temp_view": steps.temp_view,
+    "seed_table": loader.seed_silver_tables,
+    "register_external": loader.register_layer_tables,
+    "select_rename": steps.select_rename,
+    "audit_stamp": steps.audit_stamp,
+    "fill_defaults": steps.fill_defaults,
+    "require_not_null": steps.require_not_null,
+    "filter_non_negative": steps.filter_non_negative,
+    "filter_positive": steps.filter_positive,
+    "filter_before_cutoff": steps.filter_before_cutoff,
+    "detect_changes": steps.detect_changes,
+    "join_products": steps.join_products,
+    "join_customers": steps.join_customers,
+    "join_stores": steps.join_stores,
+    "star_join": gold.star_join_transactions,
+    "merge_update_changed": steps.merge_update_changed,
+    "merge_insert_new": steps.merge_insert_new,
+    "dedup_transactions": bronze.bronze_transactions,
+    "dedup_customers": bronze.bronze_customers,
+    "group_by": gold.gold_sales_summary,
+    "agg_sum": steps.sales_value,
+    "agg_count": gold.gold_citywise_customers,
+    "agg_avg": steps.sales_value,
+    "rank_versions": steps.rank_versions,
+    "latest_per_key": bronze.latest_product_versions,
+    "preview": bronze.preview_latest_products,
+    "title_case": steps.title_case,
+    "trim_spaces": steps.trim_spaces,
+    "cast_price": steps.cast_price,
+    "conform_types": steps.conform_types,
 }
