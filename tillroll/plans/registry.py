@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans import approx, bronze, customers, gold, history, loader, quality, sales, steps
+from tillroll.plans import approx, bronze, customers, gold, history, loader, models, quality, sales, steps
 
 JOBS = {
     "bronze_products": bronze.bronze_products,
@@ -72,6 +72,10 @@ JOBS = {
     "resume_after_failure": loader.resume_after_failure,
     "seed_silver_tables": loader.seed_silver_tables,
     "register_layer_tables": loader.register_layer_tables,
+    "category_from_product_name": models.category_from_product_name,
+    "customer_segments_kmeans": models.customer_segments_kmeans,
+    "customer_churn_prediction": models.customer_churn_prediction,
+    "weekly_demand_forecast": models.weekly_demand_forecast,
     "scan_source": steps.scan_source,
     "scan_layer": steps.scan_layer,
     "scan_table": steps.scan_table,
