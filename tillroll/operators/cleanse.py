@@ -13,8 +13,6 @@ loading every delivery separately while scanning the extract only once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,15 +159,35 @@ def valid_rows(
     ``last_modified_on`` is the load time: ``loaded_at`` when given, else the delivery's
     ``extracted_at``.
     """
-    typed, checks = _typed(raw, entity, cutoff)
+    typed, _ = _typed(raw, entity, cutoff)
     stamp = F.col("extracted_at") if loaded_at is None else loaded_at
-    failed = _first_failure(checks)
     cols = [typed[c].alias(c) for c in [entity.key, *entity.attributes]]
-    return raw.filter(failed.isNull()).select(
+    projected = raw.select(
         *cols,
         stamp.cast("timestamp").alias("last_modified_on"),
         F.col("batch_id").cast("int").alias("batch_id"),
     )
+    # Validity restated on the typed columns, so each value is parsed once per check.
+    return projected.filter(_valid(entity, cutoff))
+
+
+def _valid(entity: Entity, cutoff: str) -> Column:
+    """A row passes every rule of ``RULES`` exactly when this holds on its typed columns.
+
+    Every reader returns NULL for unreadable text and text rules keep NULL as NULL, so
+    "present and readable" is "typed value not NULL".
+    """
+    cond = F.col(entity.key).isNotNull()
+    if entity.name == "product":
+        cond = cond & F.col("price").isNotNull() & (F.col("price") >= F.lit(0))
+    elif entity.name == "customer":
+        for a in CUSTOMERS.required:
+            cond = cond & F.col(a).isNotNull()
+    elif entity.name == "transaction":
+        for a in ("customer_id", "store_id", "product_id", "transaction_date"):
+            cond = cond & F.col(a).isNotNull()
+        cond = cond & (F.col("quantity") > F.lit(0)) & (F.col("transaction_date") < F.to_date(F.lit(cutoff)))
+    return cond
 
 
 def deduplicate(valid: DataFrame, entity: Entity) -> DataFrame:
@@ -197,12 +215,6 @@ def duplicate_counts(valid: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-@dataclass
-class Cleansed:
-    valid: DataFrame
-    bronze: DataFrame
-
-
 def cleanse(
     raw: DataFrame,
     entity: Entity,
@@ -212,5 +224,3 @@ def cleanse(
     """Bronze rows of every delivery in ``raw``: validated, typed, normalised, deduplicated."""
     return deduplicate(valid_rows(raw, entity, cutoff, loaded_at), entity)
 
-
-ENTITY_ORDER = (PRODUCTS, STORES, CUSTOMERS, TRANSACTIONS)
