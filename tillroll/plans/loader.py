@@ -115,15 +115,46 @@ class BatchLoader:
         self._wrote()
 
     def promote_facts(self, batch_id: int) -> None:
+        """Append the delivery's sales whose id no earlier delivery promoted.
+
+        Earlier ids are first matched against this delivery's ids with an inner join, which
+        Spark may broadcast from whichever side is small, so the history of ids is filtered
+        where it is read instead of being shuffled for every delivery.
+        """
         schema = bronze_schema(self.spark, TRANSACTIONS)
+        batch = self.bronze_batch("bronze_transactions", TRANSACTIONS, batch_id)
         earlier = self.store.read_partitions("silver_transactions", schema, below=batch_id).select("transaction_id")
-        new = self.bronze_batch("bronze_transactions", TRANSACTIONS, batch_id).join(
-            earlier.distinct(), "transaction_id", "left_anti"
-        )
+        seen = earlier.join(batch.select("transaction_id").distinct(), "transaction_id").distinct()
+        new = batch.join(seen, "transaction_id", "left_anti")
         self.store.write_partition(new.select(*schema.fieldNames()), "silver_transactions", batch_id)
         self._wrote()
 
     # -- gold --------------------------------------------------------------------------
+    def sales_summary(self, batch_id, facts, products, customers, stores) -> DataFrame:
+        """The summary after ``batch_id``: refreshed from the previous snapshot when there is one,
+        recomputing only the groups this delivery can change; rebuilt otherwise."""
+        s = self.spark
+        earlier = [b for b in self.store.committed("gold_sales_summary") if b < batch_id]
+        if not earlier:
+            return marts.sales_summary(facts, products, customers, stores)
+        prev = max(earlier)
+        summary_schema = marts.sales_summary(
+            s.createDataFrame([], bronze_schema(s, TRANSACTIONS)), s.createDataFrame([], silver_schema(s, PRODUCTS)),
+            s.createDataFrame([], silver_schema(s, CUSTOMERS)), s.createDataFrame([], silver_schema(s, STORES)),
+        ).schema
+        previous = self.store.read_snapshot("gold_sales_summary", summary_schema, below=batch_id)
+        return marts.refresh_sales_summary(
+            previous,
+            facts,
+            batch_id,
+            self.store.read_snapshot("silver_products", silver_schema(s, PRODUCTS), below=prev + 1),
+            products,
+            self.store.read_snapshot("silver_customers", silver_schema(s, CUSTOMERS), below=prev + 1),
+            customers,
+            self.store.read_snapshot("silver_stores", silver_schema(s, STORES), below=prev + 1),
+            stores,
+        )
+
     def build_gold(self, batch_id: int) -> None:
         s = self.spark
         products = self.store.read_snapshot("silver_products", silver_schema(s, PRODUCTS), below=batch_id + 1)
@@ -134,7 +165,7 @@ class BatchLoader:
         products_b = _bounded_broadcast(products, self.store.size("silver_products", batch_id))
         customers_b = _bounded_broadcast(customers, self.store.size("silver_customers", batch_id))
         jobs = {
-            "gold_sales_summary": marts.sales_summary(facts, products_b, customers_b, stores_b),
+            "gold_sales_summary": self.sales_summary(batch_id, facts, products_b, customers_b, stores_b),
             "gold_category_summary": marts.category_summary(products),
             "gold_product_sales": marts.product_listing(products),
             "gold_store_performance": marts.store_listing(stores),

@@ -118,7 +118,9 @@ class TransactionStream:
     # -- one delivery --------------------------------------------------------------------
     def apply_delivery(self, raw: DataFrame, batch_id: int) -> None:
         bronze = cleanse(raw, TRANSACTIONS, self.cutoff)
-        seen = self.emitted(below=batch_id).select("transaction_id").distinct()
+        # Match earlier ids against this delivery's ids first (broadcastable on the small side).
+        earlier = self.emitted(below=batch_id).select("transaction_id")
+        seen = earlier.join(bronze.select("transaction_id").distinct(), "transaction_id").distinct()
         fresh = bronze.join(seen, "transaction_id", "left_anti").select(*self.emitted_schema.fieldNames())
         part = self._path("emitted", f"batch_id={batch_id}")
         fresh.drop("batch_id").write.mode("overwrite").parquet(part)
