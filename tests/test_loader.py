@@ -78,3 +78,12 @@ def test_seed_refuses_existing_tables(spark, small_dir):
     assert seeded.count() > 0
     with pytest.raises(Exception):
         loader.seed_silver_tables(spark, small_dir, root)
+
+
+@pytest.mark.parametrize(
+    "job", ["sales_by_store", "customer_rfm", "store_history", "orphan_transactions", "gold_citywise_customers"]
+)
+def test_reports_over_stored_tables_equal_reports_over_extracts(spark, small_dir, replayed, job):
+    root, _ = replayed
+    stored = loader.StoredLayers(spark, root, small_dir)
+    _same(JOBS[job](spark, stored), JOBS[job](spark, small_dir))

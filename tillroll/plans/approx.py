@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import layers_for
 
 
 def approx_distinct_customers_per_store(
@@ -16,7 +16,7 @@ def approx_distinct_customers_per_store(
     The sketches are merged map-side, so a store with a huge share of sales costs no more
     than any other.  A relative standard deviation of 1% keeps the error far inside 5%.
     """
-    sales = Layers(spark, source_dir).matched_sales()
+    sales = layers_for(spark, source_dir).matched_sales()
     return sales.groupBy("store_id").agg(
         F.approx_count_distinct("customer_id", rsd=relative_sd).cast("double").alias("approx_customers")
     )
@@ -26,7 +26,7 @@ def approx_quantity_quantiles_by_category(
     spark: SparkSession, source_dir: str, accuracy: int = 10000
 ) -> DataFrame:
     """Median, 90th and 99th percentile of units per sale per category (rank error ≤ 1/accuracy)."""
-    sales = Layers(spark, source_dir).matched_sales()
+    sales = layers_for(spark, source_dir).matched_sales()
     q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
     return sales.groupBy("category").agg(q.alias("_q")).select(
         "category",
@@ -42,7 +42,7 @@ def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.0
     Units are combined per product map-side, so one pass over the sales suffices; the product
     totals are then compared with the grand total, one number collected to the driver.
     """
-    sales = Layers(spark, source_dir).matched_sales()
+    sales = layers_for(spark, source_dir).matched_sales()
     per_product = sales.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     total = per_product.agg(F.sum("units")).first()[0] or 0
     return per_product.filter(F.col("units") >= F.lit(share * total)).select(
@@ -58,6 +58,6 @@ def stratified_sample_transactions(
     Every row is an independent Bernoulli trial, so each store is sampled at the same rate
     without listing the stores or shuffling any row.
     """
-    sales = Layers(spark, source_dir).matched_sales()
+    sales = layers_for(spark, source_dir).matched_sales()
     kept = sales.filter(F.rand(seed) < F.lit(fraction))
     return kept.select("transaction_id", "store_id", "product_id", "customer_id", "transaction_date", "quantity", "amount")

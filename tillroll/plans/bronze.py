@@ -13,52 +13,52 @@ from pyspark.sql import functions as F
 
 from tillroll.entities import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
 from tillroll.operators.versions import latest_per_key
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import layers_for
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed product history: typed ids and prices, normalised text, bad prices rejected."""
-    return Layers(spark, source_dir).bronze(PRODUCTS)
+    return layers_for(spark, source_dir).bronze(PRODUCTS)
 
 
 def bronze_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised store history with missing names and locations filled."""
-    return Layers(spark, source_dir).bronze(STORES)
+    return layers_for(spark, source_dir).bronze(STORES)
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated, normalised and within-batch deduplicated customer history."""
-    return Layers(spark, source_dir).bronze(CUSTOMERS)
+    return layers_for(spark, source_dir).bronze(CUSTOMERS)
 
 
 def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, validated and within-batch deduplicated transaction history."""
-    return Layers(spark, source_dir).bronze(TRANSACTIONS)
+    return layers_for(spark, source_dir).bronze(TRANSACTIONS)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current product per id; last_modified_on is the load time of its last change."""
-    return Layers(spark, source_dir).silver_products
+    return layers_for(spark, source_dir).silver_products
 
 
 def silver_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current store per id; last_modified_on is the load time of its last change."""
-    return Layers(spark, source_dir).silver_stores
+    return layers_for(spark, source_dir).silver_stores
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current customer per id; the load time is compared too, so it means last seen."""
-    return Layers(spark, source_dir).silver_customers
+    return layers_for(spark, source_dir).silver_customers
 
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales promoted once: rows of the first batch that delivered their id."""
-    return Layers(spark, source_dir).silver_transactions
+    return layers_for(spark, source_dir).silver_transactions
 
 
 def silver_transactions_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current version per sale id: later deliveries correct earlier ones."""
-    bronze = Layers(spark, source_dir).bronze(TRANSACTIONS)
+    bronze = layers_for(spark, source_dir).bronze(TRANSACTIONS)
     order = [F.col("batch_id").desc()] + [
         F.col(c).desc_nulls_last() for c in TRANSACTIONS.attributes
     ]
@@ -67,7 +67,7 @@ def silver_transactions_latest_version(spark: SparkSession, source_dir: str) ->
 
 def latest_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's most recently delivered version from the whole bronze history."""
-    bronze = Layers(spark, source_dir).bronze(PRODUCTS)
+    bronze = layers_for(spark, source_dir).bronze(PRODUCTS)
     order = [F.col("batch_id").desc()] + [F.col(c).desc_nulls_last() for c in PRODUCTS.attributes]
     latest = latest_per_key(bronze, ["product_id"], order)
     return latest.select("product_id", "product_name", "category", "price", "batch_id")

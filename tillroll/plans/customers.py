@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.entities import CUSTOMERS, DEFAULT_CUTOFF
 from tillroll.operators.cleanse import valid_rows
 from tillroll.operators.ranking import POSITION, global_positions, strictly_worse_counts
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import Layers, layers_for
 from tillroll.session import checkpointed
 
 
@@ -22,7 +22,7 @@ def _sales(L: Layers) -> DataFrame:
 
 def city_sales_vs_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per home city: current customers, how many bought, and what they spent."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     per_customer = _sales(L).groupBy("customer_id").agg(F.sum("amount").alias("spent"))
     joined = L.silver_customers.select("customer_id", "city").join(per_customer, "customer_id", "left")
     return joined.groupBy("city").agg(
@@ -34,7 +34,7 @@ def city_sales_vs_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime purchase totals and first and last purchase dates per current customer."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     per_customer = _sales(L).groupBy("customer_id").agg(
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"),
@@ -72,7 +72,7 @@ def customer_rfm(spark: SparkSession, source_dir: str, reference_date: str = DEF
     A score counts the buyers strictly worse on that measure; equal values score equally.
     The counts come from a global sort, never from a single-task window.
     """
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     values = checkpointed(customer_values(L, reference_date))
     n = values.count()
     if n == 0:
@@ -96,7 +96,7 @@ def customer_rfm(spark: SparkSession, source_dir: str, reference_date: str = DEF
 
 def revenue_pareto_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales amount and cumulative share by decile of buyers ranked by spend."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     values = customer_values(L).select("customer_id", "monetary_exact")
     ranked = global_positions(values, [F.col("monetary_exact").desc(), F.col("customer_id").asc()])
     n = ranked.count()
@@ -124,7 +124,7 @@ def _first_months(sales: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-purchase cohort buying again k months later."""
-    sales = _sales(Layers(spark, source_dir)).select("customer_id", "transaction_date")
+    sales = _sales(layers_for(spark, source_dir)).select("customer_id", "transaction_date")
     active_months = sales.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
     cohorts = _first_months(sales)
     sizes = cohorts.groupBy("first_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -143,7 +143,7 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, first-time and returning buyers and what each group spent."""
-    sales = _sales(Layers(spark, source_dir))
+    sales = _sales(layers_for(spark, source_dir))
     monthly = sales.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month")).agg(
         F.sum("amount").alias("spent")
     )
@@ -164,7 +164,7 @@ def customer_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     Sales are first reduced to distinct (customer, day) pairs, so even the guest account's
     window holds one row per calendar day, not one per sale.
     """
-    days = _sales(Layers(spark, source_dir)).select("customer_id", "transaction_date").distinct()
+    days = _sales(layers_for(spark, source_dir)).select("customer_id", "transaction_date").distinct()
     w = Window.partitionBy("customer_id").orderBy("transaction_date")
     gaps = days.withColumn("gap", F.datediff("transaction_date", F.lag("transaction_date").over(w)))
     out = gaps.groupBy("customer_id").agg(
@@ -191,13 +191,13 @@ def duplicate_remap(valid_customers: DataFrame) -> DataFrame:
 
 def customer_duplicate_remap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map each customer id dropped as a within-batch duplicate to the surviving id."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     return duplicate_remap(valid_rows(L.raw(CUSTOMERS), CUSTOMERS, L.cutoff))
 
 
 def sales_with_remapped_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales recorded under a dropped duplicate customer id, with the survivor."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     remap = duplicate_remap(valid_rows(L.raw(CUSTOMERS), CUSTOMERS, L.cutoff))
     survivor = remap.groupBy(F.col("duplicate_id").alias("customer_id")).agg(F.min("survivor_id").alias("survivor_id"))
     known = L.silver_customers.select("customer_id")
@@ -246,4 +246,4 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group current customers into people linked by a shared e-mail or phone, transitively."""
-    return identity_clusters(Layers(spark, source_dir).silver_customers)
+    return identity_clusters(layers_for(spark, source_dir).silver_customers)

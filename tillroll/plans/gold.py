@@ -5,38 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import marts
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import Layers, layers_for
 
 
 def gold_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales summary per product and store from silver facts and current dimensions."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     return marts.sales_summary(L.silver_transactions, L.silver_products, L.silver_customers, L.silver_stores)
 
 
 def gold_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category: product count and total of current list prices."""
-    return marts.category_summary(Layers(spark, source_dir).silver_products)
+    return marts.category_summary(layers_for(spark, source_dir).silver_products)
 
 
 def gold_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product listing mart: current name, category, price and last change time."""
-    return marts.product_listing(Layers(spark, source_dir).silver_products)
+    return marts.product_listing(layers_for(spark, source_dir).silver_products)
 
 
 def gold_store_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The store listing mart: current name, location and last change time."""
-    return marts.store_listing(Layers(spark, source_dir).silver_stores)
+    return marts.store_listing(layers_for(spark, source_dir).silver_stores)
 
 
 def gold_citywise_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count of current customers per city."""
-    return marts.citywise_customers(Layers(spark, source_dir).silver_customers)
+    return marts.citywise_customers(layers_for(spark, source_dir).silver_customers)
 
 
 def star_join_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fully matched silver sale as one wide row with its amount."""
-    return Layers(spark, source_dir).matched_sales()
+    return layers_for(spark, source_dir).matched_sales()
 
 
 def gold_sales_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

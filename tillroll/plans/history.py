@@ -10,7 +10,7 @@ from tillroll.functions.money import times_price
 from tillroll.functions.parse import utc_date
 from tillroll.operators.ranking import median_by_group
 from tillroll.operators.versions import CHANGED, compared_columns, history_from_changes, mark_changes
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import Layers, layers_for
 
 
 def dimension_history(L: Layers, entity: Entity) -> DataFrame:
@@ -20,17 +20,17 @@ def dimension_history(L: Layers, entity: Entity) -> DataFrame:
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 history of products with validity intervals."""
-    return dimension_history(Layers(spark, source_dir), PRODUCTS)
+    return dimension_history(layers_for(spark, source_dir), PRODUCTS)
 
 
 def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 history of stores with validity intervals."""
-    return dimension_history(Layers(spark, source_dir), STORES)
+    return dimension_history(layers_for(spark, source_dir), STORES)
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 history of customers' attributes with validity intervals."""
-    return dimension_history(Layers(spark, source_dir), CUSTOMERS)
+    return dimension_history(layers_for(spark, source_dir), CUSTOMERS)
 
 
 def price_change_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def sales_at_time_of_sale_price(spark: SparkSession, source_dir: str) -> DataFra
     """
     from pyspark.sql import Window
 
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     sales = L.matched_sales().select("transaction_id", "batch_id", "product_id", "transaction_date", "quantity")
     versions = dimension_history(L, PRODUCTS)
     w = Window.partitionBy("product_id").orderBy("valid_from")
@@ -117,7 +117,7 @@ def change_report(L: Layers, entity: Entity) -> DataFrame:
 
 def dimension_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each upsert did to each dimension key in each batch."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     out = None
     for e in DIMENSIONS:
         r = change_report(L, e)
@@ -127,7 +127,7 @@ def dimension_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver keys that the latest delivery of their dimension no longer contains."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     out = None
     for e in DIMENSIONS:
         batches = delivered_batches(L, e)
@@ -147,7 +147,7 @@ def missing_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_data_freshness(spark: SparkSession, source_dir: str, reference_date: str = DEFAULT_CUTOFF) -> DataFrame:
     """Per current store, its latest sale date and delivery, to spot stalled feeds."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     facts = L.silver_transactions.groupBy("store_id").agg(
         F.max("transaction_date").alias("last_sale_date"), F.max("batch_id").alias("last_batch_id")
     )
@@ -160,7 +160,7 @@ def store_data_freshness(spark: SparkSession, source_dir: str, reference_date: s
 
 def category_price_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of current list prices per category, with an exact median."""
-    products = Layers(spark, source_dir).silver_products.select("product_id", "category", "price")
+    products = layers_for(spark, source_dir).silver_products.select("product_id", "category", "price")
     stats = products.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"),
         F.min("price").alias("min_price"),
@@ -174,7 +174,7 @@ def category_price_statistics(spark: SparkSession, source_dir: str) -> DataFrame
 
 def transaction_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale ids delivered more than once with different values."""
-    bronze = Layers(spark, source_dir).bronze(TRANSACTIONS)
+    bronze = layers_for(spark, source_dir).bronze(TRANSACTIONS)
     version = F.struct(*[F.col(c) for c in TRANSACTIONS.attributes])
     per_id = bronze.groupBy("transaction_id").agg(
         F.count_distinct(version).alias("versions"),

@@ -99,3 +99,12 @@ class Layers:
     def last_batch(self, entity: Entity) -> DataFrame:
         """A one-row frame holding the entity's highest delivered batch id."""
         return self.raw(entity).agg(F.max("batch_id").alias("last_batch_id"))
+
+
+def layers_for(spark: SparkSession, source) -> Layers:
+    """``source`` as layers: a ``Layers`` object as given, or a folder of raw extracts.
+
+    Every job accepts either, so the same report can run over freshly delivered extracts or
+    over tables a loader maintains (see ``tillroll.plans.loader.StoredLayers``).
+    """
+    return source if isinstance(source, Layers) else Layers(spark, source)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillroll.operators import marts
 from tillroll.operators.cleanse import deduplicate, rejected_rows, valid_rows
 from tillroll.operators.upsert import upsert
 from tillroll.operators.versions import compared_columns, pick_per_batch
+from tillroll.plans.layers import Layers
 from tillroll.plans.quality import require_declared_schema
 from tillroll.session import new_run_folder
 from tillroll.sources.extracts import extract_path, read_extract
@@ -319,3 +321,36 @@ def register_layer_tables(spark: SparkSession, source_dir: str, database: str =
     names = register_tables(spark, LayerStore(spark, root), database)
     rows = [(name, spark.table(q).count()) for name, q in names.items()]
     return spark.createDataFrame(rows, SIZES_SCHEMA)
+
+
+class StoredLayers(Layers):
+    """Layers read from the tables a ``BatchLoader`` maintains under ``root``.
+
+    Reports given a ``StoredLayers`` read the committed bronze partitions, silver snapshots
+    and silver fact partitions instead of recomputing them from every delivered extract, so a
+    daily report scans the maintained tables only.  ``source_dir`` is needed only by reports
+    that look at raw rows (rejects, profiles).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF):
+        super().__init__(spark, source_dir, cutoff)
+        self.store = LayerStore(spark, root)
+
+    def raw(self, entity: Entity) -> DataFrame:
+        if self.source_dir is None:
+            raise ValueError("this report reads raw extracts; pass source_dir")
+        return super().raw(entity)
+
+    def bronze(self, entity: Entity) -> DataFrame:
+        name = {e.name: n for n, e in BRONZE.items()}[entity.name]
+        return self.store.read_partitions(name, bronze_schema(self.spark, entity))
+
+    def silver(self, entity: Entity) -> DataFrame:
+        if entity is TRANSACTIONS:
+            return self.silver_transactions
+        name = {e.name: n for n, e in SILVER_DIMENSIONS.items()}[entity.name]
+        return self.store.read_snapshot(name, silver_schema(self.spark, entity))
+
+    @cached_property
+    def silver_transactions(self) -> DataFrame:
+        return self.store.read_partitions("silver_transactions", bronze_schema(self.spark, TRANSACTIONS))

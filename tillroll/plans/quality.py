@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillroll.entities import ALL_ENTITIES, TRANSACTIONS, Entity
 from tillroll.functions.parse import utc_date
 from tillroll.operators.cleanse import RULE, label_rows, rejected_rows
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import Layers, layers_for
 from tillroll.session import new_run_folder
 from tillroll.sources.extracts import extract_path
 
@@ -37,7 +37,7 @@ def batch_counts(L: Layers, entity: Entity) -> DataFrame:
 
 def batch_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw, rejected, duplicate and kept rows per entity and batch."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     out = None
     for e in ALL_ENTITIES:
         r = batch_counts(L, e)
@@ -51,7 +51,7 @@ def write_quarantine(spark: SparkSession, source_dir: str, folder: str) -> dict[
     One table per entity (the raw schemas differ), partitioned by batch and rule so that a
     rerun of one delivery replaces only that delivery's partitions.
     """
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     paths = {}
     for e in ALL_ENTITIES:
         path = os.path.join(folder, e.name)
@@ -155,7 +155,7 @@ def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales dropped by the marts because a customer, product or store is unknown."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     facts = L.silver_transactions
     for name, dim, key in (
         ("customer", L.silver_customers, "customer_id"),
@@ -174,7 +174,7 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch and store, kept sales dated before the previous extract's UTC date."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     extract_days = L.raw(TRANSACTIONS).groupBy("batch_id").agg(
         utc_date(F.min("extracted_at")).alias("_prev_day")
     ).select((F.col("batch_id") + 1).alias("batch_id"), "_prev_day")
@@ -189,7 +189,7 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each batch's transaction rows flow from raw to bronze, silver and the sales marts."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     counts = batch_counts(L, TRANSACTIONS).select("batch_id", "raw_rows", "bronze_rows")
     silver = L.silver_transactions.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
     matched = L.matched_sales().groupBy("batch_id").agg(

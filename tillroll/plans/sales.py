@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import layers_for
 
 FIRST_MONTH = "2025-10-01"
 LAST_MONTH = "2026-06-01"
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Layers(spark, source_dir).matched_sales(exact_amount=True)
+    return layers_for(spark, source_dir).matched_sales(exact_amount=True)
 
 
 def _dbl(c: Column) -> Column:

@@ -21,7 +21,7 @@ from tillroll.functions.text import title_case as title_case_expr
 from tillroll.functions.text import trim_spaces as trim_expr
 from tillroll.operators.upsert import ACTION, upsert
 from tillroll.operators.versions import compared_columns, mark_changes
-from tillroll.plans.layers import Layers
+from tillroll.plans.layers import Layers, layers_for
 from tillroll.session import new_run_folder
 from tillroll.sources.extracts import read_extract
 from tillroll.sources.tables import LayerStore
@@ -42,7 +42,7 @@ def _written_bronze(
     """
     store = LayerStore(spark, new_run_folder(spark, "steps"))
     name = f"bronze_{entity.name}s"
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     bronze = L.bronze(entity)
     if not one_batch_at_a_time:
         bronze.write.mode("overwrite").partitionBy("batch_id").parquet(store.table_path(name))
@@ -57,14 +57,14 @@ def _written_bronze(
 def append_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze products appended one delivery at a time, then read back whole."""
     store, name = _written_bronze(spark, source_dir, PRODUCTS, one_batch_at_a_time=True)
-    schema = Layers(spark, source_dir).bronze(PRODUCTS).schema
+    schema = layers_for(spark, source_dir).bronze(PRODUCTS).schema
     return store.read_partitions(name, schema)
 
 
 def scan_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """A stored bronze table read by path with partition discovery over all its batches."""
     store, name = _written_bronze(spark, source_dir, STORES)
-    schema = Layers(spark, source_dir).bronze(STORES).schema
+    schema = layers_for(spark, source_dir).bronze(STORES).schema
     return spark.read.schema(schema).parquet(store.table_path(name)).select(*schema.fieldNames())
 
 
@@ -74,7 +74,7 @@ def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
     qualified = f"tillroll_steps_{os.path.basename(store.root).replace('-', '_')}"
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{store.table_path(name)}'")
     spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    return spark.table(qualified).select(*Layers(spark, source_dir).bronze(STORES).columns)
+    return spark.table(qualified).select(*layers_for(spark, source_dir).bronze(STORES).columns)
 
 
 def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
     folder = new_run_folder(spark, "replace")
     name = f"tillroll_replace_{os.path.basename(folder).replace('-', '_')}"
-    summary = category_summary(Layers(spark, source_dir).silver_products)
+    summary = category_summary(layers_for(spark, source_dir).silver_products)
     for _ in range(2):
         summary.write.mode("overwrite").option("path", folder).saveAsTable(name)
     return spark.table(name)
@@ -92,7 +92,7 @@ def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def temp_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products handed to SQL through a temporary view."""
     view = f"products_current_{abs(hash(source_dir)) % 10**8}"
-    Layers(spark, source_dir).silver_products.createOrReplaceTempView(view)
+    layers_for(spark, source_dir).silver_products.createOrReplaceTempView(view)
     return spark.sql(f"SELECT product_id, product_name, category, price, last_modified_on FROM {view}")
 
 
@@ -202,14 +202,14 @@ def conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- versions, merges and joins ----------------------------------------------------------
 def detect_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product and delivery: whether name, category or price differ from the last delivery."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     marked = mark_changes(L.picks(PRODUCTS), PRODUCTS, compared_columns(PRODUCTS))
     return marked.select("product_id", "batch_id", "product_name", "category", "price", "changed")
 
 
 def rank_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every bronze product row numbered within its id, newest delivery first."""
-    bronze = Layers(spark, source_dir).bronze(PRODUCTS)
+    bronze = layers_for(spark, source_dir).bronze(PRODUCTS)
     order = [F.col("batch_id").desc()] + [F.col(c).desc_nulls_last() for c in PRODUCTS.attributes]
     w = Window.partitionBy("product_id").orderBy(*order)
     return bronze.withColumn("version_rank", F.row_number().over(w))
@@ -221,7 +221,7 @@ def _last_upsert(spark: SparkSession, source_dir: str, entity: Entity) -> DataFr
 
     last = delivered_batches(spark, source_dir)[-1]
     before = Layers(spark, source_dir, through_batch=last - 1).silver(entity)
-    source = Layers(spark, source_dir).picks(entity).filter(F.col("batch_id") == last).drop("batch_id")
+    source = layers_for(spark, source_dir).picks(entity).filter(F.col("batch_id") == last).drop("batch_id")
     return upsert(before, source, entity.key, [*entity.attributes, "last_modified_on"], compared_columns(entity), True)
 
 
@@ -237,28 +237,28 @@ def merge_insert_new(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales with their product's current name, category and price (unmatched dropped)."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     p = L.silver_products.select("product_id", "product_name", "category", "price")
     return L.silver_transactions.join(p, "product_id")
 
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales whose customer is known (a semi join: no customer column is added)."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     facts = L.silver_transactions
     return facts.join(L.silver_customers.select("customer_id"), "customer_id", "left_semi").select(*facts.columns)
 
 
 def join_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales with their store's current name and location (unmatched dropped)."""
-    L = Layers(spark, source_dir)
+    L = layers_for(spark, source_dir)
     s = L.silver_stores.select("store_id", "store_name", "location")
     return L.silver_transactions.join(s, "store_id")
 
 
 def sales_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum, count and mean measures of the sales summary per product over all days and stores."""
-    sales_rows = Layers(spark, source_dir).matched_sales(exact_amount=True)
+    sales_rows = layers_for(spark, source_dir).matched_sales(exact_amount=True)
     return sales_rows.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         F.sum(money(F.col("price"))).cast("double").alias("total_revenue"),
