@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.layers import layers_for
+from tillroll.session import checkpointed
 
 
 def approx_distinct_customers_per_store(
@@ -39,11 +40,12 @@ def approx_quantity_quantiles_by_category(
 def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """Products selling at least ``share`` of all units, found in one aggregation pass.
 
-    Units are combined per product map-side, so one pass over the sales suffices; the product
-    totals are then compared with the grand total, one number collected to the driver.
+    Units are combined per product map-side in one pass over the sales; the per-product
+    totals are checkpointed, so the grand total (one number) is read from them, not from a
+    second pass over the sales.
     """
     sales = layers_for(spark, source_dir).matched_sales()
-    per_product = sales.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    per_product = checkpointed(sales.groupBy("product_id").agg(F.sum("quantity").alias("units")))
     total = per_product.agg(F.sum("units")).first()[0] or 0
     return per_product.filter(F.col("units") >= F.lit(share * total)).select(
         "product_id", F.col("units").cast("double").alias("approx_units")

@@ -88,18 +88,6 @@ class Layers:
             exact_amount=exact_amount,
         )
 
-    def batch_ids(self) -> list[int]:
-        """Delivery numbers present in any extract (a handful of values, read as metadata)."""
-        ids = None
-        for e in (PRODUCTS, STORES, CUSTOMERS, TRANSACTIONS):
-            b = self.raw(e).select("batch_id")
-            ids = b if ids is None else ids.unionByName(b)
-        return sorted(r[0] for r in ids.distinct().collect() if r[0] is not None)
-
-    def last_batch(self, entity: Entity) -> DataFrame:
-        """A one-row frame holding the entity's highest delivered batch id."""
-        return self.raw(entity).agg(F.max("batch_id").alias("last_batch_id"))
-
 
 def layers_for(spark: SparkSession, source) -> Layers:
     """``source`` as layers: a ``Layers`` object as given, or a folder of raw extracts.

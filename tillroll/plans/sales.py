@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.layers import layers_for
+from tillroll.session import checkpointed
 
 FIRST_MONTH = "2025-10-01"
 LAST_MONTH = "2026-06-01"
@@ -203,7 +204,7 @@ def store_daily_anomalies(spark: SparkSession, source_dir: str, sigmas: float =
 
 def store_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's share of the total sales amount."""
-    t = store_totals(_sales(spark, source_dir)).select("store_id", "amount_exact")
+    t = checkpointed(store_totals(_sales(spark, source_dir)).select("store_id", "amount_exact"))
     total = t.agg(F.sum("amount_exact")).first()[0]
     share = F.col("amount_exact").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return t.select("store_id", _dbl(F.col("amount_exact")).alias("sales_amount"), share.alias("share"))
