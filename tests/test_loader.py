@@ -87,3 +87,9 @@ def test_reports_over_stored_tables_equal_reports_over_extracts(spark, small_dir
     root, _ = replayed
     stored = loader.StoredLayers(spark, root, small_dir)
     _same(JOBS[job](spark, stored), JOBS[job](spark, small_dir))
+
+
+def test_registered_names_count_every_batch(spark, small_dir):
+    got = {r["table_name"]: r["row_count"] for r in loader.register_layer_tables(spark, small_dir, "layers_test").collect()}
+    for name in loader.LAYER_TABLES:
+        assert got[name] == JOBS[name](spark, small_dir).count(), name

@@ -304,21 +304,43 @@ def register_tables(spark: SparkSession, store: LayerStore, database: str) -> di
     names = {}
     for name in LAYER_TABLES:
         qualified = f"{database}.{name}"
-        location = store.location(name)
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{store.location(name)}'")
+        names[name] = qualified
+    refresh_tables(spark, store, names)
+    return names
+
+
+def refresh_tables(spark: SparkSession, store: LayerStore, names: dict[str, str]) -> None:
+    """Bring registered names up to date after later batches.
+
+    Snapshot tables are repointed to their newest committed snapshot; partitioned tables
+    discover partitions appended since they were registered.  Cached file listings are
+    refreshed either way.
+    """
+    for name, qualified in names.items():
+        location = store.location(name)
         if location == store.table_path(name):
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        else:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
-        names[name] = qualified
-    return names
 
 
 def register_layer_tables(spark: SparkSession, source_dir: str, database: str = "retail_layers") -> DataFrame:
-    """Replay all deliveries, register the thirteen tables by name and count them by name."""
+    """Register the thirteen layer tables by name, keep them current, and count them by name.
+
+    All deliveries but the last are loaded and registered; the last delivery is then loaded
+    and the names refreshed, so the counts read through the catalog include every batch.
+    """
     root = new_run_folder(spark, "catalog")
-    replay(spark, source_dir, root)
-    names = register_tables(spark, LayerStore(spark, root), database)
+    batches = delivered_batches(spark, source_dir)
+    run = BatchLoader(spark, source_dir, root)
+    for b in batches[:-1]:
+        run.run_batch(b)
+    names = register_tables(spark, run.store, database)
+    run.run_batch(batches[-1])
+    refresh_tables(spark, run.store, names)
     rows = [(name, spark.table(q).count()) for name, q in names.items()]
     return spark.createDataFrame(rows, SIZES_SCHEMA)
 
