@@ -34,8 +34,8 @@ def connected_components(links: DataFrame, entity: str, ident: str, max_rounds:
             (F.col("proposed") < F.col("label")).alias("_moved"),
         )
         updated = checkpointed(updated)
-        moved = updated.filter(F.col("_moved")).limit(1).count()
+        settled = updated.filter(F.col("_moved")).isEmpty()
         labels = updated.drop("_moved")
-        if moved == 0:
+        if settled:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -104,7 +104,7 @@ def revenue_pareto_customers(spark: SparkSession, source_dir: str) -> DataFrame:
         return ranked.select(
             F.lit(None).cast("int").alias("decile"), F.lit(None).cast("bigint").alias("customers"),
             F.lit(None).cast("double").alias("sales_amount"), F.lit(None).cast("double").alias("cumulative_share"),
-        ).limit(0)
+        ).filter(F.lit(False))
     decile = F.ceil(F.lit(10) * F.col(POSITION) / F.lit(n)).cast("int")
     deciles = ranked.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary_exact").alias("amount_exact")
