@@ -59,3 +59,31 @@ def test_chain_links_transitively(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, email string, phone string")
     got = {r[0]: (r[1], r[2]) for r in identity_clusters(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
+
+
+def test_fuzzy_groups_match_union_find(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans.customers import fuzzy_customer_matching, fuzzy_keys
+
+    customers = Layers(spark, odd_dir).silver_customers
+    links = fuzzy_keys(customers).groupBy("customer_id").agg(F.collect_list("key").alias("keys")).collect()
+    everyone = [r[0] for r in customers.select("customer_id").collect()]
+    keyed = {r[0]: r[1] for r in links}
+    expected = {c: v for c, v in _union_find([(c, keyed.get(c, [])) for c in everyone]).items() if v[1] >= 2}
+    got = {r["customer_id"]: (r["match_group"], r["group_size"]) for r in fuzzy_customer_matching(spark, odd_dir).collect()}
+    assert got == expected
+
+
+def test_fuzzy_matching_tolerates_spelling(spark):
+    # Made-up customers: 1 and 2 differ in e-mail punctuation and phone format only.
+    from tillroll.plans.customers import likely_duplicates
+
+    rows = [
+        (1, "Ann", "O'neil", "ann.oneil@x.org", "555-222-3333"),
+        (2, "Ann", "Oneil", "annoneil@x.org", "(555) 222 3334"),
+        (3, "Bo", "Li", "bo@x.org", "555-999-0000"),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string, email string, phone string")
+    got = {r["customer_id"]: (r["match_group"], r["group_size"]) for r in likely_duplicates(df).collect()}
+    assert got == {1: (1, 2), 2: (1, 2)}

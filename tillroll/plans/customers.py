@@ -247,3 +247,39 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group current customers into people linked by a shared e-mail or phone, transitively."""
     return identity_clusters(layers_for(spark, source_dir).silver_customers)
+
+
+def fuzzy_keys(customers: DataFrame) -> DataFrame:
+    """(customer_id, key) links for likely-duplicate matching.
+
+    A key combines the phonetic codes (Soundex) of first and last name with either the e-mail
+    reduced to its letters and digits or the phone's last ten digits, so spellings that differ
+    in case, spaces, punctuation or phone format still meet.
+    """
+    names = F.concat_ws("|", F.soundex(F.col("first_name")), F.soundex(F.col("last_name")))
+    email = F.regexp_replace(F.lower(F.col("email")), r"[^\p{L}\p{N}]", "")
+    phone = normalised_phone(F.col("phone"))
+    keys = F.array(
+        F.when(email != "", F.concat_ws("|", F.lit("e"), names, email)),
+        F.when(phone.isNotNull(), F.concat_ws("|", F.lit("p"), names, phone)),
+    )
+    return customers.select("customer_id", F.explode(keys).alias("key")).filter(F.col("key").isNotNull())
+
+
+def likely_duplicates(customers: DataFrame) -> DataFrame:
+    """Groups of two or more customers linked, transitively, through a shared fuzzy key."""
+    from tillroll.operators.components import connected_components
+
+    comps = connected_components(fuzzy_keys(customers), "customer_id", "key")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    grouped = comps.join(sizes.filter(F.col("group_size") >= 2), "component")
+    details = customers.select("customer_id", "first_name", "last_name", "email", "phone")
+    return grouped.join(details, "customer_id").select(
+        "customer_id", F.col("component").alias("match_group"), "group_size",
+        "first_name", "last_name", "email", "phone",
+    )
+
+
+def fuzzy_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customers that probably are the same person under different ids or spellings."""
+    return likely_duplicates(layers_for(spark, source_dir).silver_customers)

@@ -46,6 +46,7 @@ JOBS = {
     "customer_duplicate_remap": customers.customer_duplicate_remap,
     "sales_with_remapped_customers": customers.sales_with_remapped_customers,
     "customer_identity_clusters": customers.customer_identity_clusters,
+    "fuzzy_customer_matching": customers.fuzzy_customer_matching,
     "product_price_history": history.product_price_history,
     "store_history": history.store_history,
     "customer_history": history.customer_history,
