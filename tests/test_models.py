@@ -62,3 +62,21 @@ def test_forecast_matches_brute_force(spark, small_dir):
         rows = got[(got.product_id == pid) & (got.store_id == sid)]
         assert sorted(rows.week_start.astype(str)) == ["2026-06-15", "2026-06-22"]
         assert np.allclose(rows.forecast_units, v)
+
+
+def test_recommendations_match_brute_force(spark, odd_dir):
+    sales = Layers(spark, odd_dir).matched_sales().select("customer_id", "product_id", "category", "quantity").toPandas()
+    got = models.recommend_from_favourite_category(Layers(spark, odd_dir).matched_sales(), k=3).toPandas()
+    units = sales.groupby(["customer_id", "category"]).quantity.sum().reset_index()
+    units = units.sort_values(["customer_id", "quantity", "category"], ascending=[True, False, True])
+    favourite = units.groupby("customer_id").head(1).set_index("customer_id").category
+    pairs = sales[["customer_id", "product_id", "category"]].drop_duplicates()
+    buyers = pairs.groupby(["category", "product_id"]).size().rename("buyers").reset_index()
+    owned = pairs.groupby("customer_id").product_id.apply(set)
+    expected = {}
+    for cid, cat in favourite.items():
+        pool = buyers[buyers.category == cat].sort_values(["buyers", "product_id"], ascending=[False, True])
+        picks = [p for p in pool.product_id if p not in owned[cid]][:3]
+        for i, p in enumerate(picks):
+            expected[(cid, i + 1)] = p
+    assert {(r.customer_id, r.rank): r.product_id for r in got.itertuples()} == expected

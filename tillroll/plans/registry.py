@@ -77,6 +77,7 @@ JOBS = {
     "customer_segments_kmeans": models.customer_segments_kmeans,
     "customer_churn_prediction": models.customer_churn_prediction,
     "weekly_demand_forecast": models.weekly_demand_forecast,
+    "product_recommendations": models.product_recommendations,
     "scan_source": steps.scan_source,
     "scan_layer": steps.scan_layer,
     "scan_table": steps.scan_table,
