@@ -37,8 +37,11 @@ GOLD = ("gold_sales_summary", "gold_category_summary", "gold_product_sales", "go
         "gold_citywise_customers")
 LAYER_TABLES = (*BRONZE, *SILVER_DIMENSIONS, "silver_transactions", *GOLD)
 
-# A dimension is broadcast to the star join only when the commit log proves it this small.
-BROADCAST_ROWS = 2_000_000
+# A dimension is broadcast to the star join only when the commit log proves it has at most this
+# many rows; the joins carry a few narrow columns, so this stays within tens of megabytes.
+# Larger dimensions are joined by sort-merge (adaptive execution may still broadcast them after
+# measuring the actual shuffle output).
+BROADCAST_ROWS = 500_000
 
 SIZES_SCHEMA = "table_name string, row_count bigint"
 
