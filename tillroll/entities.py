@@ -26,6 +26,8 @@ DEFAULT_CUTOFF = "2026-06-18"
 
 @dataclass(frozen=True)
 class Entity:
+    """Everything the generic operators need to know about one entity."""
+
     name: str  # singular label used in reports, e.g. "product"
     raw_table: str  # extract name, e.g. "raw_products"
     raw_schema: T.StructType  # the declared schema of the extract

@@ -23,6 +23,7 @@ def trim_spaces(c: Column) -> Column:
 
 
 def normalise_text(c: Column, rule: str) -> Column:
+    """Apply one of the entity text rules (title case and trim, title case only, trim only)."""
     if rule == TITLE_TRIM:
         return trim_spaces(title_case(c))
     if rule == TITLE_ONLY:

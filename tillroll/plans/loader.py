@@ -51,6 +51,7 @@ class RunInterrupted(RuntimeError):
 
 
 def bronze_schema(spark: SparkSession, entity: Entity) -> T.StructType:
+    """The schema of an entity's bronze rows, derived from the cleansing plan itself."""
     empty = spark.createDataFrame([], entity.raw_schema)
     return deduplicate(valid_rows(empty, entity), entity).schema
 
@@ -95,6 +96,7 @@ class BatchLoader:
 
     # -- bronze ------------------------------------------------------------------------
     def load_bronze(self, entity: Entity, name: str, batch_id: int) -> None:
+        """Check the extract's schema, quarantine its rejects and append its bronze partition."""
         actual = self.spark.read.parquet(extract_path(self.source_dir, entity))
         require_declared_schema(actual, entity)
         raw = read_extract(self.spark, self.source_dir, entity, batch_id)
@@ -111,6 +113,7 @@ class BatchLoader:
 
     # -- silver ------------------------------------------------------------------------
     def upsert_dimension(self, name: str, entity: Entity, bronze_name: str, batch_id: int) -> None:
+        """Upsert the delivery into the previous snapshot and write the result as a new snapshot."""
         schema = silver_schema(self.spark, entity)
         target = self.store.read_snapshot(name, schema, below=batch_id)
         source = pick_per_batch(self.bronze_batch(bronze_name, entity, batch_id), entity).drop("batch_id")
@@ -161,6 +164,7 @@ class BatchLoader:
         )
 
     def build_gold(self, batch_id: int) -> None:
+        """Write the five gold snapshots of ``batch_id`` from the silver tables as of that batch."""
         s = self.spark
         products = self.store.read_snapshot("silver_products", silver_schema(s, PRODUCTS), below=batch_id + 1)
         stores = self.store.read_snapshot("silver_stores", silver_schema(s, STORES), below=batch_id + 1)

@@ -26,6 +26,7 @@ def _dbl(c: Column) -> Column:
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
+    """Units, exact amount and row count per product."""
     return sales.groupBy("product_id", "product_name", "category").agg(
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("amount").alias("amount_exact"),
@@ -34,6 +35,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
 
 
 def store_totals(sales: DataFrame) -> DataFrame:
+    """Units, exact amount, row count and distinct buyers per store."""
     return sales.groupBy("store_id", "store_name", "location").agg(
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("amount").alias("amount_exact"),
@@ -143,6 +145,7 @@ def store_sales_rank_in_location(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def store_day_amounts(sales: DataFrame) -> DataFrame:
+    """Exact sales amount per store and day."""
     return sales.groupBy("store_id", "transaction_date").agg(F.sum("amount").alias("day_exact"))
 
 

@@ -112,6 +112,7 @@ class LayerStore:
         return max(done) if done else None
 
     def check_order(self, name: str, batch_id: int) -> None:
+        """Refuse ``batch_id`` if ``name`` already holds a later batch."""
         done = self.committed(name)
         if done and batch_id < max(done):
             raise OutOfOrderBatch(f"{name}: batch {batch_id} is older than applied batch {max(done)}")
@@ -137,6 +138,7 @@ class LayerStore:
 
     # -- snapshots ---------------------------------------------------------------------
     def write_snapshot(self, df: DataFrame, name: str, batch_id: int) -> int:
+        """Write a complete new copy of ``name`` for ``batch_id``; earlier copies stay as they are."""
         path = self.snapshot_path(name, batch_id)
         df.write.mode("overwrite").parquet(path)
         rows = self.spark.read.parquet(path).count()

@@ -117,6 +117,7 @@ class TransactionStream:
 
     # -- one delivery --------------------------------------------------------------------
     def apply_delivery(self, raw: DataFrame, batch_id: int) -> None:
+        """Cleanse one delivery, emit its new sales and fold them into the daily windows."""
         bronze = cleanse(raw, TRANSACTIONS, self.cutoff)
         # Match earlier ids against this delivery's ids first (broadcastable on the small side).
         earlier = self.emitted(below=batch_id).select("transaction_id")
