@@ -102,7 +102,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
 
 
 def first_delivery_only(bronze_facts: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Fact rows from the first batch that delivered their key; all rows of that batch stay."""
-    w = Window.partitionBy(key)
-    first = F.min("batch_id").over(w)
-    return bronze_facts.withColumn("_first", first).filter(F.col("batch_id") == F.col("_first")).drop("_first")
+    """Fact rows from the first batch that delivered their key; all rows of that batch stay.
+
+    The first batch per key is an aggregate (combined map-side), joined back on (key, batch),
+    so a key repeated across a large share of the rows never lands whole in one task: the
+    skewed side of the join can be split by adaptive execution.
+    """
+    first = bronze_facts.groupBy(key).agg(F.min("batch_id").alias("batch_id"))
+    return bronze_facts.join(first, [key, "batch_id"], "left_semi").select(*bronze_facts.columns)

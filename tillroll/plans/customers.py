@@ -178,8 +178,8 @@ def customer_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_remap(valid_customers: DataFrame) -> DataFrame:
     """Customer ids whose rows in a batch were all dropped as duplicates, with their survivor."""
     identity = ["batch_id", *CUSTOMERS.dedup_on]
-    w = Window.partitionBy(*identity)
-    rows = valid_customers.select(*identity, "customer_id").withColumn("survivor_id", F.min("customer_id").over(w))
+    survivors = valid_customers.groupBy(*identity).agg(F.min("customer_id").alias("survivor_id"))
+    rows = valid_customers.select(*identity, "customer_id").join(survivors, identity)
     per_id = rows.groupBy("batch_id", "customer_id").agg(
         F.max(F.col("customer_id") == F.col("survivor_id")).alias("survives"),
         F.min("survivor_id").alias("survivor_id"),
