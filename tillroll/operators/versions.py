@@ -108,5 +108,7 @@ def first_delivery_only(bronze_facts: DataFrame, key: str = "transaction_id") ->
     so a key repeated across a large share of the rows never lands whole in one task: the
     skewed side of the join can be split by adaptive execution.
     """
-    first = bronze_facts.groupBy(key).agg(F.min("batch_id").alias("batch_id"))
-    return bronze_facts.join(first, [key, "batch_id"], "left_semi").select(*bronze_facts.columns)
+    first = bronze_facts.groupBy(key).agg(F.min("batch_id").alias("_first"))
+    # Joining on the key alone reuses the aggregate's partitioning: one shuffle of the facts.
+    joined = bronze_facts.join(first, key).filter(F.col("batch_id") == F.col("_first"))
+    return joined.select(*bronze_facts.columns)
