@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: adaptive execution (runtime broadcast of small
-# sides, partition coalescing and skew-join splitting) and UTC for date arithmetic.
+# sides, partition coalescing and skew-join splitting), UTC for date arithmetic, and no web UI
+# for batch runs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
