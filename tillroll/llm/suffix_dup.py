@@ -26,18 +26,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import slices_by_bytes
-from tillroll.llm.joins import sent_if_small
-from tillroll.session import checkpointed
+from tillroll.session import checkpointed, new_run_folder
 
 SPAN, ANCHOR = 200, 50
 SLICE_BYTES, SHARD_BYTES = 2 << 20, 2 << 20
 CROWDED = 20_000
-#: Texts whose stretches may go to every executor; with more, the texts are shuffled to them.
-BROADCAST_TEXTS = 200_000
+#: Stretches or runs, of some 20 bytes, that may go to every executor; with more, texts are
+#: shuffled to them.
+BROADCAST_ITEMS = 2_500_000
 
 _STEP = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(9).integers(0, 2**64, 256, np.uint64)
@@ -159,23 +159,51 @@ def find_stretches(texts: DataFrame) -> DataFrame:
     return _map(texts.select("key", "text"), "text", make, "key long, first int, last int, anchor long, whole long")
 
 
-def _with_lists(texts: DataFrame, rows: DataFrame, items: list[str], how: str) -> DataFrame:
-    """``texts`` joined with a list of their rows in column ``items``."""
-    lists = rows.groupBy("key").agg(F.collect_list(F.struct(*items)).alias("items"))
-    return texts.join(sent_if_small(lists, BROADCAST_TEXTS), "key", how)
+def _beside(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """``texts`` joined with ``lists`` (key, first and other arrays), which are sent if they are small."""
+    items = lists.agg(F.sum(F.size("first"))).first()[0] or 0
+    return texts.join(F.broadcast(lists) if items <= BROADCAST_ITEMS else lists, "key", how)
 
 
 def stretch_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (key, first, last, anchor, single, crowded) with the bytes of each stretch."""
     names = ["first", "last", "anchor", "single", "crowded"]
+    lists = checkpointed(wanted.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("all")).select(
+        "key", *[F.col(f"all.{n}").alias(n) for n in names]))
 
     def make(part: pa.RecordBatch) -> dict:
-        rows = [(k, i, t) for k, t, items in zip(*[part.column(c).to_pylist() for c in ("key", "text", "items")]) for t in [t.encode()] for i in items]
-        return {"key": pa.array([k for k, _, _ in rows], pa.int64()), **{n: [i[n] for _, i, _ in rows] for n in names},
-                "data": pa.array([t[i["first"] : i["last"] + SPAN] for _, i, t in rows], pa.binary())}
+        lists = {n: part.column(n) for n in names}
+        own = pa.array(np.repeat(np.arange(len(part)), np.diff(lists["first"].offsets.to_numpy())))
+        flat = {n: x.flatten() for n, x in lists.items()}
+        texts = [t.encode() for t in part.column("text").to_pylist()]
+        data = [texts[i][a : b + SPAN] for i, a, b in zip(own.to_pylist(), flat["first"].to_pylist(), flat["last"].to_pylist())]
+        return {"key": part.column("key").take(own), **flat, "data": pa.array(data, pa.binary())}
 
-    found = _with_lists(texts, wanted, names, "inner").select("key", "text", "items")
-    return _map(found, "text", make, "key long, first long, last long, anchor long, single boolean, crowded boolean, data binary")
+    found = _beside(texts, lists, "inner").select("key", "text", *names)
+    return _map(found, "text", make, "key long, first int, last int, anchor long, single boolean, crowded boolean, data binary")
+
+
+def merged(pieces: DataFrame) -> DataFrame:
+    """``key, first, end``: the maximal runs of each text's pieces (key, start, end)."""
+    def make(part: pa.RecordBatch) -> dict:
+        lists = part.column("all")
+        own = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
+        start, end = (lists.flatten().field(i).to_numpy().astype(np.int64) + (own << 32) for i in range(2))
+        order = np.argsort(start)
+        start, end, own = start[order], np.maximum.accumulate(end[order]), own[order]
+        new = np.concatenate([[True], start[1:] > end[:-1]])
+        last = np.concatenate([new[1:], [True]])
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(own[new], minlength=len(part)))]).astype(np.int32)
+        as_lists = lambda x: pa.ListArray.from_arrays(pa.array(offsets), pa.array((x & 0xFFFFFFFF).astype(np.int32)))
+        return {"key": part.column("key"), "first": as_lists(start[new]), "end": as_lists(end[last])}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_pydict(make(batch))
+
+    lists = pieces.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("all"))
+    return lists.mapInArrow(run, "key long, first array<int>, end array<int>")
 
 
 def _spans(keys: list, firsts: list, sizes: np.ndarray, found: np.ndarray) -> dict:
@@ -234,29 +262,25 @@ def repeats_across_shards(cut: DataFrame) -> DataFrame:
     return spans.filter("single").join(several, ["anchor", "span"]).select("key", "start", (F.col("start") + SPAN).alias("end"))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_pieces(texts: DataFrame) -> DataFrame:
     """``key, start, end`` of all repeated bytes, in pieces that may overlap."""
-    found = find_stretches(texts).repartition("anchor")
-    kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "last")).alias("one"))
-    anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds")).filter("places > 1")
-    kinds = checkpointed(kinds.join(anchors, "anchor").select("anchor", "whole", "copies", "kinds", "one"))
-    equal = found.join(kinds.filter("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select(
-        "key", F.col("first").alias("start"), (F.col("last") + SPAN).alias("end"))
-    wanted = kinds.filter("kinds > 1").select(
-        "one.*", "anchor", (F.col("copies") == 1).alias("single"), (F.col("kinds") > CROWDED).alias("crowded"))
-    cut = checkpointed(stretch_bytes(texts, wanted))
-    return equal.unionByName(repeats_in_shards(cut.filter("not crowded"))).unionByName(repeats_across_shards(cut.filter("crowded")))
-
-
-def removed_runs(items: list[dict] | None) -> list[tuple[int, int]]:
-    """Overlapping and touching pieces as maximal runs."""
-    runs: list[tuple[int, int]] = []
-    for start, end in sorted((i["start"], i["end"]) for i in items or ()):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
-        else:
-            runs.append((start, end))
-    return runs
+    by_anchor, by_whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+    # One shuffle serves all of these: sorted by anchor and hash, equal stretches stand together.
+    found = find_stretches(texts).repartition("anchor").select(
+        "key", "first", "last", "anchor",
+        F.count("*").over(by_whole).alias("copies"), F.row_number().over(by_whole.orderBy("key", "first")).alias("nth"),
+        (F.min("whole").over(by_anchor) != F.max("whole").over(by_anchor)).alias("differ"), F.count("*").over(by_anchor).alias("places"),
+    ).filter("places > 1")
+    folder = new_run_folder(texts.sparkSession, "repeats")
+    found.write.parquet(folder)
+    found = texts.sparkSession.read.parquet(folder)
+    equal = found.filter("copies > 1").select("key", F.col("first").alias("start"), (F.col("last") + SPAN).alias("end"))
+    wanted = found.filter("differ and nth = 1").select(
+        "key", "first", "last", "anchor", (F.col("copies") == 1).alias("single"), (F.col("places") > CROWDED).alias("crowded"))
+    cut = stretch_bytes(texts, wanted)
+    none_crowded = found.filter(F.col("places") > CROWDED).isEmpty()
+    pieces = equal.unionByName(repeats_in_shards(cut.filter("not crowded")))
+    return pieces if none_crowded else pieces.unionByName(repeats_across_shards(cut.filter("crowded")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,11 +288,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = _keyed(docs, id_col, text_col)
 
     def make(part: pa.RecordBatch) -> dict:
-        texts, runs = [t.encode() for t in part.column("text").to_pylist()], [removed_runs(i) for i in part.column("items").to_pylist()]
-        kept = [b"".join(t[a:b] for a, b in zip([0, *(e for _, e in r)], [*(s for s, _ in r), len(t)])) for t, r in zip(texts, runs)]
+        texts, firsts, ends = [t.encode() for t in part.column("text").to_pylist()], *(part.column(c).to_pylist() for c in ("first", "end"))
+        kept = [b"".join(t[a:b] for a, b in zip([0, *(e or [])], [*(f or []), len(t)])) for t, f, e in zip(texts, firsts, ends)]
+        runs = [[{"start": a, "end": b} for a, b in zip(f or [], e or [])] for f, e in zip(firsts, ends)]
         return {"id": part.column("id"), "n_bytes": pa.array(map(len, texts), pa.int64()),
-                "runs": pa.array([[{"start": a, "end": b} for a, b in r] for r in runs], pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
-                "kept": pa.array(kept, pa.binary())}
+                "runs": pa.array(runs, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))), "kept": pa.array(kept, pa.binary())}
 
-    found = _with_lists(texts, repeated_spans(texts), ["start", "end"], "left").select("id", "text", "items")
+    found = _beside(texts, checkpointed(merged(repeated_pieces(texts))), "left").select("id", "text", "first", "end")
     return _map(found, "text", make, "id long, n_bytes long, runs array<struct<start: int, end: int>>, kept binary").withColumnRenamed("id", id_col)
