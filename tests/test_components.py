@@ -5,6 +5,8 @@ from __future__ import annotations
 from tillroll.plans.customers import customer_identity_clusters, normalised_email, normalised_phone
 from tillroll.plans.layers import Layers
 
+from tillroll.operators.components import connected_components
+
 
 def _union_find(rows):
     parent = {}
@@ -87,3 +89,9 @@ def test_fuzzy_matching_tolerates_spelling(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string, email string, phone string")
     got = {r["customer_id"]: (r["match_group"], r["group_size"]) for r in likely_duplicates(df).collect()}
     assert got == {1: (1, 2), 2: (1, 2)}
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(1, 301).selectExpr("id as entity", "explode(array(id, id + 1)) as ident")
+    got = connected_components(links, "entity", "ident").collect()
+    assert {r["component"] for r in got} == {1} and len(got) == 300

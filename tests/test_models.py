@@ -55,13 +55,16 @@ def test_forecast_matches_brute_force(spark, small_dir):
     got = models.weekly_demand_forecast(spark, small_dir).toPandas()
     origin = pd.Timestamp("2026-06-15")  # Monday of the week holding 2026-06-18
     d = pd.to_datetime(sales.transaction_date)
-    recent = sales[(d >= origin - pd.Timedelta(days=28)) & (d < origin)]
-    expected = recent.groupby(["product_id", "store_id"]).quantity.sum() / 4.0
-    assert len(got) == 2 * len(expected)
-    for (pid, sid), v in expected.items():
-        rows = got[(got.product_id == pid) & (got.store_id == sid)]
-        assert sorted(rows.week_start.astype(str)) == ["2026-06-15", "2026-06-22"]
-        assert np.allclose(rows.forecast_units, v)
+    past = sales[d < origin].assign(age=((origin - d[d < origin].dt.to_period("W").dt.start_time).dt.days // 7))
+    keep, expected = 0.5 ** (1 / 4), {}
+    for key, g in past.groupby(["product_id", "store_id"]):
+        weights = [keep**a for a in range(1, g.age.max() + 1)]
+        expected[key] = (g.quantity * keep**g.age).sum() / sum(weights)
+    assert len(got) == 2 * len(expected)  # every product and store with a sale has a forecast
+    found = {k: g for k, g in got.groupby(["product_id", "store_id"])}
+    for key, v in expected.items():
+        assert sorted(found[key].week_start.astype(str)) == ["2026-06-15", "2026-06-22"]
+        assert np.allclose(found[key].forecast_units, v)
 
 
 def test_recommendations_match_brute_force(spark, odd_dir):

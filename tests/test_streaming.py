@@ -97,3 +97,19 @@ def test_dimension_stream_upserts_skips_replays_and_refuses_stale_deliveries(spa
     assert {r["product_id"]: (r["price"], r["last_modified_on"]) for r in job.current().collect()} == expected
     with pytest.raises(OutOfOrderBatch):
         offer(2)  # older than the last applied delivery and never applied
+
+
+def test_a_delivery_in_several_files_equals_one_file(spark):
+    results = []
+    for files in (1, 3):
+        root = tempfile.mkdtemp(prefix="stream-")
+        job = TransactionStream(spark, os.path.join(root, "landing"), os.path.join(root, "job"))
+        rows = [(i, 10, "5", 7, "1", "2026-04-30") for i in range(9)]
+        rows = [(*r[:1], i, *r[2:]) for i, r in enumerate(rows)]
+        for part in range(files):
+            df = spark.createDataFrame([(*r, 1, LOAD[1]) for r in rows[part::files]], TRANSACTIONS.raw_schema)
+            df.coalesce(1).write.mode("append").parquet(os.path.join(root, "landing", "delivery=000001"))
+            if part != 1:  # the first file comes alone, the others together
+                job.run()
+        results.append((sorted(r["transaction_id"] for r in job.emitted().collect()), [tuple(r) for r in job.windows().collect()]))
+    assert results[0] == results[1] and len(results[0][0]) == 9

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from _checks.streaming import landing
+from tillroll.streaming import jobs as landing
 from tillroll.plans import bronze
 
 

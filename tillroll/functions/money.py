@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,4)"
+# Wide enough for a barcode in the price column, with room to add up.
+MONEY = "decimal(28,4)"
 
 
 def money(c: Column) -> Column:
-    """A price or amount as an exact four-place decimal."""
-    return c.cast(MONEY)
+    """A price or amount as an exact four-place decimal; NULL from 10^24 on."""
+    return c.try_cast(MONEY)
 
 
 def times_price(quantity: Column, price: Column) -> Column:
     """quantity × price, exact."""
-    return quantity.cast("decimal(20,0)") * money(price)
+    return F.try_multiply(quantity.cast("decimal(20,0)"), money(price))
 
 
 def money_to_double(c: Column) -> Column:

@@ -4,7 +4,8 @@ A number is readable when, after outer spaces are removed, it is an optional sig
 optionally a point followed by digits.  Exponents, thousands separators, ``NaN`` and
 ``Infinity`` are unreadable.  A date is readable as ``yyyy-MM-dd``, optionally followed by
 `` HH:mm:ss``.  Every reader returns NULL for unreadable input instead of raising, so ANSI
-mode never aborts a load because of one bad row.
+mode never aborts a load because of one bad row.  The patterns end with the text itself, so a line
+break after a number or date makes it unreadable.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _text(c: Column) -> Column:

@@ -1,9 +1,8 @@
 """Bronze and silver tables of every entity, rebuilt from the delivered extracts.
 
-Each bronze job is the cleansing of every delivery in one pass (equal to loading the
-deliveries one by one, since cleansing never looks across batches).  Each silver job is the
-closed form of upserting the deliveries in order; ``tillroll.plans.loader`` runs the same
-rules one batch at a time against stored tables.
+Bronze jobs append one partition for each delivery and keep rejected rows beside it.  Jobs of silver
+dimensions write a snapshot for each delivery, in order.  All return what they read back from the
+table they wrote; given stored layers, they read those.
 """
 
 from __future__ import annotations
@@ -11,49 +10,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.entities import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
+from tillroll.entities import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Entity
+from tillroll.operators.cleanse import RULE, rejected_rows
 from tillroll.operators.versions import latest_per_key
-from tillroll.plans.layers import layers_for
+from tillroll.plans.layers import Layers, layers_for, stored
+
+
+def _append_bronze(spark: SparkSession, source: str | Layers, entity: Entity) -> DataFrame:
+    """Append each delivery to the bronze table and keep its rejected rows with the rule they broke."""
+    layers = layers_for(spark, source)
+    if not isinstance(source, Layers):
+        rejected = rejected_rows(layers.raw(entity), entity, layers.cutoff)
+        stored(spark, source, rejected, f"rejected_{entity.name}s", ("batch_id", RULE))
+    return stored(spark, source, layers.bronze(entity), f"bronze_{entity.name}s", ("batch_id",))
+
+
+def _upserted(spark: SparkSession, source: str | Layers, name: str) -> DataFrame:
+    """Apply each delivery in order, with a new snapshot of the dimension for each."""
+    if isinstance(source, Layers):
+        return getattr(source, name)
+    from tillroll.plans.loader import load_dimension
+
+    return load_dimension(spark, source, name)
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed product history: typed ids and prices, normalised text, bad prices rejected."""
-    return layers_for(spark, source_dir).bronze(PRODUCTS)
+    return _append_bronze(spark, source_dir, PRODUCTS)
 
 
 def bronze_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised store history with missing names and locations filled."""
-    return layers_for(spark, source_dir).bronze(STORES)
+    return _append_bronze(spark, source_dir, STORES)
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated, normalised and within-batch deduplicated customer history."""
-    return layers_for(spark, source_dir).bronze(CUSTOMERS)
+    return _append_bronze(spark, source_dir, CUSTOMERS)
 
 
 def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, validated and within-batch deduplicated transaction history."""
-    return layers_for(spark, source_dir).bronze(TRANSACTIONS)
+    return _append_bronze(spark, source_dir, TRANSACTIONS)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current product per id; last_modified_on is the load time of its last change."""
-    return layers_for(spark, source_dir).silver_products
+    return _upserted(spark, source_dir, "silver_products")
 
 
 def silver_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current store per id; last_modified_on is the load time of its last change."""
-    return layers_for(spark, source_dir).silver_stores
+    return _upserted(spark, source_dir, "silver_stores")
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current customer per id; the load time is compared too, so it means last seen."""
-    return layers_for(spark, source_dir).silver_customers
+    return _upserted(spark, source_dir, "silver_customers")
 
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales promoted once: rows of the first batch that delivered their id."""
-    return layers_for(spark, source_dir).silver_transactions
+    return stored(spark, source_dir, layers_for(spark, source_dir).silver_transactions, "silver_transactions", ("batch_id",))
 
 
 def silver_transactions_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +80,7 @@ def silver_transactions_latest_version(spark: SparkSession, source_dir: str) ->
     order = [F.col("batch_id").desc()] + [
         F.col(c).desc_nulls_last() for c in TRANSACTIONS.attributes
     ]
-    return latest_per_key(bronze, ["transaction_id"], order)
+    return stored(spark, source_dir, latest_per_key(bronze, ["transaction_id"], order), "silver_transactions_latest")
 
 
 def latest_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tillroll.entities import (
 from tillroll.operators.cleanse import cleanse, valid_rows
 from tillroll.operators.star import matched_sales
 from tillroll.operators.versions import current_from_history, first_delivery_only, pick_per_batch
+from tillroll.session import new_run_folder
 from tillroll.sources.extracts import read_extract
 
 
@@ -96,3 +97,15 @@ def layers_for(spark: SparkSession, source) -> Layers:
     over tables a loader maintains (see ``tillroll.plans.loader.StoredLayers``).
     """
     return source if isinstance(source, Layers) else Layers(spark, source)
+
+
+def stored(spark: SparkSession, source: str | Layers, rows: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a layer table, with one partition for each value of ``by``, and read it back.
+
+    Over layers that are stored already, the rows are returned as they are.
+    """
+    if isinstance(source, Layers):
+        return rows
+    folder = new_run_folder(spark, name)
+    rows.write.partitionBy(*by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -28,7 +28,7 @@ from tillroll.plans.layers import Layers
 from tillroll.plans.quality import require_declared_schema
 from tillroll.session import new_run_folder
 from tillroll.sources.extracts import extract_path, read_extract
-from tillroll.sources.tables import LayerStore
+from tillroll.sources.tables import LayerStore, OutOfOrderBatch
 
 BRONZE = {"bronze_products": PRODUCTS, "bronze_stores": STORES, "bronze_customers": CUSTOMERS,
           "bronze_transactions": TRANSACTIONS}
@@ -37,12 +37,6 @@ GOLD = ("gold_sales_summary", "gold_category_summary", "gold_product_sales", "go
         "gold_citywise_customers")
 LAYER_TABLES = (*BRONZE, *SILVER_DIMENSIONS, "silver_transactions", *GOLD)
 
-# A dimension is broadcast to the star join only when the commit log proves it has at most this
-# many rows; the joins carry a few narrow columns, so this stays within tens of megabytes.
-# Larger dimensions are joined by sort-merge (adaptive execution may still broadcast them after
-# measuring the actual shuffle output).
-BROADCAST_ROWS = 500_000
-
 SIZES_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -60,10 +54,6 @@ def silver_schema(spark: SparkSession, entity: Entity) -> T.StructType:
     return T.StructType([f for f in bronze_schema(spark, entity).fields if f.name != "batch_id"])
 
 
-def _bounded_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
-    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
-
-
 class BatchLoader:
     """Loads deliveries from ``source_dir`` into the layer tables under ``root``."""
 
@@ -108,7 +98,7 @@ class BatchLoader:
     def bronze_batch(self, name: str, entity: Entity, batch_id: int) -> DataFrame:
         """The stored bronze rows of one delivery."""
         schema = silver_schema(self.spark, entity)
-        path = self.store.partition_path(name, batch_id)
+        path = self.store.written_path(name, batch_id)
         return self.spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch_id))
 
     # -- silver ------------------------------------------------------------------------
@@ -170,11 +160,8 @@ class BatchLoader:
         stores = self.store.read_snapshot("silver_stores", silver_schema(s, STORES), below=batch_id + 1)
         customers = self.store.read_snapshot("silver_customers", silver_schema(s, CUSTOMERS), below=batch_id + 1)
         facts = self.store.read_partitions("silver_transactions", bronze_schema(s, TRANSACTIONS), below=batch_id + 1)
-        stores_b = _bounded_broadcast(stores, self.store.size("silver_stores", batch_id))
-        products_b = _bounded_broadcast(products, self.store.size("silver_products", batch_id))
-        customers_b = _bounded_broadcast(customers, self.store.size("silver_customers", batch_id))
         jobs = {
-            "gold_sales_summary": self.sales_summary(batch_id, facts, products_b, customers_b, stores_b),
+            "gold_sales_summary": self.sales_summary(batch_id, facts, products, customers, stores),
             "gold_category_summary": marts.category_summary(products),
             "gold_product_sales": marts.product_listing(products),
             "gold_store_performance": marts.store_listing(stores),
@@ -193,8 +180,13 @@ class BatchLoader:
     # -- one delivery ------------------------------------------------------------------
     def run_batch(self, batch_id: int, stop_after: int | None = None) -> dict[str, int | None]:
         """Load one delivery through all layers; return each layer table's row count after it."""
+        self.store.forget_unfinished()
         for name in LAYER_TABLES:
             self.store.check_order(name, batch_id)
+        done = self.last_complete_batch() or 0
+        left = [b for b in delivered_batches(self.spark, self.source_dir) if done < b < batch_id]
+        if left:
+            raise OutOfOrderBatch(f"batch {batch_id} has to wait for delivered batches {left}")
         self._writes, self._stop_after = 0, stop_after
         self._together([lambda n=n, e=e: self.load_bronze(e, n, batch_id) for n, e in BRONZE.items()])
         silver = [
@@ -232,6 +224,17 @@ def replay(spark: SparkSession, source_dir: str, root: str) -> list[tuple[int, s
     return out
 
 
+def load_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Take one dimension through bronze and silver, delivery by delivery, and read it back."""
+    loader, entity = BatchLoader(spark, source_dir, new_run_folder(spark, name)), SILVER_DIMENSIONS[name]
+    for batch_id in delivered_batches(spark, source_dir):
+        loader.store.check_order(name, batch_id)
+        loader.load_bronze(entity, f"bronze_{entity.name}s", batch_id)
+        loader.upsert_dimension(name, entity, f"bronze_{entity.name}s", batch_id)
+        loader.store.commit(batch_id)
+    return loader.store.read_snapshot(name, silver_schema(spark, entity))
+
+
 def load_batch_all_layers(spark: SparkSession, source_dir: str, batch_id: int | None = None) -> DataFrame:
     """Run one delivery (by default the last) through all layers after the earlier ones."""
     batches = delivered_batches(spark, source_dir)
@@ -290,14 +293,16 @@ def seed_silver_tables(spark: SparkSession, source_dir: str, root: str | None =
     first = batches[0]
     root = root or new_run_folder(spark, "seed")
     store = LayerStore(spark, root)
+    taken = [name for name in SILVER_DIMENSIONS if store.committed(name)]
+    if taken:
+        raise FileExistsError(f"already seeded or loaded: {', '.join(taken)}")
     out = None
     for name, entity in SILVER_DIMENSIONS.items():
         raw = read_extract(spark, source_dir, entity, first)
         bronze = deduplicate(valid_rows(raw, entity), entity)
         seeded = pick_per_batch(bronze, entity).drop("batch_id")
-        seeded.write.mode("errorifexists").parquet(store.snapshot_path(name, first))
-        store.stage(name, "snapshot", first, spark.read.parquet(store.snapshot_path(name, first)).count())
-        rows = spark.read.parquet(store.snapshot_path(name, first)).select(
+        store.write_snapshot(seeded, name, first)
+        rows = spark.read.parquet(store.written_path(name, first)).select(
             F.lit(entity.name).alias("entity"), F.col(entity.key).cast("bigint").alias("key"), "last_modified_on"
         )
         out = rows if out is None else out.unionByName(rows)
@@ -312,7 +317,12 @@ def register_tables(spark: SparkSession, store: LayerStore, database: str) -> di
     for name in LAYER_TABLES:
         qualified = f"{database}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{store.location(name)}'")
+        if store.batch_folders(name):
+            stored = read_layer_table(spark, store.root, name).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
+            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION '{store.table_path(name)}'")
+        else:
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{store.location(name)}'")
         names[name] = qualified
     refresh_tables(spark, store, names)
     return names
@@ -321,16 +331,15 @@ def register_tables(spark: SparkSession, store: LayerStore, database: str) -> di
 def refresh_tables(spark: SparkSession, store: LayerStore, names: dict[str, str]) -> None:
     """Bring registered names up to date after later batches.
 
-    Snapshot tables are repointed to their newest committed snapshot; partitioned tables
-    discover partitions appended since they were registered.  Cached file listings are
-    refreshed either way.
+    Snapshot tables are repointed to their newest committed snapshot; partitioned tables get the
+    committed folder of each batch and no other.  Cached file listings are refreshed either way.
     """
     for name, qualified in names.items():
-        location = store.location(name)
-        if location == store.table_path(name):
-            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-        else:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        for batch_id, folder in store.batch_folders(name).items():
+            spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
+            spark.sql(f"ALTER TABLE {qualified} PARTITION (batch_id={batch_id}) SET LOCATION '{folder}'")
+        if not store.batch_folders(name):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{store.location(name)}'")
         spark.sql(f"REFRESH TABLE {qualified}")
 
 

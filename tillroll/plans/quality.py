@@ -55,7 +55,8 @@ def write_quarantine(spark: SparkSession, source_dir: str, folder: str) -> dict[
     paths = {}
     for e in ALL_ENTITIES:
         path = os.path.join(folder, e.name)
-        rejected_rows(L.raw(e), e, L.cutoff).write.mode("overwrite").partitionBy("batch_id", RULE).parquet(path)
+        rejected_rows(L.raw(e), e, L.cutoff).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id", RULE).parquet(path)
         paths[e.name] = path
     return paths
 

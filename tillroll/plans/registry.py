@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tillroll.plans import approx, bronze, customers, gold, history, loader, models, quality, sales, steps
+from tillroll.streaming import jobs as streams
+
 
 JOBS = {
     "bronze_products": bronze.bronze_products,
@@ -113,4 +115,7 @@ JOBS = {
     "trim_spaces": steps.trim_spaces,
     "cast_price": steps.cast_price,
     "conform_types": steps.conform_types,
+    "stream_bronze_transactions": streams.stream_bronze_transactions,
+    "stream_daily_sales_windows": streams.stream_daily_sales_windows,
+    "stream_dimension_upserts": streams.stream_dimension_upserts,
 }

@@ -199,7 +199,8 @@ def store_daily_anomalies(spark: SparkSession, source_dir: str, sigmas: float =
     w = Window.partitionBy("store_id")
     stats = days.select(
         "store_id", "transaction_date", "day_amount",
-        F.avg("day_amount").over(w).alias("store_mean"),
+        # Exact, so that a store with the same amount every day stays at its mean.
+        (F.sum("day_exact").over(w) / F.count("*").over(w)).cast("double").alias("store_mean"),
         F.coalesce(F.stddev_pop("day_amount").over(w), F.lit(0.0)).alias("store_stddev"),
     )
     return stats.filter(F.col("day_amount") > F.col("store_mean") + F.lit(sigmas) * F.col("store_stddev"))

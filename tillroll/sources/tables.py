@@ -2,14 +2,14 @@
 
 Parquet has no transaction log, so three conventions make the pipeline safe to rerun:
 
-* **Batch partitions** (bronze tables, silver facts, quarantine).  A batch is written to its
-  own ``batch_id=<n>`` folder with overwrite, so a retry replaces only that batch.
-* **Snapshots** (silver dimensions, gold marts).  Each batch writes a complete new copy to
-  ``v=<n>``; the previous copy is never touched, so it stays readable if the write fails.
-* **Commit log.**  When a batch's writes have succeeded, one row per (table, batch) is
-  written to the log under that batch's own partition.  Readers take the newest logged
-  snapshot, so the folders of an interrupted batch are never read, and the highest logged
-  batch tells a restart where to resume.
+* **Batch partitions** (bronze tables, silver facts, quarantine) hold one batch each, and
+  **snapshots** (silver dimensions, gold marts) a complete new copy of the table.
+* **Every attempt gets a folder of its own.**  What an earlier attempt or batch wrote is never
+  touched, so it stays readable while a batch runs again, and if that fails.
+* **Commit log.**  When a batch's writes have succeeded, one row per (table, batch) is written to
+  the log, with the folder that holds it.  Readers see only folders that the log names, and the
+  highest logged batch tells a restart where to resume.  Of several commits of a batch the latest
+  counts.
 
 A table is never overwritten by a plan that reads it: snapshots go to a new folder.
 """
@@ -18,7 +18,10 @@ from __future__ import annotations
 
 import os
 import threading
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,10 +31,22 @@ LOG_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("batch_id", T.IntegerType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.LongType()),
     ]
 )
 
 
+def read_if_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The table at ``path``, empty if nothing was ever written there; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class OutOfOrderBatch(ValueError):
     """Raised when a batch older than the last applied one is offered."""
 
@@ -42,19 +57,21 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._entries: dict[tuple[str, int], tuple[str, int]] | None = None
-        self._pending: list[tuple[str, str, int, int]] = []
+        self._entries: dict[tuple[str, int], tuple[str, int, str]] | None = None
+        self._pending: list[tuple[str, str, int, int, str]] = []
         self._lock = threading.Lock()
 
     # -- paths -------------------------------------------------------------------------
     def table_path(self, name: str) -> str:
         return os.path.join(self.root, "tables", name)
 
-    def snapshot_path(self, name: str, batch_id: int) -> str:
-        return os.path.join(self.table_path(name), f"v={batch_id:06d}")
+    def attempt_path(self, name: str, batch_id: int) -> str:
+        """A new folder for one write of one batch."""
+        return os.path.join(self.table_path(name), f"batch_id={int(batch_id)}", f"attempt=a{uuid.uuid4().hex[:12]}")
 
-    def partition_path(self, name: str, batch_id: int) -> str:
-        return os.path.join(self.table_path(name), f"batch_id={batch_id}")
+    def written_path(self, name: str, batch_id: int) -> str:
+        """Where the latest finished write of a batch is."""
+        return self._known()[(name, int(batch_id))][2]
 
     @property
     def log_path(self) -> str:
@@ -62,41 +79,44 @@ class LayerStore:
 
     # -- commit log --------------------------------------------------------------------
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no entry yet
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_if_written(self.spark, LOG_SCHEMA, self.log_path)
 
-    def entries(self) -> dict[tuple[str, int], tuple[str, int]]:
-        """(table, batch) → (kind, rows), read from the log once and kept current by commits."""
+    def entries(self) -> dict[tuple[str, int], tuple[str, int, str]]:
+        """(table, batch) → (kind, rows, folder), read from the log once and kept current by commits."""
         if self._entries is None:
             self._entries = {
-                (r["table_name"], r["batch_id"]): (r["kind"], r["rows"]) for r in self.log().collect()
+                (r["table_name"], r["batch_id"]): (r["kind"], r["rows"], r["path"])
+                for r in sorted(self.log().collect(), key=lambda r: r["committed_at"])
             }
         return self._entries
 
-    def stage(self, name: str, kind: str, batch_id: int, rows: int) -> None:
+    def forget_unfinished(self) -> None:
+        """Drop what an interrupted run wrote but never committed."""
+        self._pending = []
+
+    def stage(self, name: str, kind: str, batch_id: int, rows: int, path: str) -> None:
         """Remember a finished table write until the batch is committed."""
         with self._lock:
             self._pending = [e for e in self._pending if (e[0], e[2]) != (name, int(batch_id))]
-            self._pending.append((name, kind, int(batch_id), int(rows)))
+            self._pending.append((name, kind, int(batch_id), int(rows), path))
 
     def commit(self, batch_id: int) -> None:
         """Log every staged write of ``batch_id`` in one small write."""
         staged = [e for e in self._pending if e[2] == batch_id]
         if not staged:
             return
-        entries = self.spark.createDataFrame(staged, LOG_SCHEMA)
-        path = os.path.join(self.log_path, f"batch_id={batch_id}")
-        entries.drop("batch_id").coalesce(1).write.mode("overwrite").parquet(path)
-        for name, kind, b, rows in staged:
-            self.entries()[(name, b)] = (kind, rows)
+        self.entries()
+        now = time.time_ns()
+        entries = self.spark.createDataFrame([(*e, now) for e in staged], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(self.log_path)
+        for name, kind, b, rows, path in staged:
+            self.entries()[(name, b)] = (kind, rows, path)
         self._pending = [e for e in self._pending if e[2] != batch_id]
 
-    def _known(self) -> dict[tuple[str, int], tuple[str, int]]:
+    def _known(self) -> dict[tuple[str, int], tuple[str, int, str]]:
         """Logged writes plus the finished, not yet logged writes of the running batch."""
         known = dict(self.entries())
-        known.update({(n, b): (k, r) for n, k, b, r in self._pending})
+        known.update({(n, b): (k, r, p) for n, k, b, r, p in self._pending})
         return known
 
     def committed(self, name: str) -> list[int]:
@@ -119,11 +139,11 @@ class LayerStore:
 
     # -- batch partitions ----------------------------------------------------------------
     def write_partition(self, df: DataFrame, name: str, batch_id: int) -> int:
-        """Replace one batch partition of ``name`` with ``df`` (its batch_id column dropped)."""
-        path = self.partition_path(name, batch_id)
-        df.drop("batch_id").write.mode("overwrite").parquet(path)
+        """Write ``df`` (its batch_id column dropped) as the batch's part of ``name``, from its commit on."""
+        path = self.attempt_path(name, batch_id)
+        df.drop("batch_id").write.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.stage(name, "partitioned", batch_id, rows)
+        self.stage(name, "partitioned", batch_id, rows, path)
         return rows
 
     def read_partitions(self, name: str, schema: T.StructType, below: int | None = None) -> DataFrame:
@@ -132,17 +152,17 @@ class LayerStore:
         if not batches:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).option("basePath", self.table_path(name)).parquet(
-            *[self.partition_path(name, b) for b in batches]
+            *[self.written_path(name, b) for b in batches]
         )
         return df.select(*schema.fieldNames())
 
     # -- snapshots ---------------------------------------------------------------------
     def write_snapshot(self, df: DataFrame, name: str, batch_id: int) -> int:
         """Write a complete new copy of ``name`` for ``batch_id``; earlier copies stay as they are."""
-        path = self.snapshot_path(name, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        path = self.attempt_path(name, batch_id)
+        df.write.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.stage(name, "snapshot", batch_id, rows)
+        self.stage(name, "snapshot", batch_id, rows, path)
         return rows
 
     def read_snapshot(self, name: str, schema: T.StructType, below: int | None = None) -> DataFrame:
@@ -150,7 +170,7 @@ class LayerStore:
         batches = [b for b in self.committed(name) if below is None or b < below]
         if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.snapshot_path(name, max(batches)))
+        return self.spark.read.schema(schema).parquet(self.written_path(name, max(batches)))
 
     def size(self, name: str, batch_id: int) -> int | None:
         """Rows of ``name`` as of ``batch_id``: the snapshot's, or the sum of its partitions."""
@@ -159,11 +179,15 @@ class LayerStore:
             return None
         if next(iter(found.values()))[0] == "snapshot":
             return found[max(found)][1]
-        return sum(rows for _, rows in found.values())
+        return sum(rows for _, rows, _ in found.values())
 
     def location(self, name: str) -> str:
         """Where a catalog name should point: the table folder or its newest snapshot."""
         found = {b: v for (t, b), v in self._known().items() if t == name}
         if found and next(iter(found.values()))[0] == "snapshot":
-            return self.snapshot_path(name, max(found))
+            return self.written_path(name, max(found))
         return self.table_path(name)
+
+    def batch_folders(self, name: str) -> dict[int, str]:
+        """Batch → committed folder of a partitioned table; empty for a table of snapshots."""
+        return {b: path for (t, b), (kind, _, path) in sorted(self.entries().items()) if t == name and kind == "partitioned"}

@@ -1,11 +1,12 @@
 """Streaming ingest of deliveries with exactly-once table writes.
 
-Each delivery lands in a folder as one Parquet file, and a file stream reads one file per
-trigger (``maxFilesPerTrigger=1``), oldest first.  Spark's checkpoint records which files
-were processed; the ``foreachBatch`` sink writes everything keyed by the delivery's
-``batch_id`` with overwrite, so a trigger replayed after a crash rewrites the same partitions
-instead of appending twice.  Each delivery reads only state committed by earlier deliveries,
-and a small log under the job's folder marks a delivery complete after all its writes.
+A delivery lands as any number of files, and a file stream tells which deliveries have new ones.
+The ``foreachBatch`` sink then reads each of these deliveries in full, so a delivery whose files
+arrive over several triggers ends up the same as one file.  Everything is written keyed by the
+delivery's ``batch_id`` with overwrite, so a trigger replayed after a crash rewrites the same
+partitions instead of appending twice.  Each delivery reads only state committed by earlier ones; if
+an earlier delivery gets another file, those after it are applied again, in order.  A small log
+under the job's folder marks a delivery complete after all its writes.
 
 Jobs:
 
@@ -15,7 +16,7 @@ Jobs:
   is the latest sale date emitted by earlier deliveries minus the allowed lateness; rows
   dated before it are dropped and counted.
 * ``DimensionStream`` cleanses each product, store or customer delivery and upserts it into
-  a new silver snapshot, skipping deliveries that were already applied.
+  a new silver snapshot.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tillroll.entities import DEFAULT_CUTOFF, TRANSACTIONS, Entity
 from tillroll.operators.cleanse import cleanse
 from tillroll.operators.upsert import upsert
 from tillroll.operators.versions import compared_columns, pick_per_batch
-from tillroll.sources.tables import LayerStore, OutOfOrderBatch
+from tillroll.sources.tables import LayerStore, OutOfOrderBatch, read_if_written
 
 WINDOW_SCHEMA = "transaction_date date, store_id bigint, units bigint, transactions bigint"
 PROGRESS_SCHEMA = T.StructType(
@@ -46,18 +47,23 @@ PROGRESS_SCHEMA = T.StructType(
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFrame:
-    """A stream of raw rows, one landed delivery file per trigger."""
-    return (
-        spark.readStream.schema(entity.raw_schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing_dir)
-        .select(*entity.raw_schema.fieldNames())
-    )
+    """A stream of the delivery numbers of newly landed rows."""
+    return spark.readStream.schema(entity.raw_schema).parquet(landing_dir).select("batch_id")
 
 
-def _batch_ids(df: DataFrame) -> list[int]:
-    """Deliveries present in one trigger (normally exactly one)."""
-    return sorted(r[0] for r in df.select("batch_id").distinct().collect() if r[0] is not None)
+def landed_delivery(spark: SparkSession, landing_dir: str, entity: Entity, batch_id: int) -> DataFrame:
+    """All rows of a delivery that have landed so far, in whatever files."""
+    rows = spark.read.schema(entity.raw_schema).parquet(landing_dir).select(*entity.raw_schema.fieldNames())
+    return rows.filter(F.col("batch_id") == batch_id)
+
+
+def _to_apply(arrived: DataFrame, done: list[int]) -> list[int]:
+    """Deliveries with new files and the applied ones after them, in order."""
+    new = {r[0] for r in arrived.select("batch_id").distinct().collect() if r[0] is not None}
+    missed = [b for b in new if done and b < max(done) and b not in done]
+    if missed:
+        raise OutOfOrderBatch(f"deliveries {sorted(missed)} arrived after delivery {max(done)}")
+    return sorted(new | {b for b in done if new and b > min(new)})
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -91,10 +97,7 @@ class TransactionStream:
 
     def progress(self) -> DataFrame:
         """One row per completed delivery: latest sale date, watermark, emitted and late rows."""
-        try:
-            return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._path("progress"))
-        except Exception:  # nothing completed yet
-            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
+        return read_if_written(self.spark, PROGRESS_SCHEMA, self._path("progress"))
 
     def completed(self) -> list[int]:
         return sorted(r[0] for r in self.progress().select("batch_id").collect())
@@ -163,12 +166,9 @@ class TransactionStream:
         )
         record.coalesce(1).write.mode("overwrite").parquet(self._path("progress", f"batch_id={batch_id}"))
 
-    def process(self, deliveries: DataFrame, epoch_id: int) -> None:
-        done = self.completed()
-        for b in _batch_ids(deliveries):
-            if done and b < max(done) and b not in done:
-                raise OutOfOrderBatch(f"delivery {b} arrived after delivery {max(done)}")
-            self.apply_delivery(deliveries.filter(F.col("batch_id") == b), b)
+    def process(self, arrived: DataFrame, epoch_id: int) -> None:
+        for b in _to_apply(arrived, self.completed()):
+            self.apply_delivery(landed_delivery(self.spark, self.landing_dir, TRANSACTIONS, b), b)
 
     def run(self) -> None:
         """Process every landed delivery not yet processed, then stop."""
@@ -193,15 +193,10 @@ class DimensionStream:
         bronze = cleanse(spark.createDataFrame([], entity.raw_schema), entity)
         self.schema = T.StructType([f for f in bronze.schema.fields if f.name != "batch_id"])
 
-    def process(self, deliveries: DataFrame, epoch_id: int) -> None:
+    def process(self, arrived: DataFrame, epoch_id: int) -> None:
         e = self.entity
-        for b in _batch_ids(deliveries):
-            done = self.store.committed(self.name)
-            if b in done:
-                continue  # replayed trigger: this delivery is already applied
-            if done and b < max(done):
-                raise OutOfOrderBatch(f"{self.name}: delivery {b} arrived after delivery {max(done)}")
-            raw = deliveries.filter(F.col("batch_id") == b)
+        for b in _to_apply(arrived, self.store.committed(self.name)):
+            raw = landed_delivery(self.spark, self.landing_dir, e, b)
             source = pick_per_batch(cleanse(raw, e), e).drop("batch_id")
             target = self.store.read_snapshot(self.name, self.schema, below=b)
             merged = upsert(target, source, e.key, [*e.attributes, "last_modified_on"], compared_columns(e))

@@ -1,8 +1,7 @@
-"""Stage the stacked raw extracts as deliveries that land one at a time.
+"""Streaming jobs over extracts that hold all deliveries so far.
 
-The raw tables hold all deliveries in one file.  The streaming jobs expect each delivery to
-arrive as its own file, so these helpers copy one delivery at a time into a landing folder
-and run the job after each arrival (each run is a restart from the checkpoint).
+Each delivery is copied to a landing folder, as many files as Spark writes, and the stream runs
+after each arrival; each run is a restart from the checkpoint.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from tillroll.streaming.ingest import DimensionStream, TransactionStream
 
 def land_delivery(spark: SparkSession, source_dir: str, entity: Entity, landing: str, batch_id: int) -> None:
     raw = read_extract(spark, source_dir, entity).filter(F.col("batch_id") == batch_id)
-    raw.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"delivery={batch_id:06d}"))
+    raw.write.mode("overwrite").parquet(os.path.join(landing, f"delivery={batch_id:06d}"))
 
 
 def run_transaction_stream(spark: SparkSession, source_dir: str) -> TransactionStream:
@@ -35,14 +34,17 @@ def run_transaction_stream(spark: SparkSession, source_dir: str) -> TransactionS
 
 
 def stream_bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales emitted by the stream, each id once."""
     return run_transaction_stream(spark, source_dir).emitted()
 
 
 def stream_daily_sales_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and transactions per store and day, late rows aside."""
     return run_transaction_stream(spark, source_dir).windows()
 
 
 def stream_dimension_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys and change times of the dimensions that the streams keep."""
     root = new_run_folder(spark, "stream-dimensions")
     out = None
     for name, entity in (("silver_products", PRODUCTS), ("silver_stores", STORES), ("silver_customers", CUSTOMERS)):
