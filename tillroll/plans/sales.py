@@ -199,11 +199,14 @@ def store_daily_anomalies(spark: SparkSession, source_dir: str, sigmas: float =
     w = Window.partitionBy("store_id")
     stats = days.select(
         "store_id", "transaction_date", "day_amount",
-        # Exact, so that a store with the same amount every day stays at its mean.
-        (F.sum("day_exact").over(w) / F.count("*").over(w)).cast("double").alias("store_mean"),
+        (_dbl(F.sum("day_exact").over(w)) / F.count("*").over(w)).alias("store_mean"),
         F.coalesce(F.stddev_pop("day_amount").over(w), F.lit(0.0)).alias("store_stddev"),
+        # Exact, so that rounding never lifts a store's usual amount above its mean.
+        (F.col("day_exact") * F.count("*").over(w) > F.sum("day_exact").over(w)).alias("_above"),
     )
-    return stats.filter(F.col("day_amount") > F.col("store_mean") + F.lit(sigmas) * F.col("store_stddev"))
+    return stats.filter(
+        F.col("_above") & (F.col("day_amount") > F.col("store_mean") + F.lit(sigmas) * F.col("store_stddev"))
+    ).drop("_above")
 
 
 def store_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
