@@ -92,7 +92,7 @@ def queue(
     passes = F.greatest(F.lit(1), F.least(F.lit(max_passes), F.floor(F.try_divide("target", "source_size")) + 1)).cast("int")
     copies = queued.withColumn("pass", F.explode(F.sequence(F.lit(1), F.coalesce(passes, F.lit(1))))).withColumn(
         "finish", F.coalesce(F.try_divide((F.col("pass") - 1) * F.col("source_size") + F.col("sent"), F.col("target")), F.lit(0.0))
-    ).withColumn("slice", F.least(F.floor(F.col("finish") * cells), F.lit(2 * cells)))
+    ).withColumn("slice", F.floor(F.col("finish") * cells))
     budget = targets.agg(F.sum("source_size")).first()[0] or 0
     return _running(copies, [], "slice", ["finish", "key", "pass", "order", "row"], "size", "ends_at").select(
         "row", "id", "source", "size", "source_size", "target", "pass", "finish", "ends_at",
