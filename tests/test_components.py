@@ -64,15 +64,13 @@ def test_chain_links_transitively(spark):
 
 
 def test_fuzzy_groups_match_union_find(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    from tillroll.plans.customers import fuzzy_customer_matching, fuzzy_keys
+    from tillroll.plans.customers import fuzzy_customer_matching, similar_customers
 
     customers = Layers(spark, odd_dir).silver_customers
-    links = fuzzy_keys(customers).groupBy("customer_id").agg(F.collect_list("key").alias("keys")).collect()
-    everyone = [r[0] for r in customers.select("customer_id").collect()]
-    keyed = {r[0]: r[1] for r in links}
-    expected = {c: v for c, v in _union_find([(c, keyed.get(c, [])) for c in everyone]).items() if v[1] >= 2}
+    keyed = {r[0]: [r[0]] for r in customers.select("customer_id").collect()}
+    for customer, likely in similar_customers(customers).collect():
+        keyed[customer].append(likely)
+    expected = {c: v for c, v in _union_find(list(keyed.items())).items() if v[1] >= 2}
     got = {r["customer_id"]: (r["match_group"], r["group_size"]) for r in fuzzy_customer_matching(spark, odd_dir).collect()}
     assert got == expected
 

@@ -1,4 +1,4 @@
-"""Learned reports: held-out accuracy, nearest-centre assignment and a brute-force forecast."""
+"""Learned reports: held-out accuracy, planted cases and a brute-force forecast."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ import os
 import numpy as np
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tillroll.plans import models
-from tillroll.plans.customers import customer_values
+from tillroll.plans.customers import likely_duplicates
 from tillroll.plans.layers import Layers
 
 
@@ -35,19 +34,27 @@ def test_category_suggestions_cover_unknown_products(spark, data_root):
 def test_churn_model_held_out_auc(spark, data_root):
     L = Layers(spark, os.path.join(data_root, "sf0.01"))
     sales = L.matched_sales(exact_amount=True)
-    data = models.churn_training_set(sales, L.silver_customers, "2026-04-19", "2026-06-18")
+    data = models.churn_training_set(sales, "2026-04-19", "2026-06-18")
     train, test = data.randomSplit([0.7, 0.3], seed=3)
     auc = BinaryClassificationEvaluator().evaluate(models.churn_model(train).transform(test))
     assert auc >= 0.65
 
 
-def test_kmeans_assigns_nearest_centre(spark, small_dir):
-    rows, model = models.segment_customers(customer_values(Layers(spark, small_dir)), k=4)
-    centres = np.array(model.stages[-1].clusterCenters())
-    pdf = rows.select("segment", vector_to_array("features").alias("f")).toPandas()
-    feats = np.stack(pdf.f.to_numpy())
-    nearest = np.argmin(((feats[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
-    assert (nearest == pdf.segment.to_numpy()).all()
+def test_customers_without_purchases_are_scored_apart(spark, small_dir):
+    got = models.customer_churn_prediction(spark, small_dir).toPandas()
+    assert len(got) == Layers(spark, small_dir).silver_customers.count()
+    never = got[got.frequency.isna()]
+    assert never.recency_days.isna().all() and never.churn_probability.nunique() <= 1
+    assert got.churn_probability.dropna().between(0, 1).all()
+
+
+def test_kmeans_finds_planted_segments(spark):
+    # Made-up customers of three kinds: frequent, occasional and lost ones.
+    kinds = [(2, 80, 9000), (40, 8, 400), (600, 1, 15)]
+    rows = [(i, kinds[i % 3][0] + i % 2, kinds[i % 3][1] + i % 2, kinds[i % 3][2] + i) for i in range(90)]
+    values = spark.createDataFrame(rows, "customer_id long, recency_days int, frequency long, monetary_exact long")
+    got = {r["customer_id"]: r["segment"] for r in models.segment_customers(values, k=3)[0].collect()}
+    assert len({(i % 3, segment) for i, segment in got.items()}) == 3 == len(set(got.values()))
 
 
 def test_forecast_matches_brute_force(spark, small_dir):
@@ -67,19 +74,32 @@ def test_forecast_matches_brute_force(spark, small_dir):
         assert np.allclose(found[key].forecast_units, v)
 
 
-def test_recommendations_match_brute_force(spark, odd_dir):
-    sales = Layers(spark, odd_dir).matched_sales().select("customer_id", "product_id", "category", "quantity").toPandas()
-    got = models.recommend_from_favourite_category(Layers(spark, odd_dir).matched_sales(), k=3).toPandas()
-    units = sales.groupby(["customer_id", "category"]).quantity.sum().reset_index()
-    units = units.sort_values(["customer_id", "quantity", "category"], ascending=[True, False, True])
-    favourite = units.groupby("customer_id").head(1).set_index("customer_id").category
-    pairs = sales[["customer_id", "product_id", "category"]].drop_duplicates()
-    buyers = pairs.groupby(["category", "product_id"]).size().rename("buyers").reset_index()
-    owned = pairs.groupby("customer_id").product_id.apply(set)
-    expected = {}
-    for cid, cat in favourite.items():
-        pool = buyers[buyers.category == cat].sort_values(["buyers", "product_id"], ascending=[False, True])
-        picks = [p for p in pool.product_id if p not in owned[cid]][:3]
-        for i, p in enumerate(picks):
-            expected[(cid, i + 1)] = p
-    assert {(r.customer_id, r.rank): r.product_id for r in got.itertuples()} == expected
+def test_recommendations_fill_up_with_products_not_bought(spark, odd_dir):
+    sales = Layers(spark, odd_dir).matched_sales()
+    got = models.recommend_products(sales, k=3).toPandas()
+    owned = sales.select("customer_id", "product_id").distinct().toPandas().groupby("customer_id").product_id.apply(set)
+    products = set().union(*owned)
+    found = got.groupby("customer_id").product_id.apply(list)
+    for customer, own in owned.items():
+        picks = found.get(customer, [])
+        assert len(set(picks)) == len(picks) == min(3, len(products - own)) and own.isdisjoint(picks)
+
+
+def test_recommendations_follow_similar_buyers(spark):
+    # Made-up sales in one category: even customers buy products 0 to 7, odd ones 8 to 15, each all but one.
+    rows = [(c, 8 * (c % 2) + p, "x", 1) for c in range(64) for p in range(8) if p != c // 2 % 8]
+    got = models.recommend_products(spark.createDataFrame(rows, "customer_id long, product_id long, category string, quantity int"), k=1)
+    assert {r["customer_id"]: r["product_id"] for r in got.collect()} == {c: 8 * (c % 2) + c // 2 % 8 for c in range(64)}
+
+
+def test_similar_customers_are_found_despite_typos(spark):
+    # Made-up customers: 1 to 5 are one person, 6 shares a phone with them, 7 and 8 only a name or an end of an e-mail.
+    rows = [
+        (1, "Anna", "Schmidt", "anna.schmidt@example.com", "555-010-2030"), (2, "Anna", "Schmitt", "anna.schmdit@example.com", None),
+        (3, "Ana", "Schmidt", None, "(555) 010 2031"), (4, "Anna", "Schmidt", "ana.schmidt@example.com", None),
+        (5, "Nana", "Schmidt", "anna.schmidt@example.com", None), (6, "Peter", "Lang", None, "555-010-2030"),
+        (7, "Anna", "Schmidt", "other@example.com", "1112223333"), (8, "Maria", "Lopez", "lopez.schmidt@example.com", None),
+        (9, None, None, None, None), (10, "", "", "", ""),
+    ]
+    table = spark.createDataFrame(rows, "customer_id long, first_name string, last_name string, email string, phone string")
+    assert {(r["customer_id"], r["match_group"]) for r in likely_duplicates(table).collect()} == {(i, 1) for i in range(1, 6)}

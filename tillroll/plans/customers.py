@@ -249,28 +249,47 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity_clusters(layers_for(spark, source_dir).silver_customers)
 
 
-def fuzzy_keys(customers: DataFrame) -> DataFrame:
-    """(customer_id, key) links for likely-duplicate matching.
+def _contact_details(customers: DataFrame) -> DataFrame:
+    """Names, e-mails and phones of customers in the form in which they are compared."""
+    email = F.lower(F.col("email"))
+    return customers.select(
+        "customer_id",
+        F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name"),
+        F.concat_ws("|", F.soundex("first_name"), F.soundex("last_name")).alias("sound"),
+        F.regexp_replace(F.substring_index(email, "@", 1), r"[^\p{L}\p{N}]", "").alias("mailbox"),
+        F.regexp_replace(email, r"[^\p{L}\p{N}]", "").alias("mail"),
+        normalised_phone(F.col("phone")).alias("phone"),
+    )
+
 
-    A key combines the phonetic codes (Soundex) of first and last name with either the e-mail
-    reduced to its letters and digits or the phone's last ten digits, so spellings that differ
-    in case, spaces, punctuation or phone format still meet.
+def similar_customers(customers: DataFrame) -> DataFrame:
+    """Links (customer_id, likely) between customers with similar names and contact details.
+
+    Names are similar if they sound alike or differ in two letters, e-mails if they differ in two
+    letters and phones in one digit.  Candidates share an e-mail, a phone, or how their names sound and
+    one end of an e-mail or phone, which a typo at the other end leaves alone.  Each is compared with
+    the lowest id of those it shares this with, so a common value costs no more than its rows.
     """
-    names = F.concat_ws("|", F.soundex(F.col("first_name")), F.soundex(F.col("last_name")))
-    email = F.regexp_replace(F.lower(F.col("email")), r"[^\p{L}\p{N}]", "")
-    phone = normalised_phone(F.col("phone"))
+    ends = lambda c, n: [F.when(F.length(c) >= n, end(c, F.lit(n))) for end in (F.left, F.right)]
+    shared = [*ends(F.col("mailbox"), 4), *ends(F.col("phone"), 5)]
     keys = F.array(
-        F.when(email != "", F.concat_ws("|", F.lit("e"), names, email)),
-        F.when(phone.isNotNull(), F.concat_ws("|", F.lit("p"), names, phone)),
+        F.when(F.col("mail") != "", F.concat(F.lit("mail|"), "mail")), F.concat(F.lit("phone|"), "phone"),
+        *[F.concat(F.lit(f"{i}|"), "sound", F.lit("|"), part) for i, part in enumerate(shared)],
     )
-    return customers.select("customer_id", F.explode(keys).alias("key")).filter(F.col("key").isNotNull())
+    keyed = _contact_details(customers).withColumn("key", F.explode(keys)).filter("key is not null")
+    compared = ["name", "sound", "mail", "phone"]
+    first = keyed.groupBy("key").agg(F.min(F.struct("customer_id", *compared)).alias("other"))
+    near = lambda c, most: F.coalesce(F.levenshtein(F.col(c), F.col(f"other.{c}"), most) >= 0, F.lit(False))
+    alike = (F.col("sound") == F.col("other.sound")) | near("name", 2)
+    reached = ((F.col("mail") != "") & near("mail", 2)) | near("phone", 1)
+    return keyed.join(first, "key").filter(alike & reached).select("customer_id", F.col("other.customer_id").alias("likely"))
 
 
 def likely_duplicates(customers: DataFrame) -> DataFrame:
-    """Groups of two or more customers linked, transitively, through a shared fuzzy key."""
-    from tillroll.operators.components import connected_components
+    """Groups of two or more customers linked, transitively, by similar names and contact details."""
+    from tillroll.operators.components import linked_components
 
-    comps = connected_components(fuzzy_keys(customers), "customer_id", "key")
+    comps = linked_components(similar_customers(customers)).withColumnRenamed("entity", "customer_id")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     grouped = comps.join(sizes.filter(F.col("group_size") >= 2), "component")
     details = customers.select("customer_id", "first_name", "last_name", "email", "phone")
