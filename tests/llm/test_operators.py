@@ -58,12 +58,13 @@ def test_exact_duplicates(spark, docs):
     assert kept.columns == docs.columns and kept.filter("doc_id is not null").count() == len(groups)
 
 
-def test_near_duplicates(docs, texts):
-    def shingles(text):
-        w = lower(text).replace("\n", " ").split(" ")
-        w = [x for x in w if x]
-        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+def shingles(text):
+    w = lower(text).replace("\n", " ").split(" ")
+    w = [x for x in w if x]
+    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
 
+def test_near_duplicates(docs, texts):
     sets, parent = [shingles(t) for t in texts], list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
@@ -74,6 +75,19 @@ def test_near_duplicates(docs, texts):
     assert got == {i: (len(s), p, i == p) for i, (s, p) in enumerate(zip(sets, parent))}
 
 
+def test_near_duplicates_of_few_words(spark):
+    """Texts of 7 to 12 words beside the same with words added or left out at either end."""
+    rows = []
+    for group in range(200):
+        w = words(12, group, "abcdefghijklmnop").split()
+        n = 7 + group % 6
+        rows += [(2 * group, " ".join(w[:n])), (2 * group + 1, " ".join(w[: n + 1] if group % 4 else w[1:n]))]
+    sets = [shingles(t) for _, t in rows]
+    expected = {i: i - i % 2 if 100 * len(sets[i] & sets[i ^ 1]) >= 75 * len(sets[i] | sets[i ^ 1]) else i for i, _ in rows}
+    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_repeated_passages(docs, monkeypatch):
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))

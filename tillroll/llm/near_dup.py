@@ -3,6 +3,9 @@
 A document's set holds its distinct runs of five words, lower-cased in A-Z, each under one 64-bit
 hash.  Its sketch is the k smallest hashes.  Inverted lists are kept of three retained values that
 follow each other, which two similar documents share many times and a common passage rarely gives.
+Differing members can part the common ones of two short sets, so documents with up to ``SHORT``
+shingles are also listed under single values: the smallest ones, as many as it takes for two similar
+sets to have one in common.
 
 * In a list of up to ``PAIRED`` documents each is a candidate with each.
 * In a longer list all are candidates with its two most typical documents: the one whose runs are
@@ -37,6 +40,8 @@ SHINGLE_WORDS, PER_CENT = 5, 75
 SKETCH, RUN, PAIRED = 64, 3, 48
 #: Estimated shares that are this far below the threshold, over five standard errors, rule a pair out.
 MARGIN = 0.28
+#: With more members in their union, two sets that share 75 % always have ``RUN`` common ones in a row.
+SHORT = 8
 SLICE_BYTES = 2 << 20
 
 _random = np.random.default_rng(5)
@@ -114,9 +119,12 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents that share a run of retained values."""
+    """Distinct pairs (a, b) of documents that share a list."""
     run = lambda i: F.xxhash64(F.slice("sketch", i, RUN))
     keys = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("sketch") - RUN + 1)), run)
+    smallest = F.slice("sketch", 1, F.floor(F.size("sketch") * (100 - PER_CENT) / 100).cast("int") + 1)
+    alone = F.transform(smallest, lambda value: F.xxhash64(F.array(value)))
+    keys = F.when(F.size("sketch") <= SHORT, F.array_union(keys, alone)).otherwise(keys)
     postings = sketched.select("id", "n_shingles", F.explode(keys).alias("key")).repartition("key")
     shared = postings.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
     lists = checkpointed(postings.join(shared, "key"))
