@@ -88,6 +88,18 @@ def test_near_duplicates_of_few_words(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
 
 
+def test_near_duplicates_around_one_template(spark):
+    """Made-up letters: all share a text, and only two of each four share enough besides to be similar."""
+    template = words(300, 1)
+    rows = [(i, f"{template} {words(24, 1000 + i // 2) if i % 4 < 2 else words(24, 5000 + i)} {words(44, 9000 + i)}") for i in range(600)]
+    sets = [shingles(t) for _, t in rows]
+    expected = {i: i - i % 2 if i % 4 < 2 else i for i, _ in rows}
+    for a, b in ((0, 1), (0, 2), (2, 3), (1, 4)):
+        assert (100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) == (expected[a] == expected[b])
+    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_repeated_passages(docs, monkeypatch):
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))

@@ -11,6 +11,9 @@ sets to have one in common.
 * In a longer list all are candidates with its two most typical documents: the one whose runs are
   the most common on average, and the shortest of those with the least of their own.  Copies that were changed independently, or texts around one passage, are
   nearer to them than to each other; copies that share a change meet in shorter lists.
+* Members of a longer list that are in different groups after that can still be similar, as where
+  many letters follow one template.  They are compared if they share one of their rarest shingles:
+  two similar sets, each sorted from its rarest member on, have a common one near the start.
 
 The sketch of the union estimates the similarity of each candidate pair; pairs well below the
 threshold go.  The others are compared on their full sets, and what passes is linked.  Documents
@@ -42,6 +45,8 @@ SKETCH, RUN, PAIRED = 64, 3, 48
 MARGIN = 0.28
 #: With more members in their union, two sets that share 75 % always have ``RUN`` common ones in a row.
 SHORT = 8
+#: One in ``SAMPLED`` documents shows which shingles are common; so many of them are put in order.
+SAMPLED, ORDERED = 8, 200_000
 SLICE_BYTES = 2 << 20
 
 _random = np.random.default_rng(5)
@@ -118,8 +123,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     })
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents that share a list."""
+def shared_lists(sketched: DataFrame) -> DataFrame:
+    """``key, id, n_shingles, length`` of all lists with several documents."""
     run = lambda i: F.xxhash64(F.slice("sketch", i, RUN))
     keys = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("sketch") - RUN + 1)), run)
     smallest = F.slice("sketch", 1, F.floor(F.size("sketch") * (100 - PER_CENT) / 100).cast("int") + 1)
@@ -127,7 +132,11 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     keys = F.when(F.size("sketch") <= SHORT, F.array_union(keys, alone)).otherwise(keys)
     postings = sketched.select("id", "n_shingles", F.explode(keys).alias("key")).repartition("key")
     shared = postings.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
-    lists = checkpointed(postings.join(shared, "key"))
+    return checkpointed(postings.join(shared, "key"))
+
+
+def candidate_pairs(lists: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of documents that share a short list, or a long one with a typical document."""
     short = lists.filter(F.col("length") <= PAIRED).select("key", "id")
     pairs = short.select("key", F.col("id").alias("a")).join(short.select("key", F.col("id").alias("b")), "key").filter("a < b")
     is_long = F.col("length") > PAIRED
@@ -143,6 +152,62 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(stars.filter("a < b")).distinct()
 
 
+def members_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """``id, component`` of the documents in long lists that hold several components."""
+    own = F.coalesce("component", "id").alias("component")
+    by_id = lists.filter(F.col("length") > PAIRED).groupBy("id").agg(F.collect_list("key").alias("keys"))
+    long = by_id.join(components.withColumnRenamed("entity", "id"), "id", "left").select(F.explode("keys").alias("key"), "id", own)
+    mixed = long.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    return checkpointed(long.join(mixed, "key", "left_semi").select("id", "component").distinct())
+
+
+def common_values(sets: DataFrame) -> np.ndarray:
+    """Shingles of several components in many documents, from the rarest to the most common.
+
+    They are counted in some of the documents only, as they merely set an order.
+    """
+    some = sets.filter(F.xxhash64("id") % SAMPLED == 0).select("component", F.explode("shingles").alias("value"))
+    counts = some.groupBy("value").agg(F.count("*").alias("places"), F.min("component").alias("least"), F.max("component").alias("most"))
+    common = counts.filter((F.col("places") > PAIRED // SAMPLED) & (F.col("least") < F.col("most")))
+    rows = common.orderBy(F.desc("places"), "value").limit(ORDERED).select("value").collect()
+    return np.array([r["value"] for r in reversed(rows)], np.int64).view(np.uint64)
+
+
+def pairs_by_rare_members(docs: DataFrame, apart: DataFrame, per_cent: int = PER_CENT) -> DataFrame:
+    """Distinct pairs (a, b) from different components that can share ``per_cent`` of their union.
+
+    ``apart`` has the ``id`` and ``component`` of the documents to compare.  Of two similar sets in
+    one order, the first common member has at least as many members from there on, in both, as they
+    must have in common.  This holds for any order; with common shingles last, few sets meet.
+    """
+    apart = sent_if_small(apart)
+    texts = docs.join(apart.select("id"), "id", "left_semi")
+    common = common_values(_per_text(texts, "shingles array<long>", lambda sets: {"shingles": _lists(sets)}).join(apart, "id"))
+    by_value = np.argsort(common)
+    ordered = np.append(common[by_value], np.uint64(0))
+
+    def rarest(values: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(ordered[:-1], values)
+        rank = np.where((ordered[at] == values) & (at < len(by_value)), np.append(by_value, 0)[at], -1)
+        return values[np.argsort(rank, kind="stable")[: len(values) * (100 - per_cent) // 100 + 1]]
+
+    starts = _per_text(texts, "n long, rarest array<long>", lambda sets: {
+        "n": pa.array(map(len, sets), pa.int64()), "rarest": _lists([rarest(s) for s in sets])})
+    placed = checkpointed(starts.join(apart, "id").select("id", "component", "n", F.posexplode("rarest").alias("at", "value")).select(
+        "id", "component", "n", (F.col("n") - F.col("at")).alias("rest"), "value"))
+    shared = placed.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.mode("component").alias("main")).filter(
+        "least < most").select("value", "main")
+    placed = checkpointed(placed.join(shared, "value").withColumn("minor", F.col("component") != F.col("main")).drop("main"))
+    # Documents of a value's largest component meet those of the others only, never each other.
+    smaller = placed.filter(F.col("rest") * (100 + per_cent) >= F.col("n") * 2 * per_cent).withColumn("meets_minor", ~F.col("minor"))
+    larger = placed.withColumn("meets_minor", F.explode(F.when(F.col("minor"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    x, y = smaller.alias("x"), larger.alias("y")
+    return x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.meets_minor") == F.col("y.meets_minor"))
+        & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & (F.col("x.component") != F.col("y.component"))
+        & (F.least("x.rest", "y.rest") * (100 + per_cent) >= (F.col("x.n") + F.col("y.n")) * per_cent)
+    ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def estimated_share(a: Column, b: Column) -> Column:
     """The share of common members among the smallest of the union."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
@@ -156,9 +221,9 @@ def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def similar_pairs(docs: DataFrame, sketched: DataFrame, per_cent: int = PER_CENT) -> DataFrame:
-    """Candidate pairs whose full sets share ``per_cent`` of their union."""
-    likely = checkpointed(_beside(candidate_pairs(sketched), sketched, "sketch").filter(
+def similar_pairs(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, per_cent: int = PER_CENT) -> DataFrame:
+    """Those of ``pairs`` whose full sets share ``per_cent`` of their union."""
+    likely = checkpointed(_beside(pairs, sketched, "sketch").filter(
         estimated_share(F.col("of_a"), F.col("of_b")) >= per_cent / 100 - MARGIN).select("a", "b"))
     ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     texts = docs.join(sent_if_small(ids), "id", "left_semi")
@@ -168,6 +233,17 @@ def similar_pairs(docs: DataFrame, sketched: DataFrame, per_cent: int = PER_CENT
         100 * common >= per_cent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def similar_groups(docs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``entity, component`` of the documents that are linked with others."""
+    lists = shared_lists(sketched)
+    components = checkpointed(linked_components(similar_pairs(docs, sketched, candidate_pairs(lists))))
+    apart = members_apart(lists, components)
+    if apart.isEmpty():
+        return components
+    more = checkpointed(similar_pairs(docs, sketched, pairs_by_rare_members(docs, apart)))
+    return components if more.isEmpty() else linked_components(components.toDF("a", "b").unionByName(more))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, ``n_shingles``, ``component_id`` (its smallest id) and ``kept``."""
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
@@ -175,7 +251,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linkable = found.filter("id is not null and n_shingles > 0")
     firsts = linkable.groupBy("same").agg(F.min("id").alias("first"))
     single = linkable.join(firsts.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
-    components = linked_components(similar_pairs(rows, single))
+    components = similar_groups(rows, single)
     grouped = firsts.join(components, F.col("first") == F.col("entity"), "left").select(
         "same", F.coalesce("component", "first").alias("component"))
     return found.drop("sketch").join(grouped, "same", "left").select(
