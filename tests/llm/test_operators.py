@@ -115,6 +115,13 @@ def test_repeated_passages(docs, monkeypatch):
         assert Counter((r["doc_id"], bytes(r["kept"])) for r in suffix_dup.remove_repeats(docs).collect()) == expected
 
 
+def test_anchors_in_texts_longer_than_their_places_count(monkeypatch):
+    made = [words(3000, 8).encode(), words(500, 9).encode()]
+    expected = suffix_dup.stretches(made)
+    monkeypatch.setattr(suffix_dup, "PLACE_BITS", 9)
+    assert all((a == b).all() for a, b in zip(suffix_dup.stretches(made), expected, strict=True))
+
+
 def test_token_counts_and_byte_level_round_trip(docs):
     import tiktoken
     from sentencepiece import SentencePieceProcessor

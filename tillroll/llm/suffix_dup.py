@@ -35,6 +35,8 @@ from tillroll.session import checkpointed, new_run_folder
 SPAN, ANCHOR = 200, 50
 SLICE_BYTES, SHARD_BYTES = 2 << 20, 2 << 20
 CROWDED = 20_000
+#: Bits of a hash that give way to its place while the least is sought.
+PLACE_BITS = 24
 #: Stretches or runs, of some 20 bytes, that may go to every executor; with more, texts are
 #: shuffled to them.
 BROADCAST_ITEMS = 2_500_000
@@ -73,6 +75,18 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], np.minimum.accumulate(blocks, axis=1).reshape(-1)[width - 1 : width - 1 + n])
 
 
+def anchor_places(anchors: np.ndarray) -> np.ndarray:
+    """Where the least hash of each span stands, the first of equal ones."""
+    width, mask = SPAN - ANCHOR + 1, np.uint64((1 << PLACE_BITS) - 1)
+    # Places count from the start of a window, so that they fit their bits in texts of any length.
+    step, found = (1 << PLACE_BITS) - width + 1, []
+    for start in range(0, len(anchors) - width + 1, step):
+        part = anchors[start : start + step + width - 1]
+        least = sliding_least(part & ~mask | np.arange(len(part)).astype(np.uint64), width)
+        found.append((least & mask).astype(np.int64) + start)
+    return np.concatenate(found)
+
+
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Text number, first and last span start, anchor and hash of the bytes of each stretch."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -82,9 +96,7 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         return none, none, none, none, none
     hashes, at = Hashes(data), np.arange(len(data) - ANCHOR + 1)
     anchors = hashes.of(at, at + ANCHOR)
-    # Low bits hold the place, so that the first of equal hashes wins.
-    least = sliding_least(anchors & ~np.uint64((1 << 24) - 1) | at.astype(np.uint64), SPAN - ANCHOR + 1)
-    place = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
+    place = anchor_places(anchors)
     text = np.repeat(np.arange(len(texts)), np.diff(limits))[: len(place)]
     inside = np.arange(len(place)) + SPAN <= limits[text + 1]
     first = inside & np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])])
