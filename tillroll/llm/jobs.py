@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, exact_dup, html_text, mixing, near_dup, suffix_dup, token_counts, topk_search, toxicity
+from tillroll.llm import byte_bpe, exact_dup, html_text, infilling, mixing, near_dup, suffix_dup, token_counts, topk_search, toxicity, url_filter
+
+#: Hosts and beginnings of paths that are allowed or blocked.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -76,3 +79,15 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("runs").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judge_page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed or blocked."""
+    return url_filter.judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def arrange_for_infilling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with hashes of the output and of the text rebuilt from it."""
+    made = infilling.for_infilling(_table(spark, source_dir, "documents"), restored=True)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
