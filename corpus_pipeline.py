@@ -42,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks, keep=("lang", "source", "text")), ranks)
-    return decoded.select(
+    return byte_bpe.encode(docs, ranks, decoded=True, keep=("lang", "source", "text")).select(
         "doc_id", "row.lang", "row.source", "ids", F.size("ids").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")).alias("decodes"))
 

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.batches import slices_by_bytes
 
@@ -33,8 +34,8 @@ from tillroll.llm.batches import slices_by_bytes
 #: most one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 4 << 20
-#: Parts whose ids a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 500_000
+#: Bytes of parts with their ids that a task remembers before it starts afresh, and what each part takes besides.
+REMEMBERED, EACH = 64 << 20, 200
 #: Unicode's white space, as the split pattern understands it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACE_SET = frozenset(re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001)))))
@@ -86,12 +87,12 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(t) for t in vocabulary]
-        self.remembered, self.known = remembered, {}
+        self.remembered, self.known, self.held = remembered, {}, 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         parts = [_PART.findall(t) for t in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
+        if self.held > self.remembered:
+            self.known, self.held = {}, 0
         ids = [[*map(self.known.get, p)] for p in parts]
         self.learn({x for p, i in zip(parts, ids) if None in i for x, y in zip(p, i) if y is None})
         return [
@@ -100,6 +101,7 @@ class Encoder:
         ]
 
     def learn(self, new: set[str]) -> None:
+        self.held += EACH * len(new) + 2 * sum(map(len, new))
         # Those from white space to another character stand side by side in one text: a call for
         # each would take longer than the merging itself.
         joined = [p for p in new if p[0] in _SPACE_SET and p[-1] not in _SPACE_SET]
@@ -114,6 +116,18 @@ class Encoder:
             self.known.update((p, raw[i:j]) for p, i, j in zip(some, [0, *ends], ends))
 
 
+def byte_strings(names: dict[int, str]) -> list[bytes]:
+    """The bytes of each id, from its name in printable characters."""
+    table, chars = [b""] * (max(names) + 1), {c: b for b, c in enumerate(byte_characters())}
+    for i, name in names.items():
+        table[i] = bytes(chars[c] for c in name)
+    return table
+
+
+def joined_bytes(ids: np.ndarray, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
+
+
 def character_ends(text: str, ids: np.ndarray, id_bytes: np.ndarray) -> np.ndarray:
     """For each token, how many characters of the text have begun by its end."""
     begins = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
@@ -127,17 +141,19 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def encode(
     docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
-    pattern: str = SPLIT_PATTERN, offsets: bool = False, keep: tuple[str, ...] = (),
+    pattern: str = SPLIT_PATTERN, offsets: bool = False, decoded: bool = False, keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(id, ids)``, with ``offsets`` also ``char_ends``, for every row of ``docs``.
 
-    Columns named in ``keep`` stay, in the struct ``row``.
+    With ``decoded``, the ids are decoded again in the same step, into the column of that name, to
+    verify a run.  Columns named in ``keep`` stay, in the struct ``row``.
     """
     # As large as the vocabulary, whatever the input.
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json(ranks, pattern))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
+        table = byte_strings({i: name for name, i in encoder.tokenizer.get_vocab().items()}) if decoded else []
         for batch in batches:
             for part in slices_by_bytes(batch, "text", SLICE_BYTES):
                 texts = [t or "" for t in part.column("text").to_pylist()]
@@ -145,28 +161,26 @@ def encode(
                 columns = {"id": part.column("id"), "ids": _lists(ids)}
                 if offsets:
                     columns["char_ends"] = _lists([character_ends(t, i, encoder.sizes) for t, i in zip(texts, ids)])
+                if decoded:
+                    columns["decoded"] = pa.array([joined_bytes(i, table) for i in ids], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns | ({"row": part.column("row")} if keep else {}))
 
     rows = docs.select(
-        docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), *[F.struct(*keep).alias("row")] * bool(keep))
-    schema = "id long, ids array<int>" + ", char_ends array<int>" * offsets
-    schema += f", row {dict(rows.dtypes)['row']}" if keep else ""
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+        docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), *[F.struct(*[docs[f"`{c}`"] for c in keep]).alias("row")] * bool(keep))
+    schema = T.StructType.fromDDL("id long, ids array<int>" + ", char_ends array<int>" * offsets + ", decoded binary" * decoded)
+    return rows.mapInArrow(run, schema.add(rows.schema["row"]) if keep else schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", to: str = "decoded") -> DataFrame:
     """``encoded`` with the UTF-8 bytes of its ids in column ``to``; ``cast("string")`` reads them."""
-    chars = {c: b for b, c in enumerate(byte_characters())}
-    named = ["" for _ in range(max(ranks.values()) + 1)]
-    for token, rank in ranks.items():
-        named[rank] = "".join(byte_characters()[b] for b in token)
+    named = {rank: "".join(byte_characters()[b] for b in token) for token, rank in ranks.items()}
     shared = encoded.sparkSession.sparkContext.broadcast(named)
     table: list[bytes] = []
 
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
         if not table:
-            table.extend(bytes(chars[c] for c in name) for name in shared.value)
-        return pa.array([b"".join(map(table.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
+            table.extend(byte_strings(shared.value))
+        return pa.array([joined_bytes(x.values.to_numpy(), table) if x.is_valid else b"" for x in ids], pa.binary())
 
     return encoded.withColumn(to, joined(F.col(ids_col)))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import slices_by_bytes
-from tillroll.llm.joins import sent_if_small, without_ids
+from tillroll.llm.joins import free_name, sent_if_small, without_ids
 from tillroll.session import checkpointed
 
 SLICE_BYTES = 8 << 20
@@ -108,7 +108,7 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = checkpointed(exact_duplicates(docs, id_col, text_col))
     left = without_ids(docs, found.filter("not kept").select(id_col), id_col)
     # An id that stays more than once belongs to repeated rows, of which one is enough.
-    again = found.filter("kept").groupBy(F.col(id_col).alias("_again")).count().filter("count > 1").select("_again")
-    again = sent_if_small(again)
-    same = left[id_col].eqNullSafe(F.col("_again"))
+    name = free_name(docs, "again")
+    again = sent_if_small(found.filter("kept").groupBy(F.col(id_col).alias(name)).count().filter("count > 1").select(name))
+    same = left[id_col].eqNullSafe(F.col(name))
     return left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -35,8 +35,7 @@ def count_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with hashes of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, source_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    return byte_bpe.encode(_table(spark, source_dir, "documents"), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -17,7 +17,15 @@ def sent_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` but for the ids in the single column of ``dropped``; rows without an id stay."""
-    name = "_dropped"
+    name = free_name(docs, "dropped")
     return docs.join(sent_if_small(dropped.dropna().distinct().toDF(name)), docs[id_col] == F.col(name), "left_anti")

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.joins import sent_if_small
+from tillroll.llm.joins import free_name, sent_if_small
 from tillroll.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,6 +113,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     Rows that share an id, or have none, come as often as the one taken most.
     """
     taken = queue(docs, id_col, **options).filter(F.col("taken") & (F.col("size") > 0)).groupBy("row", "id").count()
-    times = sent_if_small(taken.groupBy(F.col("id").alias("_id")).agg(F.max("count").cast("int").alias("_times")))
-    return docs.join(times, docs[id_col].eqNullSafe(F.col("_id"))).withColumn(
-        "_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])
+    own, times = free_name(docs, "taken_id"), free_name(docs, "taken_times")
+    most = sent_if_small(taken.groupBy(F.col("id").alias(own)).agg(F.max("count").cast("int").alias(times)))
+    repeated = F.explode(F.sequence(F.lit(1), F.col(times)))
+    return docs.join(most, docs[id_col].eqNullSafe(F.col(own))).withColumn(times, repeated).drop(own, times)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from tillroll.llm.batches import slices_by_bytes, text_sizes
 
 SLICE_BYTES = 4 << 20
-#: Parts whose lengths a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 600_000
+#: Bytes of parts that a task remembers before it starts afresh, and what each part takes besides.
+REMEMBERED, EACH = 96 << 20, 160
 _PART = re.compile("[ ▁]+[^ ▁]*")
 
 
@@ -33,7 +33,7 @@ class PieceCounter:
         from sentencepiece import SentencePieceProcessor
 
         self.pieces = SentencePieceProcessor(model_proto=model)
-        self.remembered, self.known = remembered, {}
+        self.remembered, self.known, self.held = remembered, {}, 0
         crossing = any(
             re.search("[^▁]▁", self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())
         )
@@ -49,11 +49,12 @@ class PieceCounter:
         if not self.cuts:
             return self.lengths(texts)
         parts = [_PART.findall(f" {t}") if t else [] for t in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
+        if self.held > self.remembered:
+            self.known, self.held = {}, 0
         self.known |= {" ": self.last_space, "▁": self.last_space}
         counts = [[*map(self.known.get, p)] for p in parts]
         new = list({x for p, c in zip(parts, counts) if None in c for x, y in zip(p, c) if y is None})
+        self.held += EACH * len(new) + sum(map(len, new))
         # The model puts a space of its own before each part, in place of the first one here.
         self.known.update(zip(new, self.lengths([p[1:] for p in new])))
         return [sum([self.known[x] if y is None else y for x, y in zip(p, c)] if None in c else c) for p, c in zip(parts, counts)]

@@ -27,6 +27,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.batches import slices_by_bytes
 from tillroll.session import checkpointed
@@ -75,7 +76,7 @@ def features(text: str, stems: frozenset[str], heads: frozenset[str]) -> list[fl
     ]
 
 
-def _per_slice(rows: DataFrame, column: str, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def _per_slice(rows: DataFrame, column: str, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | T.StructType) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, column, SLICE_BYTES):
@@ -88,13 +89,13 @@ def with_features(rows: DataFrame, stems: frozenset[str], keep_text: bool = Fals
     """``rows`` (text and what else they hold) with an array of features, ``found``."""
     heads = frozenset(w[:4] for w in stems | INSULTS)
     kept = [c for c in rows.columns if keep_text or c != "text"]
-    types = dict(rows.dtypes)
+    schema = T.StructType([rows.schema[c] for c in kept]).add("found", T.ArrayType(T.DoubleType()))
 
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
         found = [features(t or "", stems, heads) for t in part.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(found, pa.list_(pa.float64()))], [*kept, "found"])
 
-    return _per_slice(rows, "text", make, ", ".join(f"{c} {types[c]}" for c in kept) + ", found array<double>")
+    return _per_slice(rows, "text", make, schema)
 
 
 def learned_stems(labelled: DataFrame) -> frozenset[str]:
