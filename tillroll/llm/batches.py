@@ -16,6 +16,8 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 
 def slices_by_bytes(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds about ``limit`` bytes of text, one row at least."""
+    # Workers live on from stage to stage, and so would what earlier batches took.
+    pa.default_memory_pool().release_unused()
     if not batch.num_rows:
         return
     cell = np.cumsum(text_sizes(batch.column(column)).astype(np.int64)) // limit

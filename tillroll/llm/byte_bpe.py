@@ -33,9 +33,9 @@ from tillroll.llm.batches import slices_by_bytes
 #: How texts are split before merging: English endings, then words, numbers and signs with at
 #: most one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Bytes of parts with their ids that a task remembers before it starts afresh, and what each part takes besides.
-REMEMBERED, EACH = 64 << 20, 200
+REMEMBERED, EACH = 32 << 20, 200
 #: Unicode's white space, as the split pattern understands it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACE_SET = frozenset(re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001)))))
