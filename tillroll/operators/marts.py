@@ -30,6 +30,8 @@ SALES_SUMMARY_COLUMNS = [
     "sales_amount",
 ]
 
+GROUP = ["transaction_date", "product_id", "store_id"]
+
 
 def fact_groups(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Units and row count per sale date, product and store over facts with a known customer."""
@@ -105,8 +107,7 @@ def _changed_keys(before: DataFrame, after: DataFrame, key: str, compare: list[s
     return j.filter(F.col("_was").isNull() | differ).select(key)
 
 
-def refresh_sales_summary(
-    summary_before: DataFrame,
+def touched_groups(
     facts: DataFrame,
     new_batch: int,
     products_before: DataFrame,
@@ -116,23 +117,27 @@ def refresh_sales_summary(
     stores_before: DataFrame,
     stores: DataFrame,
 ) -> DataFrame:
-    """The sales summary after ``new_batch``, recomputing only the groups it can affect.
+    """Groups (sale date, product, store) of the sales summary that ``new_batch`` can change.
 
-    A group (sale date, product, store) changes only if the batch added facts to it, changed
-    its product or store, or added a customer that makes earlier facts match.  Those groups are
-    recomputed from their facts; every other row of the previous summary is kept as it was.
+    That is those to which the batch added facts, whose product or store it changed, or with
+    facts of a customer who was not known before.
     """
-    keys = ["transaction_date", "product_id", "store_id"]
     changed_products = _changed_keys(products_before, products, "product_id", ["product_name", "category", "price"])
     changed_stores = _changed_keys(stores_before, stores, "store_id", ["store_name", "location"])
     new_customers = customers.select("customer_id").join(customers_before.select("customer_id"), "customer_id", "left_anti")
-    touched = (
-        facts.filter(F.col("batch_id") == F.lit(int(new_batch))).select(*keys)
-        .unionByName(facts.join(changed_products, "product_id", "left_semi").select(*keys))
-        .unionByName(facts.join(changed_stores, "store_id", "left_semi").select(*keys))
-        .unionByName(facts.join(new_customers, "customer_id", "left_semi").select(*keys))
+    return (
+        facts.filter(F.col("batch_id") == F.lit(int(new_batch))).select(*GROUP)
+        .unionByName(facts.join(changed_products, "product_id", "left_semi").select(*GROUP))
+        .unionByName(facts.join(changed_stores, "store_id", "left_semi").select(*GROUP))
+        .unionByName(facts.join(new_customers, "customer_id", "left_semi").select(*GROUP))
         .distinct()
     )
-    kept = summary_before.join(touched, keys, "left_anti").select(*SALES_SUMMARY_COLUMNS)
-    recomputed = sales_summary(facts.join(touched, keys, "left_semi"), products, customers, stores)
+
+
+def refresh_sales_summary(
+    summary_before: DataFrame, touched: DataFrame, facts: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """``summary_before`` with the ``touched`` groups computed again; all other rows stay as they were."""
+    kept = summary_before.join(touched, GROUP, "left_anti").select(*SALES_SUMMARY_COLUMNS)
+    recomputed = sales_summary(facts.join(touched, GROUP, "left_semi"), products, customers, stores)
     return kept.unionByName(recomputed.select(*SALES_SUMMARY_COLUMNS))

@@ -79,6 +79,28 @@ def current_from_history(picks: DataFrame, entity: Entity, compare: list[str] |
     return out.filter("_latest").select(*entity.silver_columns)
 
 
+def part_of(key: Column, parts: int) -> Column:
+    """The part, from 0, in which a table stores a key."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def parts_by_delivery(picks: DataFrame, entity: Entity, parts: int) -> DataFrame:
+    """The silver dimension after each delivery in ``picks``, in one pass: silver columns, ``part, batch_id``.
+
+    A delivery gets only the parts in which it changes a key, whole: each version of a key goes to
+    the deliveries from its own to the one before the next, as far as they changed its part.
+    """
+    w = Window.partitionBy(entity.key).orderBy("batch_id")
+    marked = mark_changes(picks, entity).withColumn("part", part_of(F.col(entity.key), parts))
+    last_change = F.last(F.when(F.col(CHANGED), F.col("last_modified_on")), ignorenulls=True).over(w)
+    versions = marked.select(
+        entity.key, *entity.attributes, last_change.alias("last_modified_on"), "part", F.col("batch_id").alias("_from"), F.lead("batch_id").over(w).alias("_next"))
+    # As many rows as there are parts.
+    changes = F.broadcast(marked.filter(CHANGED).groupBy("part").agg(F.collect_set("batch_id").alias("_changes")))
+    held = F.filter("_changes", lambda b: (b >= F.col("_from")) & (F.col("_next").isNull() | (b < F.col("_next"))))
+    return versions.join(changes, "part").select(*entity.silver_columns, "part", F.explode(held).alias("batch_id"))
+
+
 def history_from_changes(picks: DataFrame, entity: Entity, compare: list[str]) -> DataFrame:
     """Type 2 history: one row per version with ``valid_from``, ``valid_to`` and ``is_current``."""
     marked = mark_changes(picks, entity, compare).filter(F.col(CHANGED))

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import marts
-from tillroll.plans.layers import Layers, layers_for, stored
+from tillroll.plans.layers import layers_for, stored
+from tillroll.session import new_run_folder
 
 
 def gold_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,27 +44,16 @@ def star_join_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_sales_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the summary as of the previous delivery with the last delivery only.
+    """The stored summary as of the delivery before the last, refreshed with the last delivery.
 
     Equal to a full rebuild after the last delivery, while recomputing only the groups that the
-    delivery touched.
+    delivery touched and rewriting only their sale dates.
     """
-    from tillroll.plans.loader import delivered_batches
-
-    last = delivered_batches(spark, source_dir)[-1]
-    before = Layers(spark, source_dir, through_batch=last - 1)
-    after = Layers(spark, source_dir, through_batch=last)
-    summary_before = marts.sales_summary(
-        before.silver_transactions, before.silver_products, before.silver_customers, before.silver_stores
-    )
-    return marts.refresh_sales_summary(
-        summary_before,
-        after.silver_transactions,
-        last,
-        before.silver_products,
-        after.silver_products,
-        before.silver_customers,
-        after.silver_customers,
-        before.silver_stores,
-        after.silver_stores,
-    )
+    from tillroll.plans.loader import BatchLoader
+
+    loader = BatchLoader(spark, source_dir, new_run_folder(spark, "sales_summary"))
+    *earlier, last = loader.load_history()
+    for batch_id in [*earlier[-1:], last]:
+        loader.write_sales_summary(batch_id)
+        loader.store.commit(batch_id)
+    return loader.sales_summary()

@@ -1,16 +1,19 @@
 """The batch pipeline: one delivery through bronze, silver and gold against stored tables.
 
 ``BatchLoader.run_batch`` performs, for one delivery, the thirteen table writes of the medallion
-model: four bronze partitions (plus a quarantine of rejected rows), three silver dimension
-snapshots upserted from the previous snapshot, one silver fact partition holding only sale ids
-never promoted before, and five gold snapshots.  All writes follow ``sources.tables``: a
-retried batch replaces only its own partitions and snapshots, the previous snapshot stays
-readable until the new one is committed, and a batch older than the last applied one is
-refused.  The per-batch result equals the closed-form rebuild in ``plans.bronze``.
+model: four bronze partitions (plus a quarantine of rejected rows), the changed parts of three
+silver dimensions, one silver fact partition holding only sale ids never promoted before, the
+changed dates of the sales summary and four small gold snapshots.  All writes follow
+``sources.tables``: a retried batch replaces only what it wrote itself, the previous version stays
+readable until the new one is committed, and a batch older than the last applied one is refused.
+
+``BatchLoader.load_history`` brings empty tables to the same state by one pass over all deliveries
+for each table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -22,13 +25,13 @@ from pyspark.sql import types as T
 from tillroll.entities import CUSTOMERS, DEFAULT_CUTOFF, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, Entity
 from tillroll.operators import marts
 from tillroll.operators.cleanse import deduplicate, rejected_rows, valid_rows
-from tillroll.operators.upsert import upsert
-from tillroll.operators.versions import compared_columns, pick_per_batch
+from tillroll.operators.upsert import ACTION, upsert
+from tillroll.operators.versions import compared_columns, first_delivery_only, part_of, parts_by_delivery, pick_per_batch
 from tillroll.plans.layers import Layers
 from tillroll.plans.quality import require_declared_schema
-from tillroll.session import new_run_folder
+from tillroll.session import checkpointed, new_run_folder
 from tillroll.sources.extracts import extract_path, read_extract
-from tillroll.sources.tables import LayerStore, OutOfOrderBatch
+from tillroll.sources.tables import LayerStore, OutOfOrderBatch, Write
 
 BRONZE = {"bronze_products": PRODUCTS, "bronze_stores": STORES, "bronze_customers": CUSTOMERS,
           "bronze_transactions": TRANSACTIONS}
@@ -37,6 +40,10 @@ GOLD = ("gold_sales_summary", "gold_category_summary", "gold_product_sales", "go
         "gold_citywise_customers")
 LAYER_TABLES = (*BRONZE, *SILVER_DIMENSIONS, "silver_transactions", *GOLD)
 
+#: Parts of each dimension, by key, and buckets of the table of sale ids.  A table keeps the number it
+#: began with; with some 100 MB in each, a delivery rewrites little besides what it changes.
+PARTS, BUCKETS = 8, 16
+
 SIZES_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -44,20 +51,33 @@ class RunInterrupted(RuntimeError):
     """Raised by a recovery drill that stops a run after a given number of writes."""
 
 
+_BRONZE_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def bronze_schema(spark: SparkSession, entity: Entity) -> T.StructType:
     """The schema of an entity's bronze rows, derived from the cleansing plan itself."""
-    empty = spark.createDataFrame([], entity.raw_schema)
-    return deduplicate(valid_rows(empty, entity), entity).schema
+    if entity.name not in _BRONZE_SCHEMAS:
+        empty = spark.createDataFrame([], entity.raw_schema)
+        _BRONZE_SCHEMAS[entity.name] = deduplicate(valid_rows(empty, entity), entity).schema
+    return _BRONZE_SCHEMAS[entity.name]
 
 
 def silver_schema(spark: SparkSession, entity: Entity) -> T.StructType:
     return T.StructType([f for f in bronze_schema(spark, entity).fields if f.name != "batch_id"])
 
 
+def summary_schema(spark: SparkSession) -> T.StructType:
+    empty = [spark.createDataFrame([], silver_schema(spark, e)) for e in (PRODUCTS, CUSTOMERS, STORES)]
+    return marts.sales_summary(spark.createDataFrame([], bronze_schema(spark, TRANSACTIONS)), *empty).schema
+
+
 class BatchLoader:
     """Loads deliveries from ``source_dir`` into the layer tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF, parts: int = PARTS, buckets: int = BUCKETS
+    ):
+        self.parts, self._buckets = parts, buckets
         self.spark = spark
         self.source_dir = source_dir
         self.store = LayerStore(spark, root)
@@ -103,79 +123,141 @@ class BatchLoader:
 
     # -- silver ------------------------------------------------------------------------
     def upsert_dimension(self, name: str, entity: Entity, bronze_name: str, batch_id: int) -> None:
-        """Upsert the delivery into the previous snapshot and write the result as a new snapshot."""
-        schema = silver_schema(self.spark, entity)
-        target = self.store.read_snapshot(name, schema, below=batch_id)
+        """Upsert the delivery, reading and rewriting only the parts in which it changes a key."""
+        schema, part = silver_schema(self.spark, entity), part_of(F.col(entity.key), self.parts)
         source = pick_per_batch(self.bronze_batch(bronze_name, entity, batch_id), entity).drop("batch_id")
-        merged = upsert(target, source, entity.key, [*entity.attributes, "last_modified_on"],
-                        compared_columns(entity))
-        self.store.write_snapshot(merged, name, batch_id)
+        columns, compare = [*entity.attributes, "last_modified_on"], compared_columns(entity)
+        compared = upsert(self.store.read_snapshot(name, schema, below=batch_id), source, entity.key, columns, compare, with_action=True)
+        changed = compared.filter(F.col(ACTION).isin("insert", "update")).select(part.alias("part")).distinct()
+        # As many numbers as there are parts.
+        touched = [r["part"] for r in changed.collect()]
+        target = self.store.read_snapshot(name, schema, below=batch_id, parts=[str(p) for p in touched])
+        merged = upsert(target, source.filter(part.isin(touched)), entity.key, columns, compare)
+        self.store.write_parts(merged.withColumns({"part": part, "batch_id": F.lit(batch_id)}), name, "part", [batch_id])
         self._wrote()
 
-    def promote_facts(self, batch_id: int) -> None:
-        """Append the delivery's sales whose id no earlier delivery promoted.
+    def sale_ids(self) -> str:
+        """The name of the table of promoted sale ids, stored in buckets by id.
 
-        Earlier ids are first matched against this delivery's ids with an inner join, which
-        Spark may broadcast from whichever side is small, so the history of ids is filtered
-        where it is read instead of being shuffled for every delivery.
+        A delivery's ids are dealt into the same buckets and meet the earlier ones where those
+        are stored.  Each row names the write that it belongs to, so that only those of committed
+        batches count.
         """
-        schema = bronze_schema(self.spark, TRANSACTIONS)
+        name = f"sale_ids_{hashlib.md5(self.store.root.encode()).hexdigest()[:12]}"
+        for write in self.store.writes("sale_ids").values():
+            self._buckets = write.parts["buckets"]
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (transaction_id BIGINT, write STRING) USING parquet "
+            f"CLUSTERED BY (transaction_id) INTO {self._buckets} BUCKETS LOCATION '{self.store.table_path('sale_ids')}'")
+        return name
+
+    def new_sales(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` whose sale id no earlier delivery promoted; earlier ids are not shuffled."""
+        earlier = {w.path for w in self.store.writes("sale_ids", below=batch_id).values()}
+        ids = self.spark.table(self.sale_ids()).filter(F.col("write").isin(*earlier)).select("transaction_id")
+        return batch.join(ids, "transaction_id", "left_anti").select(*batch.columns)
+
+    def keep_sale_ids(self, *batch_ids: int) -> None:
+        """Add the sale ids of stored fact partitions to the table of ids."""
+        name, writes = self.sale_ids(), self.store.writes("silver_transactions")
+        label = self.store.attempt_path("sale_ids").rpartition("=")[2]
+        paths = [writes[b].path for b in batch_ids if writes[b].rows]
+        if paths:
+            ids = self.spark.read.schema("transaction_id long").parquet(*paths).select("transaction_id", F.lit(label).alias("write"))
+            ids.repartition(self._buckets, "transaction_id").write.insertInto(name)
+        for b in batch_ids:
+            self.store.stage("sale_ids", b, Write("buckets", writes[b].rows, label, "transaction_id", {"buckets": self._buckets}))
+
+    def promote_facts(self, batch_id: int) -> None:
+        """Append the delivery's sales whose id no earlier delivery promoted."""
         batch = self.bronze_batch("bronze_transactions", TRANSACTIONS, batch_id)
-        earlier = self.store.read_partitions("silver_transactions", schema, below=batch_id).select("transaction_id")
-        seen = earlier.join(batch.select("transaction_id").distinct(), "transaction_id").distinct()
-        new = batch.join(seen, "transaction_id", "left_anti")
-        self.store.write_partition(new.select(*schema.fieldNames()), "silver_transactions", batch_id)
+        self.store.write_partition(self.new_sales(batch, batch_id), "silver_transactions", batch_id)
+        self.keep_sale_ids(batch_id)
         self._wrote()
 
+    # -- all deliveries at once ----------------------------------------------------------
+    def load_bronze_history(self, entity: Entity) -> list[int]:
+        """Cleanse all deliveries of one extract that are not in bronze yet, in one pass; return their numbers."""
+        name = f"bronze_{entity.name}s"
+        require_declared_schema(self.spark.read.parquet(extract_path(self.source_dir, entity)), entity)
+        raw, done = read_extract(self.spark, self.source_dir, entity), self.store.committed(name)
+        new = sorted(b for b in raw.agg(F.collect_set("batch_id")).first()[0] if b not in done)
+        for b in new:
+            self.store.check_order(name, b)
+        raw = raw.filter(F.col("batch_id").isin(new))
+        self._together([
+            lambda: self.store.write_partitions(rejected_rows(raw, entity, self.cutoff), f"quarantine_{entity.name}", new),
+            lambda: self.store.write_partitions(deduplicate(valid_rows(raw, entity, self.cutoff), entity), name, new),
+        ])
+        return new
+
+    def load_dimension_history(self, name: str) -> list[int]:
+        """Apply all new deliveries of a dimension in order, in one pass, with the version after each of them."""
+        entity, schema = SILVER_DIMENSIONS[name], silver_schema(self.spark, SILVER_DIMENSIONS[name])
+        new, before = self.load_bronze_history(entity), max(self.store.committed(name), default=None)
+        bronze = self.store.read_partitions(f"bronze_{entity.name}s", bronze_schema(self.spark, entity)).filter(F.col("batch_id").isin(new))
+        picks = pick_per_batch(bronze, entity)
+        if before is not None:
+            picks = picks.unionByName(self.store.read_snapshot(name, schema).withColumn("batch_id", F.lit(before)))
+        self.store.write_parts(parts_by_delivery(picks, entity, self.parts).filter(F.col("batch_id").isin(new)), name, "part", new)
+        return new
+
+    def load_history(self) -> list[int]:
+        """Fill empty bronze and silver tables from all deliveries, with one pass over each extract."""
+        found = {b for name in SILVER_DIMENSIONS for b in self.load_dimension_history(name)} | set(self.load_bronze_history(TRANSACTIONS))
+        batches = sorted(found)
+        facts = first_delivery_only(self.store.read_partitions("bronze_transactions", bronze_schema(self.spark, TRANSACTIONS)))
+        self.store.write_partitions(facts, "silver_transactions", batches)
+        self.keep_sale_ids(*batches)
+        self.store.commit(*batches)
+        return batches
+
     # -- gold --------------------------------------------------------------------------
-    def sales_summary(self, batch_id, facts, products, customers, stores) -> DataFrame:
-        """The summary after ``batch_id``: refreshed from the previous snapshot when there is one,
-        recomputing only the groups this delivery can change; rebuilt otherwise."""
-        s = self.spark
+    def silver(self, entity: Entity, below: int) -> DataFrame:
+        """A silver table as it was before the batch ``below``."""
+        if entity is TRANSACTIONS:
+            return self.store.read_partitions("silver_transactions", bronze_schema(self.spark, entity), below)
+        return self.store.read_snapshot(f"silver_{entity.name}s", silver_schema(self.spark, entity), below)
+
+    def sales_summary(self, below: int | None = None, dates: list[str] | None = None) -> DataFrame:
+        """The stored sales summary, of all or some sale dates."""
+        return self.store.read_snapshot("gold_sales_summary", summary_schema(self.spark), below, dates)
+
+    def write_sales_summary(self, batch_id: int) -> None:
+        """Write the sale dates of the summary that the batch changes; without an earlier summary, all."""
         earlier = [b for b in self.store.committed("gold_sales_summary") if b < batch_id]
-        if not earlier:
-            return marts.sales_summary(facts, products, customers, stores)
-        prev = max(earlier)
-        summary_schema = marts.sales_summary(
-            s.createDataFrame([], bronze_schema(s, TRANSACTIONS)), s.createDataFrame([], silver_schema(s, PRODUCTS)),
-            s.createDataFrame([], silver_schema(s, CUSTOMERS)), s.createDataFrame([], silver_schema(s, STORES)),
-        ).schema
-        previous = self.store.read_snapshot("gold_sales_summary", summary_schema, below=batch_id)
-        return marts.refresh_sales_summary(
-            previous,
-            facts,
-            batch_id,
-            self.store.read_snapshot("silver_products", silver_schema(s, PRODUCTS), below=prev + 1),
-            products,
-            self.store.read_snapshot("silver_customers", silver_schema(s, CUSTOMERS), below=prev + 1),
-            customers,
-            self.store.read_snapshot("silver_stores", silver_schema(s, STORES), below=prev + 1),
-            stores,
-        )
+        facts, products, customers, stores = (self.silver(e, batch_id + 1) for e in (TRANSACTIONS, PRODUCTS, CUSTOMERS, STORES))
+        if earlier:
+            was = [self.silver(e, max(earlier) + 1) for e in (PRODUCTS, CUSTOMERS, STORES)]
+            touched = checkpointed(marts.touched_groups(facts, batch_id, was[0], products, was[1], customers, was[2], stores))
+            # One value for each day of sales at most.
+            dates = [str(r[0]) for r in touched.select("transaction_date").distinct().collect()]
+            summary = marts.refresh_sales_summary(self.sales_summary(batch_id, dates), touched, facts, products, customers, stores)
+        else:
+            summary = marts.sales_summary(facts, products, customers, stores)
+        self.store.write_parts(summary.withColumn("batch_id", F.lit(batch_id)), "gold_sales_summary", "transaction_date", [batch_id])
 
     def build_gold(self, batch_id: int) -> None:
-        """Write the five gold snapshots of ``batch_id`` from the silver tables as of that batch."""
-        s = self.spark
-        products = self.store.read_snapshot("silver_products", silver_schema(s, PRODUCTS), below=batch_id + 1)
-        stores = self.store.read_snapshot("silver_stores", silver_schema(s, STORES), below=batch_id + 1)
-        customers = self.store.read_snapshot("silver_customers", silver_schema(s, CUSTOMERS), below=batch_id + 1)
-        facts = self.store.read_partitions("silver_transactions", bronze_schema(s, TRANSACTIONS), below=batch_id + 1)
+        """Write the five gold tables of ``batch_id`` from the silver tables as of that batch."""
+        products, stores, customers = (self.silver(e, batch_id + 1) for e in (PRODUCTS, STORES, CUSTOMERS))
         jobs = {
-            "gold_sales_summary": self.sales_summary(batch_id, facts, products, customers, stores),
             "gold_category_summary": marts.category_summary(products),
             "gold_product_sales": marts.product_listing(products),
             "gold_store_performance": marts.store_listing(stores),
             "gold_citywise_customers": marts.citywise_customers(customers),
         }
 
-        def write(name: str, df: DataFrame):
-            def task():
-                self.store.write_snapshot(df, name, batch_id)
+        def task(write):
+            def run():
+                write()
                 self._wrote()
 
-            return task
+            return run
 
-        self._together([write(n, df) for n, df in jobs.items()])
+        self._together([
+            task(lambda: self.write_sales_summary(batch_id)),
+            *[task(lambda n=n, df=df: self.store.write_snapshot(df, n, batch_id)) for n, df in jobs.items()],
+        ])
 
     # -- one delivery ------------------------------------------------------------------
     def run_batch(self, batch_id: int, stop_after: int | None = None) -> dict[str, int | None]:
@@ -225,14 +307,10 @@ def replay(spark: SparkSession, source_dir: str, root: str) -> list[tuple[int, s
 
 
 def load_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Take one dimension through bronze and silver, delivery by delivery, and read it back."""
-    loader, entity = BatchLoader(spark, source_dir, new_run_folder(spark, name)), SILVER_DIMENSIONS[name]
-    for batch_id in delivered_batches(spark, source_dir):
-        loader.store.check_order(name, batch_id)
-        loader.load_bronze(entity, f"bronze_{entity.name}s", batch_id)
-        loader.upsert_dimension(name, entity, f"bronze_{entity.name}s", batch_id)
-        loader.store.commit(batch_id)
-    return loader.store.read_snapshot(name, silver_schema(spark, entity))
+    """Take all deliveries of one dimension through bronze and silver and read back the last version."""
+    loader = BatchLoader(spark, source_dir, new_run_folder(spark, name))
+    loader.store.commit(*loader.load_dimension_history(name))
+    return loader.store.read_snapshot(name, silver_schema(spark, SILVER_DIMENSIONS[name]))
 
 
 def load_batch_all_layers(spark: SparkSession, source_dir: str, batch_id: int | None = None) -> DataFrame:
@@ -284,6 +362,8 @@ def read_layer_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return store.read_partitions(name, bronze_schema(spark, entity))
     if name in SILVER_DIMENSIONS:
         return store.read_snapshot(name, silver_schema(spark, entity))
+    if name == "gold_sales_summary":
+        return store.read_snapshot(name, summary_schema(spark))
     return spark.read.parquet(store.location(name))
 
 
@@ -301,8 +381,9 @@ def seed_silver_tables(spark: SparkSession, source_dir: str, root: str | None =
         raw = read_extract(spark, source_dir, entity, first)
         bronze = deduplicate(valid_rows(raw, entity), entity)
         seeded = pick_per_batch(bronze, entity).drop("batch_id")
-        store.write_snapshot(seeded, name, first)
-        rows = spark.read.parquet(store.written_path(name, first)).select(
+        part = part_of(F.col(entity.key), PARTS)
+        store.write_parts(seeded.withColumns({"part": part, "batch_id": F.lit(first)}), name, "part", [first])
+        rows = store.read_snapshot(name, silver_schema(spark, entity)).select(
             F.lit(entity.name).alias("entity"), F.col(entity.key).cast("bigint").alias("key"), "last_modified_on"
         )
         out = rows if out is None else out.unionByName(rows)
@@ -317,10 +398,11 @@ def register_tables(spark: SparkSession, store: LayerStore, database: str) -> di
     for name in LAYER_TABLES:
         qualified = f"{database}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        if store.batch_folders(name):
-            stored = read_layer_table(spark, store.root, name).schema
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
-            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION '{store.table_path(name)}'")
+        column, folders = store.partitions(name)
+        if folders:
+            kinds = {f.name: f.dataType.simpleString() for f in read_layer_table(spark, store.root, name).schema} | ({"part": "int"} if column == "part" else {})
+            columns = ", ".join(f"`{c}` {kind}" for c, kind in kinds.items())
+            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY ({column}) LOCATION '{store.table_path(name)}'")
         else:
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{store.location(name)}'")
         names[name] = qualified
@@ -331,15 +413,22 @@ def register_tables(spark: SparkSession, store: LayerStore, database: str) -> di
 def refresh_tables(spark: SparkSession, store: LayerStore, names: dict[str, str]) -> None:
     """Bring registered names up to date after later batches.
 
-    Snapshot tables are repointed to their newest committed snapshot; partitioned tables get the
-    committed folder of each batch and no other.  Cached file listings are refreshed either way.
+    Snapshot tables are repointed to their newest committed snapshot; other tables get the
+    committed folder of each batch or part and no other.  Cached file listings are refreshed
+    either way.
     """
     for name, qualified in names.items():
-        for batch_id, folder in store.batch_folders(name).items():
-            spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
-            spark.sql(f"ALTER TABLE {qualified} PARTITION (batch_id={batch_id}) SET LOCATION '{folder}'")
-        if not store.batch_folders(name):
+        column, folders = store.partitions(name)
+        if not folders:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{store.location(name)}'")
+            continue
+        known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+        added = " ".join(f"PARTITION ({column}='{value}') LOCATION '{folder}'" for value, folder in folders.items() if f"{column}={value}" not in known)
+        if added:
+            spark.sql(f"ALTER TABLE {qualified} ADD {added}")
+        for value, folder in folders.items():
+            if f"{column}={value}" in known:
+                spark.sql(f"ALTER TABLE {qualified} PARTITION ({column}='{value}') SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {qualified}")
 
 

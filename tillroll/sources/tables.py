@@ -1,9 +1,11 @@
-"""Layer tables on plain Parquet: batch partitions, dimension snapshots and a commit log.
+"""Layer tables on plain Parquet: batch partitions, snapshots, tables in parts and a commit log.
 
-Parquet has no transaction log, so three conventions make the pipeline safe to rerun:
+Parquet has no transaction log, so four conventions make the pipeline safe to rerun:
 
 * **Batch partitions** (bronze tables, silver facts, quarantine) hold one batch each, and
-  **snapshots** (silver dimensions, gold marts) a complete new copy of the table.
+  **snapshots** (small gold marts) a complete new copy of the table.
+* **Tables in parts** (silver dimensions by key, the sales summary by date) are rewritten only where
+  a batch changes them: each part is read from the latest batch that wrote it.
 * **Every attempt gets a folder of its own.**  What an earlier attempt or batch wrote is never
   touched, so it stays readable while a batch runs again, and if that fails.
 * **Commit log.**  When a batch's writes have succeeded, one row per (table, batch) is written to
@@ -20,6 +22,7 @@ import os
 import threading
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +36,26 @@ LOG_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.LongType()),
+        T.StructField("part_column", T.StringType()),
+        T.StructField("parts", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
 
+class Write(NamedTuple):
+    """One finished write of a table for a batch; ``parts`` has the rows of each part written."""
+
+    kind: str
+    rows: int
+    path: str
+    part_column: str | None = None
+    parts: dict[str, int] | None = None
+
+    def folders(self) -> dict[str, tuple[int, str]]:
+        """Part → (rows, folder)."""
+        return {value: (n, f"{self.path}/{self.part_column}={value}") for value, n in (self.parts or {}).items()}
+
+
 def read_if_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """The table at ``path``, empty if nothing was ever written there; any other fault is raised."""
     try:
@@ -57,21 +76,21 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._entries: dict[tuple[str, int], tuple[str, int, str]] | None = None
-        self._pending: list[tuple[str, str, int, int, str]] = []
+        self._entries: dict[tuple[str, int], Write] | None = None
+        self._pending: dict[tuple[str, int], Write] = {}
         self._lock = threading.Lock()
 
     # -- paths -------------------------------------------------------------------------
     def table_path(self, name: str) -> str:
         return os.path.join(self.root, "tables", name)
 
-    def attempt_path(self, name: str, batch_id: int) -> str:
-        """A new folder for one write of one batch."""
-        return os.path.join(self.table_path(name), f"batch_id={int(batch_id)}", f"attempt=a{uuid.uuid4().hex[:12]}")
+    def attempt_path(self, name: str) -> str:
+        """A new folder for one write, which holds a folder for each batch."""
+        return os.path.join(self.table_path(name), f"attempt=a{uuid.uuid4().hex[:12]}")
 
     def written_path(self, name: str, batch_id: int) -> str:
         """Where the latest finished write of a batch is."""
-        return self._known()[(name, int(batch_id))][2]
+        return self._known()[(name, int(batch_id))].path
 
     @property
     def log_path(self) -> str:
@@ -81,43 +100,43 @@ class LayerStore:
     def log(self) -> DataFrame:
         return read_if_written(self.spark, LOG_SCHEMA, self.log_path)
 
-    def entries(self) -> dict[tuple[str, int], tuple[str, int, str]]:
-        """(table, batch) → (kind, rows, folder), read from the log once and kept current by commits."""
+    def entries(self) -> dict[tuple[str, int], Write]:
+        """(table, batch) → its write, read from the log once and kept current by commits."""
         if self._entries is None:
             self._entries = {
-                (r["table_name"], r["batch_id"]): (r["kind"], r["rows"], r["path"])
+                (r["table_name"], r["batch_id"]): Write(r["kind"], r["rows"], r["path"], r["part_column"], r["parts"])
                 for r in sorted(self.log().collect(), key=lambda r: r["committed_at"])
             }
         return self._entries
 
     def forget_unfinished(self) -> None:
         """Drop what an interrupted run wrote but never committed."""
-        self._pending = []
+        self._pending = {}
 
-    def stage(self, name: str, kind: str, batch_id: int, rows: int, path: str) -> None:
+    def stage(self, name: str, batch_id: int, write: Write) -> None:
         """Remember a finished table write until the batch is committed."""
         with self._lock:
-            self._pending = [e for e in self._pending if (e[0], e[2]) != (name, int(batch_id))]
-            self._pending.append((name, kind, int(batch_id), int(rows), path))
+            self._pending[(name, int(batch_id))] = write
 
-    def commit(self, batch_id: int) -> None:
-        """Log every staged write of ``batch_id`` in one small write."""
-        staged = [e for e in self._pending if e[2] == batch_id]
+    def commit(self, *batch_ids: int) -> None:
+        """Log every staged write of ``batch_ids`` in one small write."""
+        staged = {k: w for k, w in self._pending.items() if k[1] in batch_ids}
         if not staged:
             return
         self.entries()
         now = time.time_ns()
-        entries = self.spark.createDataFrame([(*e, now) for e in staged], LOG_SCHEMA)
-        entries.coalesce(1).write.mode("append").parquet(self.log_path)
-        for name, kind, b, rows, path in staged:
-            self.entries()[(name, b)] = (kind, rows, path)
-        self._pending = [e for e in self._pending if e[2] != batch_id]
+        rows = [(name, w.kind, b, w.rows, w.path, now, w.part_column, w.parts) for (name, b), w in staged.items()]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.entries().update(staged)
+        self._pending = {k: w for k, w in self._pending.items() if k not in staged}
 
-    def _known(self) -> dict[tuple[str, int], tuple[str, int, str]]:
+    def _known(self) -> dict[tuple[str, int], Write]:
         """Logged writes plus the finished, not yet logged writes of the running batch."""
-        known = dict(self.entries())
-        known.update({(n, b): (k, r, p) for n, k, b, r, p in self._pending})
-        return known
+        return {**self.entries(), **self._pending}
+
+    def writes(self, name: str, below: int | None = None) -> dict[int, Write]:
+        """Batch → finished write of ``name``, oldest batch first."""
+        return {b: w for (t, b), w in sorted(self._known().items(), key=lambda x: x[0]) if t == name and (below is None or b < below)}
 
     def committed(self, name: str) -> list[int]:
         """Batches whose write of ``name`` finished (logged, or done by this run)."""
@@ -140,54 +159,90 @@ class LayerStore:
     # -- batch partitions ----------------------------------------------------------------
     def write_partition(self, df: DataFrame, name: str, batch_id: int) -> int:
         """Write ``df`` (its batch_id column dropped) as the batch's part of ``name``, from its commit on."""
-        path = self.attempt_path(name, batch_id)
+        path = f"{self.attempt_path(name)}/batch_id={int(batch_id)}"
         df.drop("batch_id").write.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.stage(name, "partitioned", batch_id, rows, path)
+        self.stage(name, batch_id, Write("partitioned", rows, path))
         return rows
 
+    def write_partitions(self, df: DataFrame, name: str, batch_ids: list[int]) -> None:
+        """Write the partitions of several batches in one job; batches without rows count as written too."""
+        folder = self.attempt_path(name)
+        df.write.partitionBy("batch_id").parquet(folder)
+        rows = {r["batch_id"]: r["count"] for r in self.spark.read.schema(df.schema).parquet(folder).groupBy("batch_id").count().collect()}
+        for b in batch_ids:
+            self.stage(name, b, Write("partitioned", rows.get(b, 0), f"{folder}/batch_id={b}"))
+
     def read_partitions(self, name: str, schema: T.StructType, below: int | None = None) -> DataFrame:
         """Committed partitions of ``name`` (optionally only batches below ``below``)."""
-        batches = [b for b in self.committed(name) if below is None or b < below]
-        if not batches:
+        return self._read(name, schema, [w.path for w in self.writes(name, below).values() if w.rows])
+
+    def _read(self, name: str, schema: T.StructType, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.table_path(name)).parquet(
-            *[self.written_path(name, b) for b in batches]
-        )
+        df = self.spark.read.schema(schema).option("basePath", self.table_path(name)).parquet(*paths)
         return df.select(*schema.fieldNames())
 
-    # -- snapshots ---------------------------------------------------------------------
+    # -- snapshots and tables in parts -----------------------------------------------------
     def write_snapshot(self, df: DataFrame, name: str, batch_id: int) -> int:
         """Write a complete new copy of ``name`` for ``batch_id``; earlier copies stay as they are."""
-        path = self.attempt_path(name, batch_id)
+        path = f"{self.attempt_path(name)}/batch_id={int(batch_id)}"
         df.write.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.stage(name, "snapshot", batch_id, rows, path)
+        self.stage(name, batch_id, Write("snapshot", rows, path))
         return rows
 
-    def read_snapshot(self, name: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-        """The newest committed snapshot (optionally older than ``below``); empty if none."""
-        batches = [b for b in self.committed(name) if below is None or b < below]
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.written_path(name, max(batches)))
+    def write_parts(self, df: DataFrame, name: str, part_column: str, batch_ids: list[int]) -> None:
+        """Write the parts of ``name`` that each of ``batch_ids`` changes, whole, in one job.
+
+        ``df`` has the columns ``batch_id`` and ``part_column``, neither with nulls.  All other parts
+        stay as earlier batches wrote them.
+        """
+        folder = self.attempt_path(name)
+        # One file for each part.  A stated number of tasks keeps small parts from being written one after another.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartition(tasks, "batch_id", part_column).write.partitionBy("batch_id", part_column).parquet(folder)
+        written = self.spark.read.schema(df.schema).parquet(folder).groupBy("batch_id", part_column).count().collect()
+        for b in batch_ids:
+            parts = {str(r[part_column]): r["count"] for r in written if r["batch_id"] == b}
+            self.stage(name, b, Write("parts", sum(parts.values()), f"{folder}/batch_id={b}", part_column, parts))
+
+    def parts(self, name: str, below: int | None = None) -> dict[str, tuple[int, str]]:
+        """Part → (rows, folder) of its latest version."""
+        newest: dict[str, tuple[int, str]] = {}
+        for write in self.writes(name, below).values():
+            newest |= write.folders()
+        return newest
+
+    def read_snapshot(self, name: str, schema: T.StructType, below: int | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The table as the newest committed batch left it (optionally one before ``below``); empty if none.
+
+        Of a table in parts, only those in ``parts`` if given.
+        """
+        writes = list(self.writes(name, below).values())
+        if writes and writes[-1].kind == "snapshot":
+            return self.spark.read.schema(schema).parquet(writes[-1].path)
+        return self._read(name, schema, [path for part, (_, path) in self.parts(name, below).items() if parts is None or part in parts])
 
     def size(self, name: str, batch_id: int) -> int | None:
-        """Rows of ``name`` as of ``batch_id``: the snapshot's, or the sum of its partitions."""
-        found = {b: v for (t, b), v in self._known().items() if t == name and b <= batch_id}
-        if not found:
+        """Rows of ``name`` as of ``batch_id``."""
+        writes = list(self.writes(name, batch_id + 1).values())
+        if not writes:
             return None
-        if next(iter(found.values()))[0] == "snapshot":
-            return found[max(found)][1]
-        return sum(rows for _, rows, _ in found.values())
+        if writes[-1].kind == "snapshot":
+            return writes[-1].rows
+        if writes[-1].kind == "parts":
+            return sum(n for n, _ in self.parts(name, batch_id + 1).values())
+        return sum(w.rows for w in writes)
 
     def location(self, name: str) -> str:
         """Where a catalog name should point: the table folder or its newest snapshot."""
-        found = {b: v for (t, b), v in self._known().items() if t == name}
-        if found and next(iter(found.values()))[0] == "snapshot":
-            return self.written_path(name, max(found))
-        return self.table_path(name)
-
-    def batch_folders(self, name: str) -> dict[int, str]:
-        """Batch → committed folder of a partitioned table; empty for a table of snapshots."""
-        return {b: path for (t, b), (kind, _, path) in sorted(self.entries().items()) if t == name and kind == "partitioned"}
+        writes = list(self.writes(name).values())
+        return writes[-1].path if writes and writes[-1].kind == "snapshot" else self.table_path(name)
+
+    def partitions(self, name: str) -> tuple[str, dict[str, str]]:
+        """Column and committed folder of each partition or part; no folders for a table of snapshots."""
+        writes = {b: w for (t, b), w in sorted(self.entries().items(), key=lambda x: x[0]) if t == name}
+        if writes and next(reversed(writes.values())).kind == "parts":
+            return next(reversed(writes.values())).part_column, {part: path for w in writes.values() for part, (_, path) in w.folders().items()}
+        return "batch_id", {str(b): w.path for b, w in writes.items() if w.kind == "partitioned" and w.rows}
