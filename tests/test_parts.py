@@ -66,7 +66,7 @@ def test_history_at_once_equals_one_delivery_after_another(spark, extracts, load
         for name, entity in SILVER_DIMENSIONS.items():
             schema = silver_schema(spark, entity)
             same(loaded.store.read_snapshot(name, schema, below=batch + 1), at_once.store.read_snapshot(name, schema, below=batch + 1))
-        same(loaded.silver(TRANSACTIONS, batch + 1), at_once.silver(TRANSACTIONS, batch + 1))
+        same(loaded.silver("transaction", batch + 1), at_once.silver("transaction", batch + 1))
     at_once.write_sales_summary(3)
     same(loaded.sales_summary(), at_once.sales_summary())
 
@@ -77,7 +77,7 @@ def test_later_deliveries_of_a_dimension_continue_its_history(spark, extracts, l
     loader.upsert_dimension("silver_products", PRODUCTS, "bronze_products", 1)
     loader.store.commit(1)
     assert loader.load_dimension_history("silver_products") == [2, 3]
-    same(loaded.silver(PRODUCTS, 4), loader.silver(PRODUCTS, 4))
+    same(loaded.silver("product", 4), loader.silver("product", 4))
 
 
 def test_earlier_sale_ids_are_not_shuffled(spark, loaded):

@@ -8,7 +8,7 @@ versioning operators are generic and read everything they need from these specs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -17,6 +17,19 @@ TITLE_TRIM = "title_trim"  # title case, then outer spaces removed
 TITLE_ONLY = "title_only"  # title case, spaces kept
 TRIM_ONLY = "trim_only"
 
+# How a column that arrives as text is read; what can't be read becomes NULL.
+WHOLE = "whole"  # a whole number
+PRICE = "price"  # a number, rounded to four places
+DATE = "date"
+CODE = "code"  # text without outer spaces; empty text is unreadable
+
+# What makes a row fail a rule.
+UNREADABLE = "unreadable"  # missing, or not of its column's kind
+MISSING = "missing"  # not delivered
+NEGATIVE = "negative"
+NOT_POSITIVE = "not positive"  # nor readable
+FROM_CUTOFF = "from cutoff"  # a date on or after the loader's cutoff
+
 # Fill value for missing descriptive text; filled after casing, so it stays upper case.
 UNKNOWN = "UNKNOWN"
 
@@ -24,6 +37,15 @@ UNKNOWN = "UNKNOWN"
 DEFAULT_CUTOFF = "2026-06-18"
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A check that rejects rows: ``fails`` holds for any of ``columns``."""
+
+    name: str
+    fails: str
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Entity:
     """Everything the generic operators need to know about one entity."""
@@ -33,9 +55,10 @@ class Entity:
     raw_schema: T.StructType  # the declared schema of the extract
     key: str  # primary key column
     attributes: tuple[str, ...]  # descriptive columns kept in silver, in schema order
+    kinds: dict = field(default_factory=dict)  # column -> how its text is read
+    rules: tuple[Rule, ...] = ()  # in the order they are checked; a row takes the first it fails
     text_rules: dict = field(default_factory=dict)
     defaults: dict = field(default_factory=dict)  # column -> value used for NULL
-    required: tuple[str, ...] = ()  # attributes that must not be NULL
     dedup_on: tuple[str, ...] = ()  # within-batch duplicate identity (empty: no dedup)
     compare_load_time: bool = False  # upsert also compares last_modified_on
 
@@ -66,6 +89,8 @@ PRODUCTS = Entity(
     ),
     key="product_id",
     attributes=("product_name", "category", "price"),
+    kinds={"product_id": WHOLE, "price": PRICE},
+    rules=(Rule("null_key", UNREADABLE, ("product_id",)), Rule("bad_price", UNREADABLE, ("price",)), Rule("negative_price", NEGATIVE, ("price",))),
     text_rules={"product_name": TITLE_TRIM, "category": TITLE_TRIM},
     defaults={"product_name": UNKNOWN, "category": UNKNOWN},
 )
@@ -81,6 +106,7 @@ STORES = Entity(
     ),
     key="store_id",
     attributes=("store_name", "location"),
+    rules=(Rule("null_key", MISSING, ("store_id",)),),
     text_rules={"store_name": TITLE_TRIM, "location": TITLE_TRIM},
     defaults={"store_name": UNKNOWN, "location": UNKNOWN},
 )
@@ -100,6 +126,12 @@ CUSTOMERS = Entity(
     ),
     key="customer_id",
     attributes=("first_name", "last_name", "email", "phone", "city", "registration_date"),
+    kinds={"registration_date": DATE},
+    rules=(
+        Rule("null_key", MISSING, ("customer_id",)),
+        Rule("missing_attribute", MISSING, ("first_name", "last_name", "email", "phone", "city", "registration_date")),
+        Rule("bad_date", UNREADABLE, ("registration_date",)),
+    ),
     text_rules={
         "first_name": TITLE_TRIM,
         "last_name": TITLE_TRIM,
@@ -107,7 +139,6 @@ CUSTOMERS = Entity(
         "phone": TITLE_ONLY,
         "city": TITLE_TRIM,
     },
-    required=("first_name", "last_name", "email", "phone", "city", "registration_date"),
     dedup_on=("first_name", "last_name", "email", "phone", "city", "registration_date"),
     compare_load_time=True,
 )
@@ -126,9 +157,23 @@ TRANSACTIONS = Entity(
     ),
     key="transaction_id",
     attributes=("customer_id", "product_id", "store_id", "quantity", "transaction_date"),
+    kinds={"product_id": WHOLE, "quantity": WHOLE, "transaction_date": DATE},
+    rules=(
+        Rule("null_key", MISSING, ("transaction_id",)),
+        Rule("missing_reference", UNREADABLE, ("customer_id", "store_id", "product_id")),
+        Rule("bad_date", UNREADABLE, ("transaction_date",)),
+        Rule("bad_quantity", NOT_POSITIVE, ("quantity",)),
+        Rule("after_cutoff", FROM_CUTOFF, ("transaction_date",)),
+    ),
     dedup_on=("customer_id", "product_id", "store_id", "quantity", "transaction_date"),
 )
 
 DIMENSIONS = (PRODUCTS, STORES, CUSTOMERS)
 ALL_ENTITIES = (PRODUCTS, STORES, CUSTOMERS, TRANSACTIONS)
+
+#: The same extracts for a catalogue whose products have codes such as SKU-17 instead of numbers.
+CODED_PRODUCTS = replace(PRODUCTS, kinds=PRODUCTS.kinds | {"product_id": CODE})
+CODED_TRANSACTIONS = replace(TRANSACTIONS, kinds=TRANSACTIONS.kinds | {"product_id": CODE})
+CODED_ENTITIES = (CODED_PRODUCTS, STORES, CUSTOMERS, CODED_TRANSACTIONS)
+
 BY_NAME = {e.name: e for e in ALL_ENTITIES}

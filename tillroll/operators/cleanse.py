@@ -13,28 +13,36 @@ loading every delivery separately while scanning the extract only once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.entities import (
-    CUSTOMERS,
+    CODE,
+    DATE,
     DEFAULT_CUTOFF,
-    PRODUCTS,
-    STORES,
-    TRANSACTIONS,
+    FROM_CUTOFF,
+    MISSING,
+    NEGATIVE,
+    NOT_POSITIVE,
+    PRICE,
+    UNREADABLE,
+    WHOLE,
     Entity,
+    Rule,
 )
 from tillroll.functions.parse import parse_date, parse_decimal, parse_whole
 from tillroll.functions.text import normalise_text
 
 RULE = "rule"
 
-# Validation rules of each entity, in the order they are checked; a row takes the first it fails.
-RULES = {
-    "product": ("null_key", "bad_price", "negative_price"),
-    "store": ("null_key",),
-    "customer": ("null_key", "missing_attribute", "bad_date"),
-    "transaction": ("null_key", "missing_reference", "bad_date", "bad_quantity", "after_cutoff"),
+READERS = {
+    WHOLE: parse_whole,
+    PRICE: lambda c: parse_decimal(c, 4),
+    DATE: parse_date,
+    CODE: lambda c: F.nullif(F.trim(c), F.lit("")),
 }
 
 
@@ -46,100 +54,31 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _text(entity: Entity, name: str) -> Column:
+def _typed(entity: Entity, name: str) -> Column:
+    """A column as the entity's description reads, normalises and fills it."""
     c = F.col(name)
-    rule = entity.text_rules.get(name)
-    if rule is not None:
-        c = normalise_text(c, rule)
-    if name in entity.defaults:
-        c = F.coalesce(c, F.lit(entity.defaults[name]))
-    return c
-
-
-def _typed_products(raw: DataFrame) -> tuple[dict, list]:
-    pid = parse_whole(F.col("product_id"))
-    price = parse_decimal(F.col("price"), 4)
-    typed = {
-        "product_id": pid,
-        "product_name": _text(PRODUCTS, "product_name"),
-        "category": _text(PRODUCTS, "category"),
-        "price": price.cast("double"),
-    }
-    checks = [
-        ("null_key", pid.isNull()),
-        ("bad_price", price.isNull()),
-        ("negative_price", price < F.lit(0)),
-    ]
-    return typed, checks
-
-
-def _typed_stores(raw: DataFrame) -> tuple[dict, list]:
-    typed = {
-        "store_id": F.col("store_id"),
-        "store_name": _text(STORES, "store_name"),
-        "location": _text(STORES, "location"),
-    }
-    return typed, [("null_key", F.col("store_id").isNull())]
-
-
-def _typed_customers(raw: DataFrame) -> tuple[dict, list]:
-    reg = parse_date(F.col("registration_date"))
-    typed = {"customer_id": F.col("customer_id")}
-    for a in CUSTOMERS.attributes:
-        typed[a] = reg if a == "registration_date" else _text(CUSTOMERS, a)
-    missing = None
-    for a in CUSTOMERS.required:
-        term = F.col(a).isNull()
-        missing = term if missing is None else (missing | term)
-    checks = [
-        ("null_key", F.col("customer_id").isNull()),
-        ("missing_attribute", missing),
-        ("bad_date", reg.isNull()),
-    ]
-    return typed, checks
-
-
-def _typed_transactions(raw: DataFrame, cutoff: str) -> tuple[dict, list]:
-    pid = parse_whole(F.col("product_id"))
-    qty = parse_whole(F.col("quantity"))
-    day = parse_date(F.col("transaction_date"))
-    typed = {
-        "transaction_id": F.col("transaction_id"),
-        "customer_id": F.col("customer_id"),
-        "product_id": pid,
-        "store_id": F.col("store_id"),
-        "quantity": qty,
-        "transaction_date": day,
-    }
-    checks = [
-        ("null_key", F.col("transaction_id").isNull()),
-        (
-            "missing_reference",
-            F.col("customer_id").isNull() | F.col("store_id").isNull() | pid.isNull(),
-        ),
-        ("bad_date", day.isNull()),
-        ("bad_quantity", qty.isNull() | (qty <= F.lit(0))),
-        ("after_cutoff", day >= F.to_date(F.lit(cutoff))),
-    ]
-    return typed, checks
-
-
-def _typed(raw: DataFrame, entity: Entity, cutoff: str) -> tuple[dict, list]:
-    if entity.name == "product":
-        return _typed_products(raw)
-    if entity.name == "store":
-        return _typed_stores(raw)
-    if entity.name == "customer":
-        return _typed_customers(raw)
-    if entity.name == "transaction":
-        return _typed_transactions(raw, cutoff)
-    raise ValueError(entity.name)
+    if name in entity.kinds:
+        c = READERS[entity.kinds[name]](c)
+    if name in entity.text_rules:
+        c = normalise_text(c, entity.text_rules[name])
+    return F.coalesce(c, F.lit(entity.defaults[name])) if name in entity.defaults else c
+
+
+def _fails(entity: Entity, rule: Rule, cutoff: str) -> Column:
+    """True for rows, as delivered, that break ``rule``."""
+    check = {
+        UNREADABLE: lambda c: _typed(entity, c).isNull(),
+        MISSING: lambda c: F.col(c).isNull(),
+        NEGATIVE: lambda c: _typed(entity, c) < F.lit(0),
+        NOT_POSITIVE: lambda c: _typed(entity, c).isNull() | (_typed(entity, c) <= F.lit(0)),
+        FROM_CUTOFF: lambda c: _typed(entity, c) >= F.to_date(F.lit(cutoff)),
+    }[rule.fails]
+    return reduce(or_, [check(c) for c in rule.columns])
 
 
 def label_rows(raw: DataFrame, entity: Entity, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Raw rows, unchanged, plus ``rule``: the first validation rule the row fails, or NULL."""
-    _, checks = _typed(raw, entity, cutoff)
-    return raw.withColumn(RULE, _first_failure(checks))
+    return raw.withColumn(RULE, _first_failure([(r.name, _fails(entity, r, cutoff)) for r in entity.rules]))
 
 
 def rejected_rows(raw: DataFrame, entity: Entity, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -159,9 +98,9 @@ def valid_rows(
     ``last_modified_on`` is the load time: ``loaded_at`` when given, else the delivery's
     ``extracted_at``.
     """
-    typed, _ = _typed(raw, entity, cutoff)
     stamp = F.col("extracted_at") if loaded_at is None else loaded_at
-    cols = [typed[c].alias(c) for c in [entity.key, *entity.attributes]]
+    typed = lambda c: _typed(entity, c).cast("double") if entity.kinds.get(c) == PRICE else _typed(entity, c)
+    cols = [typed(c).alias(c) for c in [entity.key, *entity.attributes]]
     projected = raw.select(
         *cols,
         stamp.cast("timestamp").alias("last_modified_on"),
@@ -172,22 +111,18 @@ def valid_rows(
 
 
 def _valid(entity: Entity, cutoff: str) -> Column:
-    """A row passes every rule of ``RULES`` exactly when this holds on its typed columns.
+    """A row passes every rule exactly when this holds on its typed columns.
 
     Every reader returns NULL for unreadable text and text rules keep NULL as NULL, so
     "present and readable" is "typed value not NULL".
     """
-    cond = F.col(entity.key).isNotNull()
-    if entity.name == "product":
-        cond = cond & F.col("price").isNotNull() & (F.col("price") >= F.lit(0))
-    elif entity.name == "customer":
-        for a in CUSTOMERS.required:
-            cond = cond & F.col(a).isNotNull()
-    elif entity.name == "transaction":
-        for a in ("customer_id", "store_id", "product_id", "transaction_date"):
-            cond = cond & F.col(a).isNotNull()
-        cond = cond & (F.col("quantity") > F.lit(0)) & (F.col("transaction_date") < F.to_date(F.lit(cutoff)))
-    return cond
+    bound = {
+        NEGATIVE: lambda c: c >= F.lit(0),
+        NOT_POSITIVE: lambda c: c > F.lit(0),
+        FROM_CUTOFF: lambda c: c < F.to_date(F.lit(cutoff)),
+    }
+    return reduce(and_, [
+        F.col(c).isNotNull() & (bound[r.fails](F.col(c)) if r.fails in bound else F.lit(True)) for r in entity.rules for c in r.columns])
 
 
 def deduplicate(valid: DataFrame, entity: Entity) -> DataFrame:
@@ -204,17 +139,6 @@ def deduplicate(valid: DataFrame, entity: Entity) -> DataFrame:
     return out.select(*entity.bronze_columns)
 
 
-def duplicate_counts(valid: DataFrame, entity: Entity) -> DataFrame:
-    """Per batch, the number of valid rows removed by deduplication."""
-    if not entity.dedup_on:
-        return valid.groupBy("batch_id").agg(F.lit(0).cast("bigint").alias("duplicate_rows"))
-    group = ["batch_id", "last_modified_on", *entity.dedup_on]
-    per_group = valid.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    return per_group.groupBy("batch_id").agg(
-        F.sum(F.col("n") - F.lit(1)).cast("bigint").alias("duplicate_rows")
-    )
-
-
 def cleanse(
     raw: DataFrame,
     entity: Entity,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.entities import CUSTOMERS, DEFAULT_CUTOFF, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, Entity
+from tillroll.entities import ALL_ENTITIES, CUSTOMERS, DEFAULT_CUTOFF, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, Entity
 from tillroll.operators import marts
 from tillroll.operators.cleanse import deduplicate, rejected_rows, valid_rows
 from tillroll.operators.upsert import ACTION, upsert
@@ -56,27 +56,38 @@ _BRONZE_SCHEMAS: dict[str, T.StructType] = {}
 
 def bronze_schema(spark: SparkSession, entity: Entity) -> T.StructType:
     """The schema of an entity's bronze rows, derived from the cleansing plan itself."""
-    if entity.name not in _BRONZE_SCHEMAS:
+    described = repr(entity)
+    if described not in _BRONZE_SCHEMAS:
         empty = spark.createDataFrame([], entity.raw_schema)
-        _BRONZE_SCHEMAS[entity.name] = deduplicate(valid_rows(empty, entity), entity).schema
-    return _BRONZE_SCHEMAS[entity.name]
+        _BRONZE_SCHEMAS[described] = deduplicate(valid_rows(empty, entity), entity).schema
+    return _BRONZE_SCHEMAS[described]
 
 
 def silver_schema(spark: SparkSession, entity: Entity) -> T.StructType:
     return T.StructType([f for f in bronze_schema(spark, entity).fields if f.name != "batch_id"])
 
 
-def summary_schema(spark: SparkSession) -> T.StructType:
-    empty = [spark.createDataFrame([], silver_schema(spark, e)) for e in (PRODUCTS, CUSTOMERS, STORES)]
-    return marts.sales_summary(spark.createDataFrame([], bronze_schema(spark, TRANSACTIONS)), *empty).schema
+def summary_schema(spark: SparkSession, entities: tuple[Entity, ...] = ALL_ENTITIES) -> T.StructType:
+    by_name = {e.name: e for e in entities}
+    empty = [spark.createDataFrame([], silver_schema(spark, by_name[n])) for n in ("product", "customer", "store")]
+    return marts.sales_summary(spark.createDataFrame([], bronze_schema(spark, by_name["transaction"])), *empty).schema
 
 
 class BatchLoader:
-    """Loads deliveries from ``source_dir`` into the layer tables under ``root``."""
+    """Loads deliveries from ``source_dir`` into the layer tables under ``root``.
+
+    ``entities`` describe the four extracts; a catalogue with text codes, for one, needs another
+    description of products and sales, and no other code.
+    """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF, parts: int = PARTS, buckets: int = BUCKETS
+        self, spark: SparkSession, source_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF, parts: int = PARTS, buckets: int = BUCKETS,
+        entities: tuple[Entity, ...] = ALL_ENTITIES,
     ):
+        self.entities = {e.name: e for e in entities}
+        self.facts = self.entities["transaction"]
+        self.bronze_tables = {f"bronze_{e.name}s": e for e in entities}
+        self.dimensions = {f"silver_{e.name}s": e for e in entities if e is not self.facts}
         self.parts, self._buckets = parts, buckets
         self.spark = spark
         self.source_dir = source_dir
@@ -170,7 +181,7 @@ class BatchLoader:
 
     def promote_facts(self, batch_id: int) -> None:
         """Append the delivery's sales whose id no earlier delivery promoted."""
-        batch = self.bronze_batch("bronze_transactions", TRANSACTIONS, batch_id)
+        batch = self.bronze_batch("bronze_transactions", self.facts, batch_id)
         self.store.write_partition(self.new_sales(batch, batch_id), "silver_transactions", batch_id)
         self.keep_sale_ids(batch_id)
         self._wrote()
@@ -193,7 +204,8 @@ class BatchLoader:
 
     def load_dimension_history(self, name: str) -> list[int]:
         """Apply all new deliveries of a dimension in order, in one pass, with the version after each of them."""
-        entity, schema = SILVER_DIMENSIONS[name], silver_schema(self.spark, SILVER_DIMENSIONS[name])
+        entity = self.dimensions[name]
+        schema = silver_schema(self.spark, entity)
         new, before = self.load_bronze_history(entity), max(self.store.committed(name), default=None)
         bronze = self.store.read_partitions(f"bronze_{entity.name}s", bronze_schema(self.spark, entity)).filter(F.col("batch_id").isin(new))
         picks = pick_per_batch(bronze, entity)
@@ -204,31 +216,32 @@ class BatchLoader:
 
     def load_history(self) -> list[int]:
         """Fill empty bronze and silver tables from all deliveries, with one pass over each extract."""
-        found = {b for name in SILVER_DIMENSIONS for b in self.load_dimension_history(name)} | set(self.load_bronze_history(TRANSACTIONS))
+        found = {b for name in self.dimensions for b in self.load_dimension_history(name)} | set(self.load_bronze_history(self.facts))
         batches = sorted(found)
-        facts = first_delivery_only(self.store.read_partitions("bronze_transactions", bronze_schema(self.spark, TRANSACTIONS)))
+        facts = first_delivery_only(self.store.read_partitions("bronze_transactions", bronze_schema(self.spark, self.facts)))
         self.store.write_partitions(facts, "silver_transactions", batches)
         self.keep_sale_ids(*batches)
         self.store.commit(*batches)
         return batches
 
     # -- gold --------------------------------------------------------------------------
-    def silver(self, entity: Entity, below: int) -> DataFrame:
-        """A silver table as it was before the batch ``below``."""
-        if entity is TRANSACTIONS:
-            return self.store.read_partitions("silver_transactions", bronze_schema(self.spark, entity), below)
-        return self.store.read_snapshot(f"silver_{entity.name}s", silver_schema(self.spark, entity), below)
+    def silver(self, entity: str, below: int) -> DataFrame:
+        """The silver table of an entity, given by name, as it was before the batch ``below``."""
+        described = self.entities[entity]
+        if described is self.facts:
+            return self.store.read_partitions("silver_transactions", bronze_schema(self.spark, described), below)
+        return self.store.read_snapshot(f"silver_{entity}s", silver_schema(self.spark, described), below)
 
     def sales_summary(self, below: int | None = None, dates: list[str] | None = None) -> DataFrame:
         """The stored sales summary, of all or some sale dates."""
-        return self.store.read_snapshot("gold_sales_summary", summary_schema(self.spark), below, dates)
+        return self.store.read_snapshot("gold_sales_summary", summary_schema(self.spark, tuple(self.entities.values())), below, dates)
 
     def write_sales_summary(self, batch_id: int) -> None:
         """Write the sale dates of the summary that the batch changes; without an earlier summary, all."""
         earlier = [b for b in self.store.committed("gold_sales_summary") if b < batch_id]
-        facts, products, customers, stores = (self.silver(e, batch_id + 1) for e in (TRANSACTIONS, PRODUCTS, CUSTOMERS, STORES))
+        facts, products, customers, stores = (self.silver(e, batch_id + 1) for e in ("transaction", "product", "customer", "store"))
         if earlier:
-            was = [self.silver(e, max(earlier) + 1) for e in (PRODUCTS, CUSTOMERS, STORES)]
+            was = [self.silver(e, max(earlier) + 1) for e in ("product", "customer", "store")]
             touched = checkpointed(marts.touched_groups(facts, batch_id, was[0], products, was[1], customers, was[2], stores))
             # One value for each day of sales at most.
             dates = [str(r[0]) for r in touched.select("transaction_date").distinct().collect()]
@@ -239,7 +252,7 @@ class BatchLoader:
 
     def build_gold(self, batch_id: int) -> None:
         """Write the five gold tables of ``batch_id`` from the silver tables as of that batch."""
-        products, stores, customers = (self.silver(e, batch_id + 1) for e in (PRODUCTS, STORES, CUSTOMERS))
+        products, stores, customers = (self.silver(e, batch_id + 1) for e in ("product", "store", "customer"))
         jobs = {
             "gold_category_summary": marts.category_summary(products),
             "gold_product_sales": marts.product_listing(products),
@@ -270,10 +283,10 @@ class BatchLoader:
         if left:
             raise OutOfOrderBatch(f"batch {batch_id} has to wait for delivered batches {left}")
         self._writes, self._stop_after = 0, stop_after
-        self._together([lambda n=n, e=e: self.load_bronze(e, n, batch_id) for n, e in BRONZE.items()])
+        self._together([lambda n=n, e=e: self.load_bronze(e, n, batch_id) for n, e in self.bronze_tables.items()])
         silver = [
             lambda n=n, e=e: self.upsert_dimension(n, e, f"bronze_{e.name}s", batch_id)
-            for n, e in SILVER_DIMENSIONS.items()
+            for n, e in self.dimensions.items()
         ]
         self._together([*silver, lambda: self.promote_facts(batch_id)])
         self.build_gold(batch_id)

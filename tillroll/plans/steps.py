@@ -139,7 +139,7 @@ def require(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def require_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows with an id and all six required attributes present."""
-    return require(read_extract(spark, source_dir, CUSTOMERS), [CUSTOMERS.key, *CUSTOMERS.required])
+    return require(read_extract(spark, source_dir, CUSTOMERS), [CUSTOMERS.key, *CUSTOMERS.attributes])
 
 
 def filter_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
