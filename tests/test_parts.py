@@ -100,3 +100,14 @@ def test_ids_of_unfinished_batches_do_not_count(spark, extracts, tmp_path):
     again.promote_facts(1)
     assert again.store.size("silver_transactions", 1) == 30
     assert again.store.read_partitions("silver_transactions", bronze_schema(spark, TRANSACTIONS)).count() == 30
+
+
+def test_repair_of_appended_facts(spark, extracts, loaded, tmp_path):
+    loader = BatchLoader(spark, extracts, str(tmp_path))
+    for batch in loader.load_bronze_history(TRANSACTIONS):
+        loader.append_facts(batch)
+    before, after = loader.repair_facts()
+    assert (before.count(), after.count()) == (30 * 3 + 10 * 2 + 1, 40)
+    same(loaded.silver("transaction", 4), after)
+    again = loader.repair_facts()
+    same(again[0], again[1])

@@ -186,6 +186,28 @@ class BatchLoader:
         self.keep_sale_ids(batch_id)
         self._wrote()
 
+    def append_facts(self, batch_id: int, name: str = "silver_transactions") -> None:
+        """Append all bronze sales so far as they are, known sale ids included.
+
+        For tables that are to hold every load in full; ``promote_facts`` keeps each sale once, and
+        ``repair_facts`` makes that of a table filled this way.
+        """
+        bronze = self.store.read_partitions("bronze_transactions", bronze_schema(self.spark, self.facts), below=batch_id + 1)
+        self.store.write_appended(bronze, name, batch_id)
+        self._wrote()
+
+    def repair_facts(self, name: str = "silver_transactions") -> tuple[DataFrame, DataFrame]:
+        """Keep each sale of an appended table once, from the first delivery with its id; return the table before and after.
+
+        The old table stays readable until the new one is written; a second repair changes nothing.
+        """
+        schema = bronze_schema(self.spark, self.facts)
+        before, last = self.store.read_appended(name, schema), max(self.store.committed(name))
+        # Rows of one delivery differ from each other, so equal ones come from repeated appends.
+        self.store.write_snapshot(first_delivery_only(before.distinct()), name, last)
+        self.store.commit(last)
+        return before, self.store.read_appended(name, schema)
+
     # -- all deliveries at once ----------------------------------------------------------
     def load_bronze_history(self, entity: Entity) -> list[int]:
         """Cleanse all deliveries of one extract that are not in bronze yet, in one pass; return their numbers."""
@@ -228,6 +250,8 @@ class BatchLoader:
     def silver(self, entity: str, below: int) -> DataFrame:
         """The silver table of an entity, given by name, as it was before the batch ``below``."""
         described = self.entities[entity]
+        if described is self.facts and any(w.kind != "partitioned" for w in self.store.writes("silver_transactions").values()):
+            return self.store.read_appended("silver_transactions", bronze_schema(self.spark, described))
         if described is self.facts:
             return self.store.read_partitions("silver_transactions", bronze_schema(self.spark, described), below)
         return self.store.read_snapshot(f"silver_{entity}s", silver_schema(self.spark, described), below)

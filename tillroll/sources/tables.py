@@ -177,6 +177,19 @@ class LayerStore:
         """Committed partitions of ``name`` (optionally only batches below ``below``)."""
         return self._read(name, schema, [w.path for w in self.writes(name, below).values() if w.rows])
 
+    def write_appended(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Append ``df``, with rows of any batch, as what the load of ``batch_id`` added."""
+        path = f"{self.attempt_path(name)}/load={int(batch_id)}"
+        df.write.parquet(path)
+        self.stage(name, batch_id, Write("appended", self.spark.read.parquet(path).count(), path))
+
+    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """All that was appended to ``name`` since its last snapshot, which counts as well."""
+        paths: list[str] = []
+        for write in self.writes(name).values():
+            paths = [*([] if write.kind == "snapshot" else paths), write.path]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def _read(self, name: str, schema: T.StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
