@@ -122,6 +122,13 @@ def test_anchors_in_texts_longer_than_their_places_count(monkeypatch):
     assert all((a == b).all() for a, b in zip(suffix_dup.stretches(made), expected, strict=True))
 
 
+def test_windows_find_the_same_spans():
+    texts = [words(3000, 8).encode(), b"", b"short", words(500, 9).encode(), words(40, 10).encode()]
+    spans = lambda found: sorted((i, at, a) for i, first, last, a in zip(*found[:4]) for at in range(first, last + 1))
+    for window in (300, 1000, 7000):
+        assert spans(suffix_dup.stretches_in_windows(texts, window)) == spans(suffix_dup.stretches(texts))
+
+
 def test_token_counts_and_byte_level_round_trip(docs):
     import tiktoken
     from sentencepiece import SentencePieceProcessor

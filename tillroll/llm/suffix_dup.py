@@ -16,7 +16,8 @@ first narrow down what has to be sorted:
    to several, and the shards' spans are merged by their hashes.
 
 Null and empty texts have nothing to remove.  Repeated rows are texts like any others, so their
-bytes go from all of them.  Spans never cross texts.  Every row gives one row.
+bytes go from all of them.  Spans never cross texts.  Very long texts are searched in windows.  Every
+row gives one row.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from tillroll.llm.batches import slices_by_bytes
 from tillroll.session import checkpointed, new_run_folder
 
 SPAN, ANCHOR = 200, 50
-SLICE_BYTES, SHARD_BYTES = 2 << 20, 2 << 20
+SLICE_BYTES, SHARD_BYTES = 1 << 20, 2 << 20
 CROWDED = 20_000
 #: Bits of a hash that give way to its place while the least is sought.
 PLACE_BITS = 24
@@ -109,6 +110,29 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return own, starts - limits[own], ends - limits[own], anchors[place[starts]].view(np.int64), whole.view(np.int64)
 
 
+def stretches_in_windows(texts: list[bytes], window: int = SLICE_BYTES) -> tuple[np.ndarray, ...]:
+    """``stretches`` of about ``window`` bytes at a time, with longer texts cut where needed.
+
+    Windows of a text overlap by less than a span, so each span starts in one of them.
+    """
+    found, held, size = [], [], 0
+
+    def search() -> None:
+        own, first, last, anchor, whole = stretches([piece for _, _, piece in held])
+        number, offset = (np.array([h[i] for h in held], np.int64)[own] for i in (0, 1))
+        found.append((number, first + offset, last + offset, anchor, whole))
+
+    for i, text in enumerate(texts):
+        for start in range(0, max(1, len(text) - SPAN + 1), window):
+            held.append((i, start, text[start : start + window + SPAN - 1]))
+            size += len(held[-1][2])
+            if size >= window:
+                search()
+                held, size = [], 0
+    search()
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which of ``starts`` begin a span that also begins at another of them."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -165,7 +189,7 @@ def _map(rows: DataFrame, column: str, make, schema: str) -> DataFrame:
 
 def find_stretches(texts: DataFrame) -> DataFrame:
     def make(part: pa.RecordBatch) -> dict:
-        own, first, last, anchor, whole = stretches([t.encode() for t in part.column("text").to_pylist()])
+        own, first, last, anchor, whole = stretches_in_windows([t.encode() for t in part.column("text").to_pylist()])
         return {"key": part.column("key").take(pa.array(own)), "first": pa.array(first, pa.int32()), "last": pa.array(last, pa.int32()), "anchor": anchor, "whole": whole}
 
     return _map(texts.select("key", "text"), "text", make, "key long, first int, last int, anchor long, whole long")
