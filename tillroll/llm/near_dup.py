@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import slices_by_bytes
@@ -137,19 +137,23 @@ def shared_lists(sketched: DataFrame) -> DataFrame:
 
 def candidate_pairs(lists: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of documents that share a short list, or a long one with a typical document."""
-    short = lists.filter(F.col("length") <= PAIRED).select("key", "id")
-    pairs = short.select("key", F.col("id").alias("a")).join(short.select("key", F.col("id").alias("b")), "key").filter("a < b")
-    is_long = F.col("length") > PAIRED
+    # Sets of which one has less than three quarters of the other's members can't be similar.
+    alike = lambda m, n: 100 * F.least(m, n) >= PER_CENT * F.greatest(m, n)
+    short = lists.filter(F.col("length") <= PAIRED)
+    x, y = (short.select("key", F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}")) for side in "ab")
+    pairs = x.join(y, "key").filter((F.col("a") < F.col("b")) & alike("n_a", "n_b")).select("a", "b")
+    is_long, own = F.col("length") > PAIRED, Window.partitionBy("id")
     runs = F.greatest(F.lit(1), F.least("n_shingles", F.lit(SKETCH)) - RUN + 1)
-    traits = lists.groupBy("id", "n_shingles").agg(F.avg("length").alias("common"), F.count_if(is_long).alias("n_long"))
-    long = lists.filter(is_long).select("key", "id").join(traits, "id")
+    long = lists.withColumns({"common": F.avg("length").over(own), "n_long": F.count_if(is_long).over(own)}).filter(is_long)
+    document = F.struct("id", "n_shingles")
     typical = long.groupBy("key").agg(F.array_distinct(F.array(
-        F.max_by("id", F.struct("common", -F.col("id"))),
-        F.max_by("id", F.struct(F.col("n_long") / runs, -F.col("n_shingles"), -F.col("id"))),
+        F.max_by(document, F.struct("common", -F.col("id"))),
+        F.max_by(document, F.struct(F.col("n_long") / runs, -F.col("n_shingles"), -F.col("id"))),
     )).alias("typical"))
-    stars = long.join(typical, "key").select("id", "typical").distinct().select("id", F.explode("typical").alias("typical")).select(
-        F.least("id", "typical").alias("a"), F.greatest("id", "typical").alias("b"))
-    return pairs.select("a", "b").unionByName(stars.filter("a < b")).distinct()
+    stars = long.select("key", "id", "n_shingles").join(typical, "key").select("id", "n_shingles", "typical").distinct().select(
+        "id", "n_shingles", F.explode("typical").alias("typical")).filter(alike("n_shingles", "typical.n_shingles")).select(
+        F.least("id", "typical.id").alias("a"), F.greatest("id", "typical.id").alias("b"))
+    return pairs.unionByName(stars.filter("a < b")).distinct()
 
 
 def members_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
