@@ -89,6 +89,20 @@ def test_fuzzy_matching_tolerates_spelling(spark):
     assert got == {1: (1, 2), 2: (1, 2)}
 
 
+def test_fuzzy_links_do_not_depend_on_other_customers(spark):
+    # Made-up customers: 2 and 3 are one person, and 1, unlike either, shares their phone.
+    from tillroll.plans.customers import likely_duplicates
+
+    rows = [
+        (1, "Zoe", "Quist", "zq@x.org", "5552223333"),
+        (2, "Martin", "Keller", "mkeller@x.org", "5552223333"),
+        (3, "Martim", "Keller", "keller.m@y.org", "5552223333"),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string, email string, phone string")
+    for customers in (df, df.filter("customer_id > 1")):
+        assert {r["customer_id"]: r["match_group"] for r in likely_duplicates(customers).collect()} == {2: 2, 3: 2}
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(1, 301).selectExpr("id as entity", "explode(array(id, id + 1)) as ident")
     got = connected_components(links, "entity", "ident").collect()

@@ -134,3 +134,8 @@ def test_global_positions_and_median(spark):
     assert sorted((r["position"], r["id"]) for r in ranked) == [(i + 1, r[2]) for i, r in enumerate(ordered)]
     med = {r["g"]: r["median"] for r in median_by_group(df, "g", "v", "id").collect()}
     assert med == {"a": 2.5, "b": 5.0, "c": 9.0}
+
+
+def test_profile_of_an_empty_extract(spark):
+    got = quality.profile_columns(spark.createDataFrame([], "id long, name string"), "t").collect()
+    assert sorted(map(tuple, got)) == [("t", "id", 0, 0, 0, None), ("t", "name", 0, 0, 0, None)]

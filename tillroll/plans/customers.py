@@ -249,40 +249,37 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity_clusters(layers_for(spark, source_dir).silver_customers)
 
 
-def _contact_details(customers: DataFrame) -> DataFrame:
-    """Names, e-mails and phones of customers in the form in which they are compared."""
-    email = F.lower(F.col("email"))
-    return customers.select(
-        "customer_id",
-        F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name"),
-        F.concat_ws("|", F.soundex("first_name"), F.soundex("last_name")).alias("sound"),
-        F.regexp_replace(F.substring_index(email, "@", 1), r"[^\p{L}\p{N}]", "").alias("mailbox"),
-        F.regexp_replace(email, r"[^\p{L}\p{N}]", "").alias("mail"),
-        normalised_phone(F.col("phone")).alias("phone"),
-    )
+def one_left_out(c: Column) -> Column:
+    """A text, and what remains when any one character is left out; no text gives an empty list.
+
+    Two texts share one of these if a character is wrong, missing, added or moved.
+    """
+    shorter = F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.concat(F.left(c, i - 1), F.substr(c, i + 1)))
+    return F.when(c != "", F.array_distinct(F.concat(F.array(c), shorter))).otherwise(F.array().cast("array<string>"))
 
 
 def similar_customers(customers: DataFrame) -> DataFrame:
     """Links (customer_id, likely) between customers with similar names and contact details.
 
-    Names are similar if they sound alike or differ in two letters, e-mails if they differ in two
-    letters and phones in one digit.  Candidates share an e-mail, a phone, or how their names sound and
-    one end of an e-mail or phone, which a typo at the other end leaves alone.  Each is compared with
-    the lowest id of those it shares this with, so a common value costs no more than its rows.
+    Customers are similar if their names sound alike and their e-mails or phones match but for one
+    typo, or if they share an e-mail or phone and their names match but for one typo.  Each way to
+    match is a key, and all customers with the same key are similar to each other, so linking each
+    to the lowest id loses no one and a common key costs no more than its rows.
     """
-    ends = lambda c, n: [F.when(F.length(c) >= n, end(c, F.lit(n))) for end in (F.left, F.right)]
-    shared = [*ends(F.col("mailbox"), 4), *ends(F.col("phone"), 5)]
-    keys = F.array(
-        F.when(F.col("mail") != "", F.concat(F.lit("mail|"), "mail")), F.concat(F.lit("phone|"), "phone"),
-        *[F.concat(F.lit(f"{i}|"), "sound", F.lit("|"), part) for i, part in enumerate(shared)],
+    mail = F.regexp_replace(F.lower("email"), r"[^\p{L}\p{N}]", "")
+    details = customers.select(
+        "customer_id",
+        F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name"),
+        F.concat_ws("|", F.soundex("first_name"), F.soundex("last_name")).alias("sound"),
+        F.when(mail != "", mail).alias("mail"),
+        normalised_phone(F.col("phone")).alias("phone"),
     )
-    keyed = _contact_details(customers).withColumn("key", F.explode(keys)).filter("key is not null")
-    compared = ["name", "sound", "mail", "phone"]
-    first = keyed.groupBy("key").agg(F.min(F.struct("customer_id", *compared)).alias("other"))
-    near = lambda c, most: F.coalesce(F.levenshtein(F.col(c), F.col(f"other.{c}"), most) >= 0, F.lit(False))
-    alike = (F.col("sound") == F.col("other.sound")) | near("name", 2)
-    reached = ((F.col("mail") != "") & near("mail", 2)) | near("phone", 1)
-    return keyed.join(first, "key").filter(alike & reached).select("customer_id", F.col("other.customer_id").alias("likely"))
+    same_but_for_one = lambda same, typed: F.transform(
+        one_left_out(F.col(typed)), lambda text: F.concat(F.lit(f"{same}|{typed}|"), same, F.lit("|"), text))
+    keys = [same_but_for_one(*pair) for pair in (("sound", "mail"), ("sound", "phone"), ("mail", "name"), ("phone", "name"))]
+    keyed = details.select("customer_id", F.explode(F.concat(*keys)).alias("key")).filter("key is not null")
+    shared = keyed.groupBy("key").agg(F.min("customer_id").alias("likely"), F.max("customer_id").alias("last"))
+    return keyed.join(shared.filter("likely < last"), "key").select("customer_id", "likely").distinct()
 
 
 def likely_duplicates(customers: DataFrame) -> DataFrame:

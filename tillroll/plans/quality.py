@@ -83,7 +83,8 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, exact distinct values and longest text of every column of ``df``.
 
     Columns are unpivoted to (column, value) pairs and counted per distinct pair with map-side
-    combining, so a low-cardinality column never piles its rows onto one task.
+    combining, so a low-cardinality column never piles its rows onto one task.  A table without
+    rows gives a row of zeros for each column.
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     stacked = df.select(
@@ -94,7 +95,11 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
             ])
         ).alias("_cv")
     ).select("_cv.column_name", "_cv.value")
-    pairs = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    columns = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("bigint").alias("n"),
+    )
+    pairs = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(columns)
     is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
     per_col = pairs.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
