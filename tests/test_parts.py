@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import rows_equal
 from tillroll.entities import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
+from tillroll.operators import marts
 from tillroll.plans.loader import SILVER_DIMENSIONS, BatchLoader, bronze_schema, silver_schema
 
 
@@ -111,3 +112,36 @@ def test_repair_of_appended_facts(spark, extracts, loaded, tmp_path):
     same(loaded.silver("transaction", 4), after)
     again = loader.repair_facts()
     same(again[0], again[1])
+
+
+def test_summary_reads_only_new_and_waiting_sales(spark, extracts, tmp_path, monkeypatch):
+    loader = BatchLoader(spark, extracts, str(tmp_path))
+    loader.load_history()
+    read = []
+    match = marts.match_sales
+    monkeypatch.setattr(marts, "match_sales", lambda facts, *known: read.append(facts.count()) or match(facts, *known))
+    for batch in (1, 2):
+        loader.write_sales_summary(batch)
+        loader.store.commit(batch)
+    assert read == [30, 10]
+
+
+def test_sales_wait_for_their_customer(spark, tmp_path):
+    """The sales of the first delivery name a customer, a product and a store that come with the second."""
+    folder = str(tmp_path / "extracts")
+    tables = [
+        (PRODUCTS, [[("1", "item", "toys", "1.5")], [("2", "item", "toys", "2")]]),
+        (STORES, [[(1, "main", "town")], [(2, "side", "town")]]),
+        (CUSTOMERS, [[(1, "a", "b", "a@x.example", "1", "town", "2025-01-01")], [(2, "c", "d", "c@x.example", "2", "town", "2025-01-01")]]),
+        (TRANSACTIONS, [[(10 * c + 100 * p + s, c, str(p), s, "3", "2026-01-01") for c in (1, 2) for p in (1, 2) for s in (1, 2)], []]),
+    ]
+    for entity, deliveries in tables:
+        rows = [r for b, found in enumerate(deliveries, 1) for r in delivered(b, found)]
+        spark.createDataFrame(rows, entity.raw_schema).write.parquet(f"{folder}/{entity.raw_table}.parquet")
+    loader = BatchLoader(spark, folder, str(tmp_path / "layers"))
+    sold = []
+    for batch in (1, 2):
+        loader.run_batch(batch)
+        sold.append({(r["product_id"], r["store_id"]): r["transactions"] for r in loader.sales_summary().collect()})
+    assert sold == [{(1, 1): 1}, {(1, 1): 2, (1, 2): 2, (2, 1): 2, (2, 2): 2}]
+    assert [loader.store.size("waiting_sales", b) for b in (1, 2)] == [7, 0]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money, money_to_double
 from tillroll.operators.star import known_customers
+from tillroll.operators.versions import differs
 
 SALES_SUMMARY_COLUMNS = [
     "transaction_date",
@@ -32,6 +33,9 @@ SALES_SUMMARY_COLUMNS = [
 
 GROUP = ["transaction_date", "product_id", "store_id"]
 
+#: What the summary needs to know of a sale that waits for its product, customer or store.
+WAITING = [*GROUP, "customer_id", "quantity"]
+
 
 def fact_groups(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Units and row count per sale date, product and store over facts with a known customer."""
@@ -96,48 +100,31 @@ def citywise_customers(customers: DataFrame) -> DataFrame:
     return customers.groupBy("city").agg(F.count("email").alias("customers"))
 
 
-def _changed_keys(before: DataFrame, after: DataFrame, key: str, compare: list[str]) -> DataFrame:
-    """Keys that are new in ``after`` or whose compared columns differ null-safely."""
-    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c in compare], F.lit(True).alias("_was"))
-    j = after.select(key, *compare).join(b, key, "left")
-    differ = None
-    for c in compare:
-        term = ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-        differ = term if differ is None else differ | term
-    return j.filter(F.col("_was").isNull() | differ).select(key)
-
-
-def touched_groups(
-    facts: DataFrame,
-    new_batch: int,
-    products_before: DataFrame,
-    products: DataFrame,
-    customers_before: DataFrame,
-    customers: DataFrame,
-    stores_before: DataFrame,
-    stores: DataFrame,
-) -> DataFrame:
-    """Groups (sale date, product, store) of the sales summary that ``new_batch`` can change.
+def changed_keys(before: DataFrame, after: DataFrame, key: str, compare: list[str]) -> DataFrame:
+    """Keys of ``before`` whose compared columns differ, null-safely, in ``after``."""
+    was = before.select(key, *[F.col(c).alias(f"_was_{c}") for c in compare])
+    changed = differs([F.col(f"_was_{c}") for c in compare], [F.col(c) for c in compare])
+    return after.select(key, *compare).join(was, key).filter(changed).select(key)
 
-    That is those to which the batch added facts, whose product or store it changed, or with
-    facts of a customer who was not known before.
-    """
-    changed_products = _changed_keys(products_before, products, "product_id", ["product_name", "category", "price"])
-    changed_stores = _changed_keys(stores_before, stores, "store_id", ["store_name", "location"])
-    new_customers = customers.select("customer_id").join(customers_before.select("customer_id"), "customer_id", "left_anti")
-    return (
-        facts.filter(F.col("batch_id") == F.lit(int(new_batch))).select(*GROUP)
-        .unionByName(facts.join(changed_products, "product_id", "left_semi").select(*GROUP))
-        .unionByName(facts.join(changed_stores, "store_id", "left_semi").select(*GROUP))
-        .unionByName(facts.join(new_customers, "customer_id", "left_semi").select(*GROUP))
-        .distinct()
-    )
 
+def match_sales(facts: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+    """The columns of ``WAITING`` and ``matched``: whether a sale's product, customer and store are all known."""
+    marked = facts.select(*WAITING)
+    for table, key in ((stores, "store_id"), (products, "product_id"), (customers, "customer_id")):
+        marked = marked.join(table.select(key, F.lit(True).alias(f"_{key}")), key, "left")
+    known = F.col("_store_id").isNotNull() & F.col("_product_id").isNotNull() & F.col("_customer_id").isNotNull()
+    return marked.select(*WAITING, known.alias("matched"))
 
-def refresh_sales_summary(
-    summary_before: DataFrame, touched: DataFrame, facts: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame
-) -> DataFrame:
-    """``summary_before`` with the ``touched`` groups computed again; all other rows stay as they were."""
-    kept = summary_before.join(touched, GROUP, "left_anti").select(*SALES_SUMMARY_COLUMNS)
-    recomputed = sales_summary(facts.join(touched, GROUP, "left_semi"), products, customers, stores)
-    return kept.unionByName(recomputed.select(*SALES_SUMMARY_COLUMNS))
+
+def add_to_summary(summary: DataFrame | None, sales: DataFrame, products: DataFrame, stores: DataFrame, tasks: int) -> DataFrame:
+    """``summary`` with more matched sales and with current names and prices; without a summary, of ``sales`` alone.
+
+    A group's measures follow from its stored units and number of sales, so earlier sales are not
+    read again.  Rows are dealt to ``tasks`` by sale date, as they are stored.
+    """
+    counts = sales.select(*GROUP, F.col("quantity").alias("total_quantity_sold"), F.lit(1).cast("bigint").alias("transactions"))
+    if summary is not None:
+        counts = counts.unionByName(summary.select(*counts.columns))
+    groups = counts.repartition(tasks, "transaction_date").groupBy(*GROUP).agg(
+        F.sum("total_quantity_sold").alias("total_quantity_sold"), F.sum("transactions").alias("transactions"))
+    return price_groups(groups, products, stores)

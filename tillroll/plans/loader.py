@@ -44,6 +44,9 @@ LAYER_TABLES = (*BRONZE, *SILVER_DIMENSIONS, "silver_transactions", *GOLD)
 #: began with; with some 100 MB in each, a delivery rewrites little besides what it changes.
 PARTS, BUCKETS = 8, 16
 
+#: Products or stores up to this number are sent to all tasks, some 100 MB, instead of dealing out sales by them.
+SENT_ROWS = 1_000_000
+
 SIZES_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -260,19 +263,52 @@ class BatchLoader:
         """The stored sales summary, of all or some sale dates."""
         return self.store.read_snapshot("gold_sales_summary", summary_schema(self.spark, tuple(self.entities.values())), below, dates)
 
+    def changed_dates(self, name: str, entity: Entity, compare: list[str], before: int, batch_id: int) -> set[str]:
+        """Dates of the summary before ``batch_id`` with sales of a product or store that changed since ``before``."""
+        was, now = self.silver(entity.name, before + 1), self.silver(entity.name, batch_id + 1)
+        changed = checkpointed(marts.changed_keys(was, now, entity.key, compare))
+        sold = self.sales_summary(batch_id).select("transaction_date", entity.key)
+        return self._dates(sold.join(self.if_small(changed, name, batch_id), entity.key, "left_semi"))
+
+    @staticmethod
+    def _dates(rows: DataFrame) -> set[str]:
+        # One value for each day of sales at most.
+        return {str(r[0]) for r in rows.select("transaction_date").distinct().collect()}
+
+    def if_small(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """``rows``, taken from the table ``name``, marked to be sent to all tasks if that table is small enough."""
+        return F.broadcast(rows) if (self.store.size(name, batch_id) or 0) <= SENT_ROWS else rows
+
     def write_sales_summary(self, batch_id: int) -> None:
-        """Write the sale dates of the summary that the batch changes; without an earlier summary, all."""
-        earlier = [b for b in self.store.committed("gold_sales_summary") if b < batch_id]
+        """Write the sale dates of the summary that the batch changes; without an earlier summary, all.
+
+        Sales that lack their product, customer or store are kept aside.  A later batch reads these
+        and its own sales, and takes all others from the summary.
+        """
         facts, products, customers, stores = (self.silver(e, batch_id + 1) for e in ("transaction", "product", "customer", "store"))
-        if earlier:
-            was = [self.silver(e, max(earlier) + 1) for e in ("product", "customer", "store")]
-            touched = checkpointed(marts.touched_groups(facts, batch_id, was[0], products, was[1], customers, was[2], stores))
-            # One value for each day of sales at most.
-            dates = [str(r[0]) for r in touched.select("transaction_date").distinct().collect()]
-            summary = marts.refresh_sales_summary(self.sales_summary(batch_id, dates), touched, facts, products, customers, stores)
-        else:
-            summary = marts.sales_summary(facts, products, customers, stores)
-        self.store.write_parts(summary.withColumn("batch_id", F.lit(batch_id)), "gold_sales_summary", "transaction_date", [batch_id])
+        products, stores = self.if_small(products, "silver_products", batch_id), self.if_small(stores, "silver_stores", batch_id)
+        # Tables to which whole histories were appended hold earlier sales again, so nothing can be added up.
+        once = all(w.kind == "partitioned" for w in self.store.writes("silver_transactions").values())
+        before = max((b for b in self.store.committed("gold_sales_summary") if b < batch_id), default=None)
+        adds = once and before in self.store.committed("waiting_sales")
+        if adds:
+            schema = T.StructType([bronze_schema(self.spark, self.facts)[c] for c in marts.WAITING])
+            waiting = self.store.read_snapshot("waiting_sales", schema, below=before + 1)
+            facts = facts.filter(F.col("batch_id") > before).select(*marts.WAITING).unionByName(waiting)
+        marked = marts.match_sales(facts, products, customers, stores)
+        sales, summary = marked.filter("matched"), None
+        if once:
+            self.store.write_snapshot(marked.filter("not matched").drop("matched"), "waiting_sales", batch_id)
+        if adds:
+            dates = self._dates(sales)
+            dates |= self.changed_dates("silver_products", self.entities["product"], ["product_name", "category", "price"], before, batch_id)
+            dates |= self.changed_dates("silver_stores", self.entities["store"], ["store_name", "location"], before, batch_id)
+            summary = self.sales_summary(batch_id, sorted(dates))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = marts.add_to_summary(summary, sales, products, stores, tasks).withColumn("batch_id", F.lit(batch_id))
+        # Joins with tables sent to all tasks leave the sales of a date together.
+        dealt = all((self.store.size(n, batch_id) or 0) <= SENT_ROWS for n in ("silver_products", "silver_stores"))
+        self.store.write_parts(rows, "gold_sales_summary", "transaction_date", [batch_id], order=("product_id", "store_id"), dealt=dealt)
 
     def build_gold(self, batch_id: int) -> None:
         """Write the five gold tables of ``batch_id`` from the silver tables as of that batch."""

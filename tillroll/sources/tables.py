@@ -205,16 +205,21 @@ class LayerStore:
         self.stage(name, batch_id, Write("snapshot", rows, path))
         return rows
 
-    def write_parts(self, df: DataFrame, name: str, part_column: str, batch_ids: list[int]) -> None:
+    def write_parts(
+        self, df: DataFrame, name: str, part_column: str, batch_ids: list[int], order: tuple[str, ...] = (), dealt: bool = False
+    ) -> None:
         """Write the parts of ``name`` that each of ``batch_ids`` changes, whole, in one job.
 
         ``df`` has the columns ``batch_id`` and ``part_column``, neither with nulls.  All other parts
-        stay as earlier batches wrote them.
+        stay as earlier batches wrote them.  Rows sorted by ``order`` take less space if that brings equal
+        values together.  With ``dealt``, each part's rows are in one task already.
         """
         folder = self.attempt_path(name)
         # One file for each part.  A stated number of tasks keeps small parts from being written one after another.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        df.repartition(tasks, "batch_id", part_column).write.partitionBy("batch_id", part_column).parquet(folder)
+        rows = df if dealt else df.repartition(tasks, "batch_id", part_column)
+        rows = rows.sortWithinPartitions("batch_id", part_column, *order) if order else rows
+        rows.write.partitionBy("batch_id", part_column).option("compression", "zstd").parquet(folder)
         written = self.spark.read.schema(df.schema).parquet(folder).groupBy("batch_id", part_column).count().collect()
         for b in batch_ids:
             parts = {str(r[part_column]): r["count"] for r in written if r["batch_id"] == b}
