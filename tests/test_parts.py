@@ -12,6 +12,8 @@ import pytest
 from tests.compare import rows_equal
 from tillroll.entities import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
 from tillroll.operators import marts
+from tillroll.plans.history import transaction_corrections
+from tillroll.plans.layers import Layers
 from tillroll.plans.loader import SILVER_DIMENSIONS, BatchLoader, bronze_schema, silver_schema
 
 
@@ -145,3 +147,17 @@ def test_sales_wait_for_their_customer(spark, tmp_path):
         sold.append({(r["product_id"], r["store_id"]): r["transactions"] for r in loader.sales_summary().collect()})
     assert sold == [{(1, 1): 1}, {(1, 1): 2, (1, 2): 2, (2, 1): 2, (2, 2): 2}]
     assert [loader.store.size("waiting_sales", b) for b in (1, 2)] == [7, 0]
+
+
+def test_deduplicated_sales_are_computed_once(spark, extracts):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = Layers(spark, extracts).matched_sales()._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("raw_transactions") == 1 and "ReusedExchange" in plan
+        plan = transaction_corrections(spark, extracts)._jdf.queryExecution().executedPlan().toString()
+        # Versions are told apart above the join that leaves only repeated ids.
+        assert plan.count("raw_transactions") == 1 and 0 < plan.index("Expand") < plan.index("Join")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

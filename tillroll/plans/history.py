@@ -173,10 +173,14 @@ def category_price_statistics(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def transaction_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sale ids delivered more than once with different values."""
+    """Sale ids delivered more than once with different values.
+
+    Only ids of several rows can have several versions, so only their rows are compared.
+    """
     bronze = layers_for(spark, source_dir).bronze(TRANSACTIONS)
+    repeated = bronze.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("transaction_id")
     version = F.struct(*[F.col(c) for c in TRANSACTIONS.attributes])
-    per_id = bronze.groupBy("transaction_id").agg(
+    per_id = bronze.join(repeated, "transaction_id").groupBy("transaction_id").agg(
         F.count_distinct(version).alias("versions"),
         F.min("batch_id").cast("int").alias("first_batch_id"),
         F.max("batch_id").cast("int").alias("last_batch_id"),
