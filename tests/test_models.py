@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -92,6 +93,27 @@ def test_recommendations_follow_similar_buyers(spark):
     assert {r["customer_id"]: r["product_id"] for r in got.collect()} == {c: 8 * (c % 2) + c // 2 % 8 for c in range(64)}
 
 
+def test_candidates_of_a_buyer_stay_in_one_task(spark):
+    # Made-up purchases from 200 products in two categories; buyer 0 owns most of them.
+    owned = {b: {(b * 7 + i * (b % 5 + 1)) % 200 for i in range(150 if b == 0 else 3 + b % 4)} for b in range(40)}
+    factors = {b: [float((b + i) % 8) for i in range(models.FACTORS)] for b in owned}
+    tastes = {b: sorted(range(models.FACTORS), key=lambda i: -f[i])[:3] for b, f in factors.items()}
+    bought = spark.createDataFrame([(b, i, f"c{i % 2}", 1) for b, own in owned.items() for i in own], "buyer int, item int, category string, _units long")
+    users = spark.createDataFrame(list(factors.items()), "buyer int, features array<float>")
+    got = models.unbought_candidates(bought, users, 2, small=True).withColumn("task", F.spark_partition_id()).toPandas()
+    assert (got.groupby("buyer").task.nunique() == 1).all()
+
+    def first(buyers, n, wanted=lambda i: True):
+        counts = Counter(i for b in buyers for i in owned[b] if wanted(i))
+        return set(sorted(counts, key=lambda i: (-counts[i], i))[:2 * (n + 2)])
+
+    for b, own in owned.items():
+        expected = first(owned, len(own)).union(*[first([o for o in owned if t in tastes[o]], len(own)) for t in tastes[b]])
+        for c in {i % 2 for i in own}:
+            expected |= first(owned, sum(i % 2 == c for i in own), lambda i, c=c: i % 2 == c)
+        assert sorted(got[got.buyer == b].item) == sorted(expected - own)
+
+
 def test_similar_customers_are_found_despite_typos(spark):
     # Made-up customers: 1 to 5 are one person, 6 shares a phone with them, 7 and 8 only a name or an end of an e-mail.
     rows = [
