@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from tillroll.entities import ALL_ENTITIES, PRODUCTS
 from tillroll.operators.ranking import global_positions, median_by_group
-from tillroll.plans import approx, gold, quality, sales
+from tillroll.plans import approx, customers, gold, quality, sales
+from tillroll.plans.layers import Layers
 from tillroll.sources.extracts import extract_path
 
 
@@ -139,3 +140,9 @@ def test_global_positions_and_median(spark):
 def test_profile_of_an_empty_extract(spark):
     got = quality.profile_columns(spark.createDataFrame([], "id long, name string"), "t").collect()
     assert sorted(map(tuple, got)) == [("t", "id", 0, 0, 0, None), ("t", "name", 0, 0, 0, None)]
+
+
+def test_new_and_returning_customers_read_sales_once(spark, small_dir):
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [transaction_id")
+    sales = Layers(spark, small_dir).matched_sales(exact_amount=True)
+    assert scans(customers.new_vs_returning_customers(spark, small_dir)) == scans(sales) > 0

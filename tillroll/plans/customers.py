@@ -147,10 +147,10 @@ def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFram
     monthly = sales.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month")).agg(
         F.sum("amount").alias("spent")
     )
-    firsts = monthly.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    j = monthly.join(firsts, "customer_id")
+    # One row a month for each customer, so even the guest account's window stays small; a join would read all sales twice.
+    first = F.min("month").over(Window.partitionBy("customer_id"))
     is_new = F.col("month") == F.col("first_month")
-    return j.groupBy("month").agg(
+    return monthly.withColumn("first_month", first).groupBy("month").agg(
         F.count(F.when(is_new, 1)).alias("new_customers"),
         F.count(F.when(~is_new, 1)).alias("returning_customers"),
         _dbl(F.coalesce(F.sum(F.when(is_new, F.col("spent"))), F.lit(0))).alias("new_amount"),
