@@ -128,6 +128,19 @@ def test_summary_reads_only_new_and_waiting_sales(spark, extracts, tmp_path, mon
     assert read == [30, 10]
 
 
+def test_sales_are_matched_once(spark, extracts, tmp_path, monkeypatch):
+    """The summary takes matched sales as stored, instead of joining them with customers again."""
+    loader = BatchLoader(spark, extracts, str(tmp_path))
+    loader.load_history()
+    plans, add = [], marts.add_to_summary
+    monkeypatch.setattr(
+        marts, "add_to_summary", lambda old, sales, *known: plans.append(sales._jdf.queryExecution().optimizedPlan().toString()) or add(old, sales, *known))
+    for batch in (1, 2):
+        loader.write_sales_summary(batch)
+        loader.store.commit(batch)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 def test_sales_wait_for_their_customer(spark, tmp_path):
     """The sales of the first delivery name a customer, a product and a store that come with the second."""
     folder = str(tmp_path / "extracts")

@@ -108,12 +108,17 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str, compare: list[st
 
 
 def match_sales(facts: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
-    """The columns of ``WAITING`` and ``matched``: whether a sale's product, customer and store are all known."""
+    """The columns of ``WAITING`` and ``matched``: whether a sale's product, customer and store are all known.
+
+    Only sales with a known product and store are dealt out to look for their customer.
+    """
     marked = facts.select(*WAITING)
-    for table, key in ((stores, "store_id"), (products, "product_id"), (customers, "customer_id")):
+    for table, key in ((stores, "store_id"), (products, "product_id")):
         marked = marked.join(table.select(key, F.lit(True).alias(f"_{key}")), key, "left")
-    known = F.col("_store_id").isNotNull() & F.col("_product_id").isNotNull() & F.col("_customer_id").isNotNull()
-    return marked.select(*WAITING, known.alias("matched"))
+    listed = F.col("_store_id").isNotNull() & F.col("_product_id").isNotNull()
+    buyers = customers.select("customer_id", F.lit(True).alias("_customer_id"))
+    bought = marked.filter(listed).join(buyers, "customer_id", "left").select(*WAITING, F.col("_customer_id").isNotNull().alias("matched"))
+    return bought.unionByName(marked.filter(~listed).select(*WAITING, F.lit(False).alias("matched")))
 
 
 def add_to_summary(summary: DataFrame | None, sales: DataFrame, products: DataFrame, stores: DataFrame, tasks: int) -> DataFrame:

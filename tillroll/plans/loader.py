@@ -139,12 +139,16 @@ class BatchLoader:
     def upsert_dimension(self, name: str, entity: Entity, bronze_name: str, batch_id: int) -> None:
         """Upsert the delivery, reading and rewriting only the parts in which it changes a key."""
         schema, part = silver_schema(self.spark, entity), part_of(F.col(entity.key), self.parts)
-        source = pick_per_batch(self.bronze_batch(bronze_name, entity, batch_id), entity).drop("batch_id")
+        bronze = self.bronze_batch(bronze_name, entity, batch_id)
+        source = pick_per_batch(bronze, entity).drop("batch_id")
         columns, compare = [*entity.attributes, "last_modified_on"], compared_columns(entity)
-        compared = upsert(self.store.read_snapshot(name, schema, below=batch_id), source, entity.key, columns, compare, with_action=True)
-        changed = compared.filter(F.col(ACTION).isin("insert", "update")).select(part.alias("part")).distinct()
+        if entity.compare_load_time:
+            changed = bronze  # each delivered key has a new load time
+        else:
+            compared = upsert(self.store.read_snapshot(name, schema, below=batch_id), source, entity.key, columns, compare, with_action=True)
+            changed = compared.filter(F.col(ACTION).isin("insert", "update"))
         # As many numbers as there are parts.
-        touched = [r["part"] for r in changed.collect()]
+        touched = [r["part"] for r in changed.select(part.alias("part")).distinct().collect()]
         target = self.store.read_snapshot(name, schema, below=batch_id, parts=[str(p) for p in touched])
         merged = upsert(target, source.filter(part.isin(touched)), entity.key, columns, compare)
         self.store.write_parts(merged.withColumns({"part": part, "batch_id": F.lit(batch_id)}), name, "part", [batch_id])
@@ -263,12 +267,15 @@ class BatchLoader:
         """The stored sales summary, of all or some sale dates."""
         return self.store.read_snapshot("gold_sales_summary", summary_schema(self.spark, tuple(self.entities.values())), below, dates)
 
-    def changed_dates(self, name: str, entity: Entity, compare: list[str], before: int, batch_id: int) -> set[str]:
+    def changed_dates(self, before: int, batch_id: int) -> set[str]:
         """Dates of the summary before ``batch_id`` with sales of a product or store that changed since ``before``."""
-        was, now = self.silver(entity.name, before + 1), self.silver(entity.name, batch_id + 1)
-        changed = checkpointed(marts.changed_keys(was, now, entity.key, compare))
-        sold = self.sales_summary(batch_id).select("transaction_date", entity.key)
-        return self._dates(sold.join(self.if_small(changed, name, batch_id), entity.key, "left_semi"))
+        sold, changed = self.sales_summary(batch_id).select("transaction_date", "product_id", "store_id"), F.lit(False)
+        for name, compare in (("product", ["product_name", "category", "price"]), ("store", ["store_name", "location"])):
+            key = self.entities[name].key
+            keys = marts.changed_keys(self.silver(name, before + 1), self.silver(name, batch_id + 1), key, compare)
+            keys = self.if_small(checkpointed(keys), f"silver_{name}s", batch_id).withColumn(f"_{name}", F.lit(True))
+            sold, changed = sold.join(keys, key, "left"), changed | F.col(f"_{name}").isNotNull()
+        return self._dates(sold.filter(changed))
 
     @staticmethod
     def _dates(rows: DataFrame) -> set[str]:
@@ -283,7 +290,8 @@ class BatchLoader:
         """Write the sale dates of the summary that the batch changes; without an earlier summary, all.
 
         Sales that lack their product, customer or store are kept aside.  A later batch reads these
-        and its own sales, and takes all others from the summary.
+        and its own sales, and takes all others from the summary.  Sales are matched once and stored,
+        as the dates to write have to be known before the summary is put together.
         """
         facts, products, customers, stores = (self.silver(e, batch_id + 1) for e in ("transaction", "product", "customer", "store"))
         products, stores = self.if_small(products, "silver_products", batch_id), self.if_small(stores, "silver_stores", batch_id)
@@ -291,18 +299,18 @@ class BatchLoader:
         once = all(w.kind == "partitioned" for w in self.store.writes("silver_transactions").values())
         before = max((b for b in self.store.committed("gold_sales_summary") if b < batch_id), default=None)
         adds = once and before in self.store.committed("waiting_sales")
+        schema = T.StructType([bronze_schema(self.spark, self.facts)[c] for c in marts.WAITING])
         if adds:
-            schema = T.StructType([bronze_schema(self.spark, self.facts)[c] for c in marts.WAITING])
             waiting = self.store.read_snapshot("waiting_sales", schema, below=before + 1)
             facts = facts.filter(F.col("batch_id") > before).select(*marts.WAITING).unionByName(waiting)
-        marked = marts.match_sales(facts, products, customers, stores)
-        sales, summary = marked.filter("matched"), None
+        marked, summary = marts.match_sales(facts, products, customers, stores), None
         if once:
-            self.store.write_snapshot(marked.filter("not matched").drop("matched"), "waiting_sales", batch_id)
+            self.store.write_divided(marked, "matched", {True: "matched_sales", False: "waiting_sales"}, batch_id)
+            sales = self.store.read_snapshot("matched_sales", schema, below=batch_id + 1)
+        else:
+            sales = marked.filter("matched")
         if adds:
-            dates = self._dates(sales)
-            dates |= self.changed_dates("silver_products", self.entities["product"], ["product_name", "category", "price"], before, batch_id)
-            dates |= self.changed_dates("silver_stores", self.entities["store"], ["store_name", "location"], before, batch_id)
+            dates = self._dates(sales) | self.changed_dates(before, batch_id)
             summary = self.sales_summary(batch_id, sorted(dates))
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rows = marts.add_to_summary(summary, sales, products, stores, tasks).withColumn("batch_id", F.lit(batch_id))

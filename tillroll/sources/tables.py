@@ -160,7 +160,7 @@ class LayerStore:
     def write_partition(self, df: DataFrame, name: str, batch_id: int) -> int:
         """Write ``df`` (its batch_id column dropped) as the batch's part of ``name``, from its commit on."""
         path = f"{self.attempt_path(name)}/batch_id={int(batch_id)}"
-        df.drop("batch_id").write.parquet(path)
+        df.drop("batch_id").write.option("compression", "zstd").parquet(path)
         rows = self.spark.read.parquet(path).count()
         self.stage(name, batch_id, Write("partitioned", rows, path))
         return rows
@@ -168,7 +168,7 @@ class LayerStore:
     def write_partitions(self, df: DataFrame, name: str, batch_ids: list[int]) -> None:
         """Write the partitions of several batches in one job; batches without rows count as written too."""
         folder = self.attempt_path(name)
-        df.write.partitionBy("batch_id").parquet(folder)
+        df.write.partitionBy("batch_id").option("compression", "zstd").parquet(folder)
         rows = {r["batch_id"]: r["count"] for r in self.spark.read.schema(df.schema).parquet(folder).groupBy("batch_id").count().collect()}
         for b in batch_ids:
             self.stage(name, b, Write("partitioned", rows.get(b, 0), f"{folder}/batch_id={b}"))
@@ -205,6 +205,14 @@ class LayerStore:
         self.stage(name, batch_id, Write("snapshot", rows, path))
         return rows
 
+    def write_divided(self, df: DataFrame, column: str, names: dict[bool, str], batch_id: int) -> None:
+        """Write snapshots of two tables in one job; ``names`` has the table for either value of ``column``."""
+        folder = self.attempt_path("-".join(names.values()))
+        df.write.partitionBy(column).option("compression", "zstd").parquet(folder)
+        rows = {r[column]: r["count"] for r in self.spark.read.schema(df.schema).parquet(folder).groupBy(column).count().collect()}
+        for value, name in names.items():
+            self.stage(name, batch_id, Write("snapshot", rows.get(value, 0), f"{folder}/{column}={str(value).lower()}"))
+
     def write_parts(
         self, df: DataFrame, name: str, part_column: str, batch_ids: list[int], order: tuple[str, ...] = (), dealt: bool = False
     ) -> None:
@@ -239,7 +247,8 @@ class LayerStore:
         """
         writes = list(self.writes(name, below).values())
         if writes and writes[-1].kind == "snapshot":
-            return self.spark.read.schema(schema).parquet(writes[-1].path)
+            # A table without rows may have no folder.
+            return self.spark.read.schema(schema).parquet(writes[-1].path) if writes[-1].rows else self.spark.createDataFrame([], schema)
         return self._read(name, schema, [path for part, (_, path) in self.parts(name, below).items() if parts is None or part in parts])
 
     def size(self, name: str, batch_id: int) -> int | None:
