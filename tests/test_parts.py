@@ -116,6 +116,18 @@ def test_repair_of_appended_facts(spark, extracts, loaded, tmp_path):
     same(again[0], again[1])
 
 
+def test_copies_of_appended_facts_are_not_shuffled(spark, extracts, tmp_path):
+    loader = BatchLoader(spark, extracts, str(tmp_path))
+    for batch in loader.load_bronze_history(TRANSACTIONS):
+        loader.append_facts(batch)
+    assert loader.without_copies("silver_transactions").count() == 41
+    # Made up for the test: the same load again but for one sale, so that its rows have to be looked at.
+    bronze = loader.store.read_partitions("bronze_transactions", bronze_schema(spark, TRANSACTIONS))
+    loader.store.write_appended(bronze.filter("batch_id > 1 OR transaction_id > 100"), "silver_transactions", 4)
+    assert loader.without_copies("silver_transactions").count() == 41 + 29
+    assert loader.repair_facts()[1].count() == 40
+
+
 def test_summary_reads_only_new_and_waiting_sales(spark, extracts, tmp_path, monkeypatch):
     loader = BatchLoader(spark, extracts, str(tmp_path))
     loader.load_history()

@@ -203,6 +203,26 @@ class BatchLoader:
         self.store.write_appended(bronze, name, batch_id)
         self._wrote()
 
+    def without_copies(self, name: str) -> DataFrame:
+        """The rows of an appended table, with those of a delivery taken from one load of all that hold the same.
+
+        Loads that hold the same rows agree in number and in the sums of two 64-bit hashes of each row,
+        so copies are told without dealing them out.  Loads that differ are all returned.
+        """
+        rows = self.store.read_appended(name, bronze_schema(self.spark, self.facts))
+        stored = rows.withColumn("_file", F.col("_metadata.file_path"))
+        hashes = [F.xxhash64(*rows.columns), F.xxhash64(F.lit(name), *rows.columns)]
+        # Summed in halves, which stay within a long.
+        halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+        sums = [f"_sum{i}" for i in range(len(halves))]
+        # As many rows as files times deliveries.
+        files = stored.groupBy("_file", "batch_id").agg(F.count("*").alias("_rows"), *[F.sum(h).alias(s) for s, h in zip(sums, halves, strict=True)])
+        loads = files.groupBy(F.regexp_extract("_file", "^(.*)/", 1).alias("_load"), "batch_id").agg(
+            F.collect_list("_file").alias("_files"), *[F.sum(c).alias(c) for c in ("_rows", *sums)])
+        once = loads.groupBy("batch_id", "_rows", *sums).agg(F.min_by("_files", "_load").alias("_files"))
+        taken = once.select("batch_id", F.explode("_files").alias("_file"))
+        return stored.join(F.broadcast(taken), ["_file", "batch_id"], "left_semi").select(*rows.columns)
+
     def repair_facts(self, name: str = "silver_transactions") -> tuple[DataFrame, DataFrame]:
         """Keep each sale of an appended table once, from the first delivery with its id; return the table before and after.
 
@@ -211,7 +231,7 @@ class BatchLoader:
         schema = bronze_schema(self.spark, self.facts)
         before, last = self.store.read_appended(name, schema), max(self.store.committed(name))
         # Rows of one delivery differ from each other, so equal ones come from repeated appends.
-        self.store.write_snapshot(first_delivery_only(before.distinct()), name, last)
+        self.store.write_snapshot(first_delivery_only(self.without_copies(name).distinct()), name, last)
         self.store.commit(last)
         return before, self.store.read_appended(name, schema)
 

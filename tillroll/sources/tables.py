@@ -180,7 +180,7 @@ class LayerStore:
     def write_appended(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Append ``df``, with rows of any batch, as what the load of ``batch_id`` added."""
         path = f"{self.attempt_path(name)}/load={int(batch_id)}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self.stage(name, batch_id, Write("appended", self.spark.read.parquet(path).count(), path))
 
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
