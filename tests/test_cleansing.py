@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.entities import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
-from tillroll.operators.cleanse import cleanse, label_rows
+from tillroll.operators.cleanse import cleanse, label_rows, valid_rows
 from tillroll.operators.upsert import upsert
 from tillroll.operators.versions import current_from_history, pick_per_batch
+from tillroll.sources.extracts import read_extract
 
 T1 = dt.datetime(2026, 6, 18)
 T2 = dt.datetime(2026, 6, 19)
@@ -150,3 +152,10 @@ def test_empty_extract_gives_empty_layers(spark):
     assert cleanse(raw, PRODUCTS).count() == 0
     assert current_from_history(pick_per_batch(cleanse(raw, PRODUCTS), PRODUCTS), PRODUCTS).count() == 0
     assert label_rows(raw, PRODUCTS).filter(F.col("rule").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("operator", [label_rows, valid_rows])
+def test_each_text_is_read_once(spark, small_dir, operator):
+    rows = operator(read_extract(spark, small_dir, TRANSACTIONS), TRANSACTIONS)
+    # One pattern for each of product id, quantity and date.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 3
