@@ -122,10 +122,9 @@ class TransactionStream:
     def apply_delivery(self, raw: DataFrame, batch_id: int) -> None:
         """Cleanse one delivery, emit its new sales and fold them into the daily windows."""
         bronze = cleanse(raw, TRANSACTIONS, self.cutoff)
-        # Match earlier ids against this delivery's ids first (broadcastable on the small side).
+        # Joined once, so that the delivery is neither cleansed nor dealt out a second time for its ids.
         earlier = self.emitted(below=batch_id).select("transaction_id")
-        seen = earlier.join(bronze.select("transaction_id").distinct(), "transaction_id").distinct()
-        fresh = bronze.join(seen, "transaction_id", "left_anti").select(*self.emitted_schema.fieldNames())
+        fresh = bronze.join(earlier, "transaction_id", "left_anti").select(*self.emitted_schema.fieldNames())
         part = self._path("emitted", f"batch_id={batch_id}")
         fresh.drop("batch_id").write.mode("overwrite").parquet(part)
         stored = T.StructType([f for f in self.emitted_schema.fields if f.name != "batch_id"])
